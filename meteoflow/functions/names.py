@@ -12,10 +12,11 @@ import unicodedata
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 
-@arrow_udf("string")
+@arrow_udf(T.StringType())
 def _nfc(names: pa.Array) -> pa.Array:
     return pa.array([None if s is None else unicodedata.normalize("NFC", s) for s in names.to_pylist()],
                     pa.string())

@@ -18,6 +18,7 @@ import struct
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from meteoflow.schemas import WEATHER_FIELDS, WIRE_SCHEMA
@@ -101,7 +102,7 @@ def decode_record(buf: bytes) -> tuple | None:
     return tuple(values) if pos == n else None
 
 
-@arrow_udf("binary")
+@arrow_udf(T.BinaryType())
 def _encode_bodies(records: pa.Array) -> pa.Array:
     columns = [records.field(name).to_pylist() for name, _ in WEATHER_FIELDS]
     valid = records.is_valid().to_pylist()

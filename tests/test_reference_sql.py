@@ -1,0 +1,23 @@
+"""Every batch job with reference SQL returns the rows DuckDB computes."""
+
+from __future__ import annotations
+
+import pytest
+
+from meteoflow.plans import jobs
+from tests.compare import SQL_DIR, assert_same_rows, duckdb_rows, reference_sql, spark_rows
+
+NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(jobs, p.stem))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, roots, name, scale):
+    root = roots[scale]
+    actual = spark_rows(getattr(jobs, name)(spark, root))
+    expected = duckdb_rows(root, reference_sql(name))
+    assert_same_rows(actual, expected, f"{name} at {scale}")
+
+
+def test_every_job_with_sql_is_checked():
+    assert len(NAMES) >= 40
