@@ -18,7 +18,12 @@ from meteoflow.operators import analytics, avro, backfill, messages as msg, norm
 from meteoflow.operators.observations import history, observations
 from meteoflow.operators.requests import DEFAULT_BASE, current_requests as build_current, historical_requests as build_historical
 from meteoflow.schemas import OBSERVATION_COLUMNS
-from meteoflow.sources.tables import Warehouse
+from meteoflow.plans import feeds
+from meteoflow.sources.fetch import ReplayTransport
+from meteoflow.sources.tables import Warehouse, read_raw_table
+from meteoflow.sources.topic import publish, read_topic
+from meteoflow.streaming import changelog, ingest, monitors
+from meteoflow.workspace import run_folder
 
 
 def _obs(spark: SparkSession, root: str) -> DataFrame:
@@ -285,3 +290,105 @@ def duplicate_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_districts_daily(spark: SparkSession, root: str) -> DataFrame:
     return msg.approx_distinct_districts_daily(Warehouse(spark, root).messages())
+
+
+# Feeds, fetching and the topic ---------------------------------------------
+
+HISTORICAL_KEYS = {"name": "district", "slot": "slot"}
+
+
+def current_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The current poll over the recorded fetch log, published to a new file-backed topic."""
+    w = Warehouse(spark, root)
+    work = run_folder(spark, "current-feed")
+    transport = ReplayTransport(w.replies(), "current")
+    return feeds.run_current_feed(spark, w.places(), transport, work, f"{work}/topic")
+
+
+def historical_backfill(spark: SparkSession, root: str, as_of: dt.datetime = backfill.DEFAULT_AS_OF) -> DataFrame:
+    """The daily backfill over the recorded fetch log, published to a new file-backed topic."""
+    w = Warehouse(spark, root)
+    work = run_folder(spark, "historical-backfill")
+    transport = ReplayTransport(w.replies(), "historical", HISTORICAL_KEYS)
+    return feeds.run_historical_backfill(spark, w.places(), _marks(w), transport, work, f"{work}/topic",
+                                         as_of=as_of)
+
+
+def fetch_current(spark: SparkSession, root: str) -> DataFrame:
+    """Responses to one present-conditions request per place, from the recorded log."""
+    w = Warehouse(spark, root)
+    return ReplayTransport(w.replies(), "current").fetch(build_current(w.places(), keep_incomplete=True))
+
+
+def fetch_historical(spark: SparkSession, root: str, as_of: dt.datetime = backfill.DEFAULT_AS_OF) -> DataFrame:
+    """Responses to every planned (place, slot) request, from the recorded log."""
+    w = Warehouse(spark, root)
+    plan = backfill.backfill_plan(w.places(), _marks(w), as_of)
+    transport = ReplayTransport(w.replies(), "historical", HISTORICAL_KEYS)
+    return transport.fetch(build_historical(plan, keep_incomplete=True))
+
+
+def publish_messages(spark: SparkSession, root: str, topic: str = feeds.DEFAULT_TOPIC) -> DataFrame:
+    """Publish complete raw rows as framed messages to a new file-backed topic; returns its contents."""
+    r = Warehouse(spark, root).readings()
+    work = run_folder(spark, "publish")
+    wire = r.withColumn("timestamp", iso_local(F.col("timestamp")))
+    complete = F.lit(True)
+    for c in OBSERVATION_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    wire.filter(~complete).select(*OBSERVATION_COLUMNS, normalize.first_null_reason().alias("reason")) \
+        .write.parquet(f"{work}/rejects")
+    values = wire.filter(complete).select(avro.encode(F.struct(*OBSERVATION_COLUMNS)).alias("value"))
+    publish(values, f"{work}/topic", topic)
+    return read_topic(spark, f"{work}/topic").select("topic", "key", "value")
+
+
+def read_raw(spark: SparkSession, root: str) -> DataFrame:
+    """The raw table with its fixed schema; a missing folder reads as empty."""
+    return read_raw_table(spark, Warehouse(spark, root).path("readings"))
+
+
+def read_topic_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Every message of the topic table as stored, from the earliest offset."""
+    return read_topic(spark, root, file_filter="messages.parquet")
+
+
+# Streams over the topic ----------------------------------------------------
+
+def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
+    return read_topic(spark, root, stream=True, file_filter="messages.parquet")
+
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Drain the topic into a new raw table (and its quarantine); returns the raw table."""
+    work = run_folder(spark, "ingest")
+    ingest.start_ingest(_topic_stream(spark, root), f"{work}/raw", f"{work}/checkpoints/raw").awaitTermination()
+    ingest.start_quarantine(_topic_stream(spark, root), f"{work}/quarantine",
+                            f"{work}/checkpoints/quarantine").awaitTermination()
+    return read_raw_table(spark, f"{work}/raw")
+
+
+def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    work = run_folder(spark, "dedup")
+    monitors.start_dedup(_topic_stream(spark, root), f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return read_raw_table(spark, f"{work}/out")
+
+
+def stream_window_stats(spark: SparkSession, root: str) -> DataFrame:
+    work = run_folder(spark, "window-stats")
+    monitors.start_window_stats(_topic_stream(spark, root), f"{work}/log", f"{work}/checkpoint").awaitTermination()
+    return changelog.current(spark, f"{work}/log", ["district", "window_start"],
+                             ["district", "window_start", "n", "mean_temp", "max_wind"])
+
+
+def stream_latest_per_district(spark: SparkSession, root: str) -> DataFrame:
+    work = run_folder(spark, "latest")
+    monitors.start_latest_per_district(_topic_stream(spark, root), f"{work}/log",
+                                       f"{work}/checkpoint").awaitTermination()
+    return changelog.current(spark, f"{work}/log", ["district"], ["district", "n", "latest"])
+
+
+def stream_arrival_monitor(spark: SparkSession, root: str) -> DataFrame:
+    work = run_folder(spark, "arrivals")
+    monitors.start_arrival_monitor(_topic_stream(spark, root), f"{work}/log", f"{work}/checkpoint").awaitTermination()
+    return changelog.current(spark, f"{work}/log", ["hour_start"], ["hour_start", "received", "decoded", "late"])
