@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions.timefmt import iso_local, local_date
 from meteoflow.functions.weather import dew_point as dew_point_of
-from meteoflow.operators import analytics, avro, backfill, messages as msg, normalize, quality, replies as rep
+from meteoflow.operators import analytics, avro, backfill, clusters, messages as msg, models, normalize, quality
+from meteoflow.operators import replies as rep
 from meteoflow.operators.observations import history, observations
 from meteoflow.operators.requests import DEFAULT_BASE, current_requests as build_current, historical_requests as build_historical
 from meteoflow.schemas import OBSERVATION_COLUMNS
@@ -392,3 +393,21 @@ def stream_arrival_monitor(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "arrivals")
     monitors.start_arrival_monitor(_topic_stream(spark, root), f"{work}/log", f"{work}/checkpoint").awaitTermination()
     return changelog.current(spark, f"{work}/log", ["hour_start"], ["hour_start", "received", "decoded", "late"])
+
+
+# Models and place groups ---------------------------------------------------
+
+def temp_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.temp_forecast(_obs(spark, root))
+
+
+def rain_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    return models.rain_nowcast(_obs(spark, root))
+
+
+def climate_kmeans(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    return models.climate_groups(_obs(spark, root), k)
+
+
+def place_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.place_clusters(Warehouse(spark, root).places())
