@@ -46,8 +46,14 @@ def historical_messages(responses: DataFrame, root: str = "$",
 
 
 def _store(responses: DataFrame, path: str) -> DataFrame:
-    cols = [c for c in REPLY_SCHEMA.names if c in responses.columns]
-    responses.select(*cols).write.mode("errorifexists").parquet(path)
+    """Write the responses once, numbered, in the fetch-log layout; later steps read them back.
+
+    Ids are assigned while writing, so they are fixed from then on even if
+    the fetch itself would be repeated by a retried task.
+    """
+    if "reply_id" not in responses.columns:
+        responses = responses.withColumn("reply_id", F.monotonically_increasing_id())
+    responses.select(*REPLY_SCHEMA.names).write.mode("errorifexists").parquet(path)
     return responses.sparkSession.read.parquet(path)
 
 
@@ -60,13 +66,16 @@ def _finish(spark: SparkSession, out: FeedOutput, work: str, topic_path: str, to
 
 
 def run_current_feed(spark: SparkSession, places: DataFrame, transport, work: str, topic_path: str,
-                     topic: str = DEFAULT_TOPIC, abort_on_failure: bool = False) -> DataFrame:
+                     topic: str = DEFAULT_TOPIC, abort_on_failure: bool = False,
+                     run_slot: dt.datetime | None = None) -> DataFrame:
     """One poll: request every place, publish what conforms; returns (reply_id, value).
 
     With ``abort_on_failure`` any failed request fails the run before
     anything is published, as the original poller did.
     """
-    requests = current_requests(places, keep_incomplete=True)
+    run = F.current_timestamp() if run_slot is None else backfill.as_of_column(run_slot)
+    requests = (current_requests(places, keep_incomplete=True)
+                .withColumn("feed", F.lit("current")).withColumn("slot", run))
     responses = _store(transport.fetch(requests), f"{work}/responses")
     if abort_on_failure:
         passed, _ = normalize.response_filter(responses, abort=True)
@@ -79,6 +88,7 @@ def run_historical_backfill(spark: SparkSession, places: DataFrame, marks: DataF
                             as_of: dt.datetime = backfill.DEFAULT_AS_OF, root: str = "$") -> DataFrame:
     """Plan the slots from stored history, fetch, publish what conforms; failed slots are skipped."""
     plan = backfill.backfill_plan(places, marks, as_of)
-    requests = historical_requests(plan, keep_incomplete=True)
+    requests = (historical_requests(plan, keep_incomplete=True).withColumnRenamed("district", "name")
+                .withColumn("feed", F.lit("historical")))
     responses = _store(transport.fetch(requests), f"{work}/responses")
     return _finish(spark, historical_messages(responses, root), work, topic_path, topic)

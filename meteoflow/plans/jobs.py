@@ -295,7 +295,7 @@ def approx_distinct_districts_daily(spark: SparkSession, root: str) -> DataFrame
 
 # Feeds, fetching and the topic ---------------------------------------------
 
-HISTORICAL_KEYS = {"name": "district", "slot": "slot"}
+HISTORICAL_KEYS = {"name": "name", "slot": "slot"}
 
 
 def current_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -326,7 +326,7 @@ def fetch_historical(spark: SparkSession, root: str, as_of: dt.datetime = backfi
     w = Warehouse(spark, root)
     plan = backfill.backfill_plan(w.places(), _marks(w), as_of)
     transport = ReplayTransport(w.replies(), "historical", HISTORICAL_KEYS)
-    return transport.fetch(build_historical(plan, keep_incomplete=True))
+    return transport.fetch(build_historical(plan, keep_incomplete=True).withColumnRenamed("district", "name"))
 
 
 def publish_messages(spark: SparkSession, root: str, topic: str = feeds.DEFAULT_TOPIC) -> DataFrame:
