@@ -105,6 +105,17 @@ def _complete() -> Column:
     return cond
 
 
+def keep_where(condition: Column, *columns: Column) -> Column:
+    """Generator yielding the columns for rows that meet ``condition``.
+
+    Used as ``select(keep_where(...))`` instead of a filter over freshly
+    derived columns: Catalyst does not push predicates through a generator,
+    so the JSON extraction behind each column runs once per row rather than
+    again inside a pushed-down filter.
+    """
+    return F.inline(F.array_compact(F.array(F.when(condition, F.struct(*columns)))))
+
+
 def conform(normalized: DataFrame, strict: bool = False) -> DataFrame:
     """Rows with all 16 fields present, decimals narrowed to 32-bit floats.
 
@@ -116,9 +127,9 @@ def conform(normalized: DataFrame, strict: bool = False) -> DataFrame:
         keep = F.when(keep, F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("reply does not conform to the wire schema: "),
                                    F.col("reply_id").cast("string"))))
-    extra = [c for c in normalized.columns if c not in OBSERVATION_COLUMNS]
+    extra = [F.col(c) for c in normalized.columns if c not in OBSERVATION_COLUMNS]
     cols = [F.col(c).cast("float").alias(c) if c in DOUBLE_FIELDS else F.col(c) for c in OBSERVATION_COLUMNS]
-    return normalized.filter(keep).select(*extra, *cols)
+    return normalized.select(keep_where(keep, *extra, *cols))
 
 
 def first_null_reason() -> Column:
@@ -139,8 +150,8 @@ def rejects(replies: DataFrame, root: str = "$") -> DataFrame:
     objects = successful(replies).join(ok.filter(F.col("is_object")).select("reply_id"), "reply_id", "left_semi")
     incomplete = (normalize_current(objects).withColumn("feed", F.lit("current"))
                   .unionByName(normalize_historical(objects, root).withColumn("feed", F.lit("historical")))
-                  .filter(~_complete())
-                  .select("reply_id", "feed", first_null_reason().alias("reason")))
+                  .select(keep_where(~_complete(), F.col("reply_id"), F.col("feed"),
+                                     first_null_reason().alias("reason"))))
     return failed.unionByName(not_json).unionByName(incomplete)
 
 
