@@ -21,8 +21,10 @@ from meteoflow.operators.requests import DEFAULT_BASE, current_requests as build
 from meteoflow.schemas import OBSERVATION_COLUMNS
 from meteoflow.plans import feeds
 from meteoflow.sources.fetch import ReplayTransport
-from meteoflow.sources.tables import Warehouse, read_raw_table
-from meteoflow.sources.topic import publish, read_topic
+from meteoflow.sources.tables import Warehouse
+from meteoflow.sources.tables import read_raw_table as read_raw_folder
+from meteoflow.sources.topic import publish
+from meteoflow.sources.topic import read_topic as read_topic_folder
 from meteoflow.streaming import changelog, ingest, monitors
 from meteoflow.workspace import run_folder
 
@@ -341,23 +343,23 @@ def publish_messages(spark: SparkSession, root: str, topic: str = feeds.DEFAULT_
         .write.parquet(f"{work}/rejects")
     values = wire.filter(complete).select(avro.encode(F.struct(*OBSERVATION_COLUMNS)).alias("value"))
     publish(values, f"{work}/topic", topic)
-    return read_topic(spark, f"{work}/topic").select("topic", "key", "value")
+    return read_topic_folder(spark, f"{work}/topic").select("topic", "key", "value")
 
 
-def read_raw(spark: SparkSession, root: str) -> DataFrame:
+def read_raw_table(spark: SparkSession, root: str) -> DataFrame:
     """The raw table with its fixed schema; a missing folder reads as empty."""
-    return read_raw_table(spark, Warehouse(spark, root).path("readings"))
+    return read_raw_folder(spark, Warehouse(spark, root).path("readings"))
 
 
-def read_topic_batch(spark: SparkSession, root: str) -> DataFrame:
+def read_topic(spark: SparkSession, root: str) -> DataFrame:
     """Every message of the topic table as stored, from the earliest offset."""
-    return read_topic(spark, root, file_filter="messages.parquet")
+    return read_topic_folder(spark, root, file_filter="messages.parquet")
 
 
 # Streams over the topic ----------------------------------------------------
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_topic(spark, root, stream=True, file_filter="messages.parquet")
+    return read_topic_folder(spark, root, stream=True, file_filter="messages.parquet")
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -366,13 +368,13 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     ingest.start_ingest(_topic_stream(spark, root), f"{work}/raw", f"{work}/checkpoints/raw").awaitTermination()
     ingest.start_quarantine(_topic_stream(spark, root), f"{work}/quarantine",
                             f"{work}/checkpoints/quarantine").awaitTermination()
-    return read_raw_table(spark, f"{work}/raw")
+    return read_raw_folder(spark, f"{work}/raw")
 
 
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "dedup")
     monitors.start_dedup(_topic_stream(spark, root), f"{work}/out", f"{work}/checkpoint").awaitTermination()
-    return read_raw_table(spark, f"{work}/out")
+    return read_raw_folder(spark, f"{work}/out")
 
 
 def stream_window_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from meteoflow.plans import jobs
 from tests.compare import SQL_DIR, assert_same_rows, duckdb_rows, reference_sql, spark_rows
 
-NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(jobs, p.stem))
+NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql")
+               if getattr(getattr(jobs, p.stem, None), "__module__", None) == jobs.__name__)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
