@@ -144,11 +144,13 @@ def rain_spells(obs: DataFrame, max_gap_micros: int = 6 * MICROS_PER_HOUR,
                 .agg(F.max(is_rain(F.col("weather_main")).cast("int")).alias("rainy"))
                 .withColumn("t", F.unix_micros("timestamp"))
                 .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_micros))))
-    own = instants.withColumn("native", F.lit(True))
-    margin = (instants.filter(F.col("t") >= (F.col("bucket") + 1) * F.lit(bucket_micros) - F.lit(max_gap_micros))
-              .withColumn("bucket", F.col("bucket") + 1).withColumn("native", F.lit(False)))
+    in_margin = F.col("t") >= (F.col("bucket") + 1) * F.lit(bucket_micros) - F.lit(max_gap_micros)
+    copies = F.explode(F.when(in_margin, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    spread = (instants.withColumn("copy", copies)
+              .withColumn("bucket", F.col("bucket") + F.col("copy"))
+              .withColumn("native", F.col("copy") == 0))
     w = Window.partitionBy("district", "bucket").orderBy("t")
-    flagged = (own.unionByName(margin)
+    flagged = (spread
                .withColumn("prev_t", F.lag("t").over(w))
                .withColumn("prev_rainy", F.lag("rainy").over(w))
                .filter(F.col("native") & (F.col("rainy") == 1)))

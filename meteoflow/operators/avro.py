@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import struct
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,14 +104,45 @@ def decode_record(buf: bytes) -> tuple | None:
     return tuple(values) if pos == n else None
 
 
+def _varints(values: np.ndarray) -> pa.Array:
+    """Zig-zag varints of int64 values as a binary array, computed per column."""
+    v = values.astype(np.int64)
+    z = ((v << 1) ^ (v >> 63)).astype(np.uint64)
+    groups = np.stack([(z >> np.uint64(7 * i)) & np.uint64(0x7F) for i in range(10)], axis=1).astype(np.uint8)
+    sizes = np.ones(len(z), dtype=np.int32)
+    for i in range(1, 10):
+        sizes += (z >= np.uint64(1) << np.uint64(7 * i)).astype(np.int32)
+    position = np.arange(10)[None, :]
+    groups |= ((position < (sizes[:, None] - 1)) * 0x80).astype(np.uint8)
+    data = groups[position < sizes[:, None]]
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(z), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _field_bytes(column: pa.Array, kind: str) -> pa.Array:
+    if kind == "string":
+        raw = pc.cast(column.fill_null(""), pa.binary())
+        lengths = pc.binary_length(raw).to_numpy(zero_copy_only=False)
+        return pc.binary_join_element_wise(_varints(lengths), raw, b"")
+    if kind == "int":
+        return _varints(column.fill_null(0).to_numpy(zero_copy_only=False))
+    floats = column.fill_null(0.0).to_numpy(zero_copy_only=False).astype("<f4")
+    offsets = np.arange(0, 4 * len(floats) + 1, 4, dtype=np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(floats),
+                                       [None, pa.py_buffer(offsets), pa.py_buffer(floats.tobytes())])
+
+
 @arrow_udf(T.BinaryType())
 def _encode_bodies(records: pa.Array) -> pa.Array:
-    columns = [records.field(name).to_pylist() for name, _ in WEATHER_FIELDS]
-    valid = records.is_valid().to_pylist()
-    out = []
-    for ok, values in zip(valid, zip(*columns)):
-        out.append(encode_record(values) if ok and None not in values else None)
-    return pa.array(out, pa.binary())
+    if len(records) == 0:
+        return pa.array([], pa.binary())
+    fields = [records.field(name) for name, _ in WEATHER_FIELDS]
+    missing = pc.invert(records.is_valid())
+    for f in fields:
+        missing = pc.or_(missing, f.is_null())
+    parts = [_field_bytes(f, kind) for f, (_, kind) in zip(fields, WEATHER_FIELDS)]
+    bodies = pc.binary_join_element_wise(*parts, b"")
+    return pc.if_else(missing, pa.scalar(None, pa.binary()), bodies)
 
 
 @arrow_udf(WIRE_SCHEMA)

@@ -62,6 +62,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
     labels = nodes.select("name", F.col("name").alias("label")).checkpoint()
     rounds = 0
+    previous = None
     while True:
         rounds += 1
         offered = (both.join(labels.withColumnRenamed("name", "src"), "src")
@@ -70,8 +71,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
                    .select("name", F.least("label", F.coalesce("offer", "label")).alias("label"),
                            (F.col("offer") < F.col("label")).alias("changed")))
         updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.persist()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         if updated.filter(F.col("changed")).isEmpty():
-            return updated.select("name", "label")
+            return updated.select("name", "label").checkpoint()
         labels = updated.select("name", "label")
 
 

@@ -28,6 +28,16 @@ def with_record(messages: DataFrame) -> DataFrame:
     return messages.withColumn("record", avro.decode(F.col("value")))
 
 
+def only_decoded(with_rec: DataFrame, *columns: str) -> DataFrame:
+    """The given columns and ``record`` of the messages that decode.
+
+    A generator over the one-element array drops the null records: filtering
+    on ``record`` instead would let the optimizer copy the decoder call into a
+    pushed-down predicate and decode every message twice.
+    """
+    return with_rec.select(*columns, F.explode(F.array_compact(F.array("record"))).alias("record"))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per message with its 16 fields, all null when it does not decode."""
     return with_record(messages.select(*KEY, "value")).select(*KEY, "record.*")
@@ -35,7 +45,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def decoded_rows(messages: DataFrame) -> DataFrame:
     """Flat raw rows of the decodable messages, timestamp parsed (permissive)."""
-    rec = with_record(messages.select("value")).filter(F.col("record").isNotNull()).select("record.*")
+    rec = only_decoded(with_record(messages.select("value"))).select("record.*")
     return rec.withColumn("timestamp", parse_iso(F.col("timestamp"))).select(*OBSERVATION_COLUMNS)
 
 
@@ -58,16 +68,15 @@ def schema_id_audit(messages: DataFrame) -> DataFrame:
 
 def parsed_times(messages: DataFrame) -> DataFrame:
     """Distinct timestamp texts of decodable messages with the instant they denote."""
-    texts = (with_record(messages.select("value")).filter(F.col("record").isNotNull())
+    texts = (only_decoded(with_record(messages.select("value")))
              .select(F.col("record.timestamp").alias("text")).distinct())
     return texts.select("text", parse_iso(F.col("text")).alias("parsed"))
 
 
 def _observed(messages: DataFrame, *extra: str) -> DataFrame:
     """Decodable messages whose time text parses, with the observation instant."""
-    rec = with_record(messages.select(*extra, "timestamp", "value"))
-    return (rec.filter(F.col("record").isNotNull())
-            .withColumn("observed", parse_iso(F.col("record.timestamp")))
+    rec = only_decoded(with_record(messages.select(*extra, "timestamp", "value")), *extra, "timestamp")
+    return (rec.withColumn("observed", parse_iso(F.col("record.timestamp")))
             .filter(F.col("observed").isNotNull()))
 
 

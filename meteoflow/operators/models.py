@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from meteoflow.functions.timefmt import MICROS_PER_DAY, local_hour
 from meteoflow.functions.weather import RAIN_GROUPS
 from meteoflow.operators.backfill import as_of_column
+from meteoflow.workspace import ensure_checkpoint_dir
 
 # Observations before this instant train, later ones are scored:
 # 2026-03-24 00:00 local time (UTC+7).
@@ -91,6 +92,10 @@ def climate_groups(obs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     prof = (obs.withColumn("hour", local_hour(F.col("timestamp")))
             .groupBy("district").pivot("hour", hours)
             .agg(F.avg(F.col("temp").cast("double")).alias("t"), F.avg(F.col("humidity").cast("double")).alias("h")))
+    # One row per district: checkpointed so that the fitting passes and the
+    # final transform read it instead of re-deriving it from the observations.
+    ensure_checkpoint_dir(obs.sparkSession)
+    prof = prof.checkpoint()
     feature_cols = [f"{h}_{s}" for h in hours for s in ("t", "h")]
     summary = obs.groupBy("district").agg(F.count(F.lit(1)).alias("n"),
                                           F.avg(F.col("temp").cast("double")).alias("mean_temp"),

@@ -98,6 +98,11 @@ def normalize_historical(replies: DataFrame, root: str = "$") -> DataFrame:
     )
 
 
+def all_present() -> Column:
+    """True when none of the 16 wire fields is null."""
+    return _complete()
+
+
 def _complete() -> Column:
     cond = F.lit(True)
     for name in OBSERVATION_COLUMNS:

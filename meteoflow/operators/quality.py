@@ -51,8 +51,10 @@ def unknown_districts(readings: DataFrame, archive: DataFrame, places: DataFrame
     names = places.select(F.col("name").alias("district")).distinct()
     unknown = district_row_counts(readings, archive).join(names, "district", "left_anti")
     near = places.select(nfc_trimmed(F.col("name")).alias("key")).distinct().withColumn("near_match", F.lit(True))
-    return (unknown.withColumn("key", nfc_trimmed(F.col("district")))
-            .join(near, "key", "left")
+    keyed = unknown.withColumn("key", nfc_trimmed(F.col("district")))
+    # A null-safe key keeps the optimizer from adding a not-null filter that
+    # would evaluate the normalization a second time.
+    return (keyed.join(near, keyed["key"].eqNullSafe(near["key"]), "left")
             .select("district", "rows", F.coalesce("near_match", F.lit(False)).alias("near_match")))
 
 

@@ -261,10 +261,10 @@ def avro_decode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def avro_encode(spark: SparkSession, root: str, schema_id: int = avro.DEFAULT_SCHEMA_ID) -> DataFrame:
+    """Framed messages for raw rows whose 16 fields are all present, duplicates included."""
     r = Warehouse(spark, root).readings()
-    wire = r.withColumn("timestamp", iso_local(F.col("timestamp")))
-    return wire.select(avro.encode(F.struct(*OBSERVATION_COLUMNS), schema_id).alias("value")) \
-        .filter(F.col("value").isNotNull())
+    wire = r.filter(normalize.all_present()).withColumn("timestamp", iso_local(F.col("timestamp")))
+    return wire.select(avro.encode(F.struct(*OBSERVATION_COLUMNS), schema_id).alias("value"))
 
 
 def decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -336,9 +336,7 @@ def publish_messages(spark: SparkSession, root: str, topic: str = feeds.DEFAULT_
     r = Warehouse(spark, root).readings()
     work = run_folder(spark, "publish")
     wire = r.withColumn("timestamp", iso_local(F.col("timestamp")))
-    complete = F.lit(True)
-    for c in OBSERVATION_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
+    complete = normalize.all_present()
     wire.filter(~complete).select(*OBSERVATION_COLUMNS, normalize.first_null_reason().alias("reason")) \
         .write.parquet(f"{work}/rejects")
     values = wire.filter(complete).select(avro.encode(F.struct(*OBSERVATION_COLUMNS)).alias("value"))

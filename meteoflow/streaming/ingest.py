@@ -27,12 +27,11 @@ def raw_rows(messages: DataFrame, mode: str = PERMISSIVE) -> DataFrame:
     fail-fast mode stops the query at the first one.
     """
     rec = msg.with_record(messages.select(*msg.KEY, "value"))
-    decodable = F.col("record").isNotNull()
     if mode == FAIL_FAST:
         error = F.raise_error(F.format_string("undecodable message at %s/%d/%d", F.col("topic"),
                                               F.col("partition"), F.col("offset")))
-        decodable = F.when(decodable, F.lit(True)).otherwise(error)
-    rows = rec.filter(decodable).select("record.*")
+        rec = rec.select(F.when(F.col("record").isNotNull(), F.col("record")).otherwise(error).alias("record"))
+    rows = msg.only_decoded(rec).select("record.*")
     return rows.withColumn("timestamp", parse_iso(F.col("timestamp"))).select(*OBSERVATION_COLUMNS)
 
 

@@ -87,3 +87,11 @@ records = st.tuples(text, text, text, text, float32, float32, float32, int32, in
 @given(records)
 def test_round_trip(record):
     assert avro.decode_record(avro.encode_record(record)) == record
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(records, min_size=1, max_size=30))
+def test_batch_encoder_matches_record_encoder(spark, batch):
+    df = spark.createDataFrame(batch, WIRE_SCHEMA)
+    got = [bytes(r[0]) for r in df.select(avro.encode(F.struct(*OBSERVATION_COLUMNS))).collect()]
+    assert got == [avro.header(1) + avro.encode_record(r) for r in batch]
