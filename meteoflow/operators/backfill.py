@@ -74,3 +74,16 @@ def missing_slots(plan: DataFrame, hist: DataFrame) -> DataFrame:
     wanted = plan.select("district", "slot").distinct()
     stored = hist.select("district", F.col("timestamp").alias("slot"))
     return wanted.join(stored, ["district", "slot"], "left_anti")
+
+
+def stale_places(places: DataFrame, marks: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                 max_age_hours: float = 6.0) -> DataFrame:
+    """Configured place names with no stored reading in the ``max_age_hours`` before ``as_of``.
+
+    hours_since is null for a place without any history.
+    """
+    names = places.select("name").distinct()
+    joined = names.join(marks, names["name"] == marks["district"], "left")
+    age = (F.unix_micros(as_of_column(as_of)) - F.unix_micros("latest")).cast("double") / F.lit(float(MICROS_PER_HOUR))
+    return (joined.select("name", "latest", age.alias("hours_since"))
+            .filter(F.col("hours_since").isNull() | (F.col("hours_since") > max_age_hours)))

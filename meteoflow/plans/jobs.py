@@ -411,3 +411,19 @@ def climate_kmeans(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
 
 def place_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.place_clusters(Warehouse(spark, root).places())
+
+
+# Feed monitoring -----------------------------------------------------------
+
+def feed_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return rep.feed_name_mismatch(Warehouse(spark, root).replies())
+
+
+def reply_latency(spark: SparkSession, root: str) -> DataFrame:
+    return rep.reply_latency(Warehouse(spark, root).replies())
+
+
+def stale_places(spark: SparkSession, root: str, as_of: dt.datetime = backfill.DEFAULT_AS_OF,
+                 max_age_hours: float = 6.0) -> DataFrame:
+    w = Warehouse(spark, root)
+    return backfill.stale_places(w.places(), _marks(w), as_of, max_age_hours)
