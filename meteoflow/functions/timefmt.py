@@ -122,3 +122,30 @@ def shortest_decimal(x: Column) -> Column:
     text = x.cast("string")
     plain = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
     return F.when(text.contains("E"), plain).otherwise(text)
+
+
+def render_times(df, offset: str = LOCAL_OFFSET):
+    """Every timestamp field of a frame as ISO-8601 text, nested structs included.
+
+    Struct fields are rewritten in place with ``withField``; arrays and maps are
+    left as they are, as the producers' record conversion does.
+    """
+    from pyspark.sql import types as T
+
+    def convert(col: Column, dtype) -> Column | None:
+        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+            return iso_local(col.cast("timestamp"), offset)
+        if isinstance(dtype, T.StructType):
+            out, changed = col, False
+            for field in dtype.fields:
+                sub = convert(col.getField(field.name), field.dataType)
+                if sub is not None:
+                    out, changed = out.withField(field.name, sub), True
+            return F.when(col.isNotNull(), out) if changed else None
+        return None
+
+    cols = []
+    for field in df.schema.fields:
+        new = convert(F.col(f"`{field.name}`"), field.dataType)
+        cols.append(new.alias(field.name) if new is not None else F.col(f"`{field.name}`"))
+    return df.select(*cols)

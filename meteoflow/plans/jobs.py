@@ -427,3 +427,17 @@ def stale_places(spark: SparkSession, root: str, as_of: dt.datetime = backfill.D
                  max_age_hours: float = 6.0) -> DataFrame:
     w = Warehouse(spark, root)
     return backfill.stale_places(w.places(), _marks(w), as_of, max_age_hours)
+
+
+# Record-level steps of the feeds and the ingest ------------------------------
+
+def flatten_record(spark: SparkSession, root: str) -> DataFrame:
+    """The 16 top-level fields of every decodable message, time still as text."""
+    rec = msg.only_decoded(msg.with_record(Warehouse(spark, root).messages().select(*msg.KEY, "value")), *msg.KEY)
+    return rec.select(*msg.KEY, "record.*")
+
+
+def ingest_time(spark: SparkSession, root: str) -> DataFrame:
+    """The local ISO-8601 stamp each current reply's reading carries: its fetch time."""
+    r = Warehouse(spark, root).replies().filter(F.col("feed") == "current")
+    return r.select("reply_id", "fetched_at", iso_local(F.col("fetched_at")).alias("timestamp"))

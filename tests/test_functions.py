@@ -87,3 +87,16 @@ def test_shortest_decimal(spark):
     got = [r[0] for r in df.select(shortest_decimal(F.col("x"))).collect()]
     assert got == ["21.0", "105.7528", "0.00005", "-12.5", "0.0000001", "123456789.0"]
     assert [float(g) for g in got] == values
+
+
+def test_render_times_descends_into_structs_but_not_arrays(spark, zone):
+    df = spark.sql("""SELECT timestamp_seconds(1704067200) AS t,
+                             named_struct('a', timestamp_seconds(1704067201), 'b', 1,
+                                          'c', named_struct('d', timestamp_seconds(1704067202))) AS s,
+                             array(timestamp_seconds(1704067203)) AS xs, 'k' AS name""")
+    from meteoflow.functions.timefmt import render_times
+    row = render_times(df).first()
+    assert row["t"] == "2024-01-01T07:00:00+07:00"
+    assert row["s"]["a"] == "2024-01-01T07:00:01+07:00" and row["s"]["b"] == 1
+    assert row["s"]["c"]["d"] == "2024-01-01T07:00:02+07:00"
+    assert isinstance(row["xs"][0], dt.datetime) and row["name"] == "k"
