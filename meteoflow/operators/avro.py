@@ -145,18 +145,98 @@ def _encode_bodies(records: pa.Array) -> pa.Array:
     return pc.if_else(missing, pa.scalar(None, pa.binary()), bodies)
 
 
+def _read_varints(data: np.ndarray, pos: np.ndarray, end: np.ndarray, ok: np.ndarray,
+                  max_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Zig-zag varints at ``pos`` for all rows at once; clears ``ok`` where malformed."""
+    result = np.zeros(len(pos), dtype=np.uint64)
+    size = np.zeros(len(pos), dtype=np.int64)
+    done = ~ok
+    for i in range(max_bytes):
+        idx = pos + i
+        active = ~done
+        short = active & (idx >= end)
+        ok &= ~short
+        done |= short
+        active &= ~short
+        b = data[np.where(active, idx, 0)].astype(np.uint64)
+        if i == 9:
+            # A tenth byte above 1 would not fit in 64 bits.
+            over = active & (b > 1)
+            ok &= ~over
+            done |= over
+            active &= ~over
+        result |= np.where(active, (b & np.uint64(0x7F)) << np.uint64(7 * i), np.uint64(0))
+        finished = active & ((b & np.uint64(0x80)) == 0)
+        size[finished] = i + 1
+        done |= finished
+    ok &= done
+    value = (result >> np.uint64(1)).astype(np.int64) ^ -(result & np.uint64(1)).astype(np.int64)
+    return value, size
+
+
+def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Concatenated slices data[starts[i]:starts[i]+lengths[i]] and their offsets."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    total = int(offsets[-1])
+    if total == 0:
+        return np.zeros(0, dtype=np.uint8), offsets
+    within = np.arange(total, dtype=np.int64) - np.repeat(offsets[:-1], lengths)
+    return data[np.repeat(starts, lengths) + within], offsets
+
+
+def _strings(raw: np.ndarray, offsets: np.ndarray, n: int) -> pa.Array:
+    binary = pa.LargeBinaryArray.from_buffers(pa.large_binary(), n,
+                                              [None, pa.py_buffer(offsets), pa.py_buffer(raw.tobytes())])
+    try:
+        return binary.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([v.decode("utf-8", errors="replace") for v in binary.to_pylist()], pa.string())
+
+
+def decode_batch(bodies: pa.Array) -> pa.StructArray:
+    """Decode a whole batch of record bodies, field by field across all rows.
+
+    Rows whose bytes end early, hold a malformed varint or an int outside 32
+    bits, or have bytes left after the last field become null records.
+    """
+    bodies = pa.array(bodies, pa.binary()) if not isinstance(bodies, pa.BinaryArray) else bodies
+    n = len(bodies)
+    offsets = np.frombuffer(bodies.buffers()[1], dtype=np.int32)[bodies.offset:bodies.offset + n + 1]
+    values = bodies.buffers()[2]
+    data = np.frombuffer(values, dtype=np.uint8) if values is not None else np.zeros(0, dtype=np.uint8)
+    data = np.concatenate([data, np.zeros(16, dtype=np.uint8)])
+    pos = offsets[:-1].astype(np.int64)
+    end = offsets[1:].astype(np.int64)
+    ok = bodies.is_valid().to_numpy(zero_copy_only=False).copy() if bodies.null_count else np.ones(n, dtype=bool)
+    arrays = []
+    for _, kind in WEATHER_FIELDS:
+        if kind == "string":
+            size, width = _read_varints(data, pos, end, ok, 10)
+            pos = pos + width
+            ok &= (size >= 0) & (pos + size <= end)
+            lengths = np.where(ok, size, 0)
+            raw, offs = _gather(data, np.where(ok, pos, 0), lengths)
+            arrays.append(_strings(raw, offs, n))
+            pos = pos + lengths
+        elif kind == "int":
+            value, width = _read_varints(data, pos, end, ok, 5)
+            pos = pos + width
+            ok &= (value >= _INT_MIN) & (value <= _INT_MAX)
+            arrays.append(pa.array(np.where(ok, value, 0).astype(np.int32), pa.int32()))
+        else:
+            ok &= pos + 4 <= end
+            idx = np.where(ok, pos, 0)[:, None] + np.arange(4)[None, :]
+            floats = np.ascontiguousarray(data[idx]).view("<f4").reshape(n)
+            arrays.append(pa.array(floats, pa.float32()))
+            pos = pos + 4
+    ok &= pos == end
+    fields = [pa.field(name, _ARROW_TYPES[kind]) for name, kind in WEATHER_FIELDS]
+    return pa.StructArray.from_arrays(arrays, fields=fields, mask=pa.array(~ok, pa.bool_()))
+
+
 @arrow_udf(WIRE_SCHEMA)
 def _decode_bodies(bodies: pa.Array) -> pa.Array:
-    columns: list[list] = [[] for _ in WEATHER_FIELDS]
-    mask = []
-    for body in bodies.to_pylist():
-        values = decode_record(body) if body is not None else None
-        mask.append(values is None)
-        for col, value in zip(columns, values or (None,) * len(columns)):
-            col.append(value)
-    arrays = [pa.array(col, _ARROW_TYPES[kind]) for col, (_, kind) in zip(columns, WEATHER_FIELDS)]
-    return pa.StructArray.from_arrays(arrays, fields=[pa.field(n, _ARROW_TYPES[k]) for n, k in WEATHER_FIELDS],
-                                      mask=pa.array(mask, pa.bool_()))
+    return decode_batch(bodies)
 
 
 def encode(record: Column, schema_id: int = DEFAULT_SCHEMA_ID) -> Column:

@@ -95,3 +95,43 @@ def test_batch_encoder_matches_record_encoder(spark, batch):
     df = spark.createDataFrame(batch, WIRE_SCHEMA)
     got = [bytes(r[0]) for r in df.select(avro.encode(F.struct(*OBSERVATION_COLUMNS))).collect()]
     assert got == [avro.header(1) + avro.encode_record(r) for r in batch]
+
+
+def _python_decode(bodies):
+    return [avro.decode_record(b) if b is not None else None for b in bodies]
+
+
+def _batch_decode(bodies):
+    import pyarrow as pa
+    out = avro.decode_batch(pa.array(bodies, pa.binary())).to_pylist()
+    return [None if r is None else tuple(r[name] for name in OBSERVATION_COLUMNS) for r in out]
+
+
+def _same(a, b):
+    import math
+    if a is None or b is None:
+        return a is b
+    return all((x == y) or (isinstance(x, float) and math.isnan(x) and math.isnan(y)) for x, y in zip(a, b))
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.one_of(
+    records.map(avro.encode_record),
+    st.tuples(records, st.integers(0, 200)).map(lambda t: avro.encode_record(t[0])[:t[1]]),
+    st.tuples(records, st.binary(min_size=1, max_size=3)).map(lambda t: avro.encode_record(t[0]) + t[1]),
+    st.binary(max_size=80),
+    st.none()), max_size=40))
+def test_batch_decoder_matches_record_decoder(bodies):
+    got, want = _batch_decode(bodies), _python_decode(bodies)
+    assert all(_same(g, w) for g, w in zip(got, want)), (got, want)
+
+
+def test_batch_decoder_handles_sliced_and_empty_batches():
+    import pyarrow as pa
+    good = bytes.fromhex(GOLDEN_HEX)[5:]
+    arr = pa.array([b"", good, None, good[:10], good], pa.binary())
+    assert _same(_batch_decode(arr.slice(1, 4).to_pylist())[0], avro.decode_record(good))
+    sliced = avro.decode_batch(arr.slice(1, 4)).to_pylist()
+    assert sliced[0] is not None and sliced[1] is None and sliced[2] is None and sliced[3] is not None
+    assert avro.decode_batch(pa.array([], pa.binary())).to_pylist() == []
+    assert avro.decode_batch(pa.array([b"", None], pa.binary())).to_pylist() == [None, None]
