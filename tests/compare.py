@@ -14,7 +14,7 @@ TABLES = ["places", "replies", "messages", "readings", "archive"]
 SQL_DIR = Path(__file__).resolve().parent.parent / "meteoflow" / "plans" / "sql"
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

@@ -1,11 +1,11 @@
-"""Every batch job with reference SQL returns the rows DuckDB computes."""
+"""Every batch job with an expected-result SQL file returns the rows DuckDB computes."""
 
 from __future__ import annotations
 
 import pytest
 
 from meteoflow.plans import jobs
-from tests.compare import SQL_DIR, assert_same_rows, duckdb_rows, reference_sql, spark_rows
+from tests.compare import SQL_DIR, assert_same_rows, duckdb_rows, expected_sql, spark_rows
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql")
                if getattr(getattr(jobs, p.stem, None), "__module__", None) == jobs.__name__)
@@ -13,10 +13,10 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql")
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, roots, name, scale):
+def test_job_matches_expected_sql(spark, roots, name, scale):
     root = roots[scale]
     actual = spark_rows(getattr(jobs, name)(spark, root))
-    expected = duckdb_rows(root, reference_sql(name))
+    expected = duckdb_rows(root, expected_sql(name))
     assert_same_rows(actual, expected, f"{name} at {scale}")
 
 

@@ -17,7 +17,7 @@ from meteoflow.sources.fetch import CallableTransport
 from meteoflow.sources.tables import Warehouse
 from meteoflow.sources.topic import read_topic
 from meteoflow.workspace import run_folder
-from tests.compare import assert_same_rows, duckdb_rows, reference_sql, spark_rows
+from tests.compare import assert_same_rows, duckdb_rows, expected_sql, spark_rows
 
 T0 = dt.datetime(2024, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -128,7 +128,7 @@ def _decoded(df):
 def test_current_feed_decodes_to_conforming_rows(spark, roots, scale):
     root = roots[scale]
     got = spark_rows(_decoded(jobs.current_feed(spark, root)))
-    want = [r for r in duckdb_rows(root, reference_sql("union_feeds")) if r[1] == "current"]
+    want = [r for r in duckdb_rows(root, expected_sql("union_feeds")) if r[1] == "current"]
     assert_same_rows(got, [(r[0], *r[2:]) for r in want], "current feed")
 
 
