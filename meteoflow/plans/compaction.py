@@ -63,19 +63,43 @@ def partition_overwrite(dated: DataFrame, merged_path: str) -> None:
      .partitionBy("date").parquet(merged_path))
 
 
-def merge_batch(batch: DataFrame, merged_path: str, mode: str = "merge", offset: str = LOCAL_OFFSET) -> None:
-    """Merge one batch of raw rows into the touched date partitions."""
+def _stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """A batch's merged rows stored by an earlier attempt, if that write completed."""
+    rows = read_parquet_or_empty(spark, path, MERGED_SCHEMA)
+    return None if rows.isEmpty() else rows
+
+
+def merge_batch(batch: DataFrame, merged_path: str, mode: str = "merge", offset: str = LOCAL_OFFSET,
+                stage_path: str | None = None) -> None:
+    """Merge one batch of raw rows into the touched date partitions.
+
+    With ``stage_path`` the merged rows of the touched dates are first written
+    there, and the partitions are overwritten from that copy.  A batch that is
+    run again after a failure during the overwrite reuses the copy instead of
+    re-reading partitions that may already have been replaced or removed.
+    """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    if batch.isEmpty():
-        return
-    dated = with_partition_date(batch, offset)
-    dates = touched_dates(dated)
-    if mode == "merge":
-        spark = batch.sparkSession
-        existing = read_parquet_or_empty(spark, merged_path, MERGED_SCHEMA).filter(date_filter(dates))
-        dated = existing.unionByName(dated).distinct()
-    partition_overwrite(dated, merged_path)
+    spark = batch.sparkSession
+    stored = _stored_rows(spark, stage_path) if stage_path else None
+    if stored is None:
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            dated = with_partition_date(batch, offset)
+            if mode == "merge":
+                existing = read_merged(spark, merged_path).filter(date_filter(touched_dates(dated)))
+                dated = existing.unionByName(dated).distinct()
+            if stage_path:
+                dated.select(*MERGED_SCHEMA.names).write.mode("overwrite").parquet(stage_path)
+                stored = spark.read.schema(MERGED_SCHEMA).parquet(stage_path)
+            else:
+                partition_overwrite(dated, merged_path)
+                return
+        finally:
+            batch.unpersist()
+    partition_overwrite(stored, merged_path)
 
 
 def raw_stream(spark: SparkSession, raw_path: str, max_files_per_batch: int | None = None) -> DataFrame | None:
@@ -95,14 +119,19 @@ def compact(spark: SparkSession, raw_path: str, merged_path: str, state_path: st
             max_files_per_batch: int | None = None, offset: str = LOCAL_OFFSET) -> None:
     """Merge every raw file not yet consumed, then stop.
 
-    ``state_path`` is the compactor's own checkpoint, separate from the
-    ingest stream's.  A missing or empty raw folder writes nothing.
+    ``state_path`` holds the compactor's own stream checkpoint, separate from
+    the ingest stream's, and each batch's merged rows of its touched dates
+    (kept so that a replayed batch is repeatable; nothing here deletes them).
+    A missing or empty raw folder writes nothing.
     """
     raw = raw_stream(spark, raw_path, max_files_per_batch)
     if raw is None:
         return
-    query = (raw.writeStream.foreachBatch(lambda batch, _: merge_batch(batch, merged_path, mode, offset))
-             .option("checkpointLocation", state_path).trigger(availableNow=True).start())
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, merged_path, mode, offset, f"{state_path}/batches/{batch_id}")
+
+    query = (raw.writeStream.foreachBatch(merge)
+             .option("checkpointLocation", f"{state_path}/stream").trigger(availableNow=True).start())
     query.awaitTermination()
 
 
