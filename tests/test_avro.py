@@ -135,3 +135,22 @@ def test_batch_decoder_handles_sliced_and_empty_batches():
     assert sliced[0] is not None and sliced[1] is None and sliced[2] is None and sliced[3] is not None
     assert avro.decode_batch(pa.array([], pa.binary())).to_pylist() == []
     assert avro.decode_batch(pa.array([b"", None], pa.binary())).to_pylist() == [None, None]
+
+
+def test_encoded_readings_decode_back(spark, roots):
+    from meteoflow.functions.timefmt import iso_local
+    from meteoflow.operators.normalize import all_present
+    from meteoflow.plans import jobs
+    from meteoflow.sources.tables import Warehouse
+    from tests.compare import assert_same_rows, spark_rows
+
+    root = roots["odd"]
+    values = jobs.avro_encode(spark, root)
+    decoded = values.select(avro.decode(F.col("value")).alias("r")).select("r.*")
+    readings = Warehouse(spark, root).readings()
+    want = readings.filter(all_present()).withColumn("timestamp", iso_local(F.col("timestamp")))
+    assert_same_rows(spark_rows(decoded), spark_rows(want), "encode then decode")
+    topic = jobs.publish_messages(spark, root)
+    assert topic.filter(F.col("key").isNotNull()).count() == 0
+    assert topic.select("topic").distinct().count() == 1
+    assert_same_rows(spark_rows(topic.select("value")), spark_rows(values), "published values")
