@@ -20,19 +20,23 @@ PERMISSIVE = "permissive"
 FAIL_FAST = "failfast"
 
 
-def raw_rows(messages: DataFrame, mode: str = PERMISSIVE) -> DataFrame:
+def raw_rows(messages: DataFrame, mode: str = PERMISSIVE, keep_produced: bool = False) -> DataFrame:
     """Decoded flat rows of a message stream or batch.
 
     Permissive mode drops undecodable messages (see :func:`quarantine`);
-    fail-fast mode stops the query at the first one.
+    fail-fast mode stops the query at the first one.  ``keep_produced`` adds
+    the message's produce time as ``produced``.
     """
-    rec = msg.with_record(messages.select(*msg.KEY, "value"))
+    extra = [F.col("timestamp").alias("produced")] if keep_produced else []
+    rec = msg.with_record(messages.select(*msg.KEY, "value", *extra))
     if mode == FAIL_FAST:
         error = F.raise_error(F.format_string("undecodable message at %s/%d/%d", F.col("topic"),
                                               F.col("partition"), F.col("offset")))
-        rec = rec.select(F.when(F.col("record").isNotNull(), F.col("record")).otherwise(error).alias("record"))
-    rows = msg.only_decoded(rec).select("record.*")
-    return rows.withColumn("timestamp", parse_iso(F.col("timestamp"))).select(*OBSERVATION_COLUMNS)
+        rec = rec.select(*[c for c in ("produced",) if keep_produced],
+                         F.when(F.col("record").isNotNull(), F.col("record")).otherwise(error).alias("record"))
+    kept = ["produced"] if keep_produced else []
+    rows = msg.only_decoded(rec, *kept).select(*kept, "record.*")
+    return rows.withColumn("timestamp", parse_iso(F.col("timestamp"))).select(*OBSERVATION_COLUMNS, *kept)
 
 
 def quarantine(messages: DataFrame) -> DataFrame:

@@ -34,13 +34,21 @@ def start_window_stats(messages: DataFrame, log_path: str, checkpoint: str):
             .trigger(availableNow=True).start())
 
 
-def start_dedup(messages: DataFrame, path: str, checkpoint: str):
+def start_dedup(messages: DataFrame, path: str, checkpoint: str, replay_window: str | None = None):
     """Emit each distinct decoded observation once, to an append-only table.
 
-    Every seen row is kept in state, so a message re-sent much later is still
-    recognised; the state grows with the number of distinct observations.
+    By default every seen row is kept in state, so a message re-sent at any
+    later time is still recognised; the state then grows with the number of
+    distinct observations, which suits the RocksDB state store.  With
+    ``replay_window`` (e.g. ``"14 days"``) rows are remembered only for that
+    long after they were produced, which bounds the state but lets a copy
+    re-sent later than the window through.
     """
-    rows = raw_rows(messages).dropDuplicates(OBSERVATION_COLUMNS)
+    if replay_window is None:
+        rows = raw_rows(messages).dropDuplicates(OBSERVATION_COLUMNS)
+    else:
+        rows = (raw_rows(messages, keep_produced=True).withWatermark("produced", replay_window)
+                .dropDuplicatesWithinWatermark(OBSERVATION_COLUMNS).select(*OBSERVATION_COLUMNS))
     return (rows.writeStream.format("parquet").outputMode("append").option("path", path)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

@@ -11,7 +11,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql")
                if getattr(getattr(jobs, p.stem, None), "__module__", None) == jobs.__name__)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", pytest.param("sf0.1", marks=pytest.mark.large)])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_expected_sql(spark, roots, name, scale):
     root = roots[scale]

@@ -82,3 +82,12 @@ def test_arrival_monitor_counts(spark, roots):
     assert total == Warehouse(spark, roots["odd"]).messages().count()
     decoded = Warehouse(spark, roots["odd"]).messages().transform(decoded_rows).count()
     assert got.agg(F.sum("decoded")).first()[0] == decoded
+
+
+def test_dedup_with_a_replay_window_equals_distinct_here(spark, roots, split_topic):
+    """Every replay in the odd topic falls within 30 days of its original."""
+    work = run_folder(spark, "dedup-window")
+    stream = read_topic(spark, split_topic, stream=True, max_files_per_batch=1)
+    monitors.start_dedup(stream, f"{work}/out", f"{work}/ck", replay_window="30 days").awaitTermination()
+    assert_same_rows(spark_rows(read_raw_table(spark, f"{work}/out")),
+                     spark_rows(_batch_rows(spark, roots).distinct()), "dedup within window")
