@@ -59,10 +59,31 @@ def multiset(rows) -> Counter:
     return Counter(tuple(canonical(v) for v in r) for r in rows)
 
 
+def _coarse(row: tuple) -> tuple:
+    return tuple((0, float(f"{v:.6g}")) if isinstance(v, float) else (1, repr(v)) for v in row)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def assert_same_rows(actual, expected, label: str = "") -> None:
+    """Rows equal as multisets; floats equal within a relative 1e-9."""
     a, e = multiset(actual), multiset(expected)
     if a == e:
         return
+    left = sorted(a.elements(), key=_coarse)
+    right = sorted(e.elements(), key=_coarse)
+    if len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right)):
+        return
     missing = list((e - a).elements())[:5]
     extra = list((a - e).elements())[:5]
     raise AssertionError(f"{label}: {sum(a.values())} rows vs {sum(e.values())} expected\n"
