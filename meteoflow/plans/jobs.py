@@ -17,7 +17,9 @@ from meteoflow.functions.weather import dew_point as dew_point_of
 from meteoflow.operators import analytics, avro, backfill, clusters, messages as msg, models, normalize, quality
 from meteoflow.operators import replies as rep
 from meteoflow.operators.observations import history, observations
-from meteoflow.operators.requests import DEFAULT_BASE, current_requests as build_current, historical_requests as build_historical
+from meteoflow.operators.requests import DEFAULT_BASE
+from meteoflow.operators.requests import current_requests as build_current
+from meteoflow.operators.requests import historical_requests as build_historical
 from meteoflow.schemas import OBSERVATION_COLUMNS
 from meteoflow.plans import feeds
 from meteoflow.sources.fetch import ReplayTransport
@@ -48,215 +50,261 @@ def latest_reading_per_district(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_district_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per district and local date: readings, temperature range and means, rainy readings."""
     return analytics.daily_district_summary(_obs(spark, root))
 
 
 def monthly_condition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per district and local month: readings of each condition group and their share."""
     return analytics.monthly_condition_counts(_obs(spark, root))
 
 
 def condition_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Readings per local date, condition group and description, with subtotals."""
     return analytics.condition_rollup(_obs(spark, root))
 
 
 def day_length(spark: SparkSession, root: str) -> DataFrame:
+    """Daylight minutes for each reported sunrise and sunset pair of a district."""
     return analytics.day_length(_obs(spark, root))
 
 
 def rolling_24h_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """For every observation, its district's count and mean temperature over the preceding 24 hours."""
     return analytics.rolling_mean(_obs(spark, root))
 
 
 def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Observations three or more sample deviations from their district's mean temperature."""
     return analytics.temperature_anomalies(_obs(spark, root))
 
 
 def rain_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of rainy readings per district with no dry reading and no gap over 6 hours."""
     return analytics.rain_spells(_obs(spark, root))
 
 
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature and humidity per district and local hour of day."""
     return analytics.hourly_profile(_obs(spark, root))
 
 
 def district_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Configured places reporting per local date, and their share of all places."""
     return analytics.district_coverage_daily(_obs(spark, root), Warehouse(spark, root).places())
 
 
 def approx_temp_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile temperature per district."""
     return analytics.approx_temp_quantiles(_obs(spark, root))
 
 
 # Scalar functions over whole tables ----------------------------------------
 
 def dew_point(spark: SparkSession, root: str) -> DataFrame:
+    """Dew point from temperature and humidity for every raw reading (Magnus formula)."""
     r = Warehouse(spark, root).readings()
     return r.select("temp", "humidity", dew_point_of(F.col("temp"), F.col("humidity")).alias("dew_point"))
 
 
 def iso_format(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct raw time as local ISO-8601 text, as the wire record carries it."""
     ts = Warehouse(spark, root).readings().select("timestamp").filter(F.col("timestamp").isNotNull()).distinct()
     return ts.select("timestamp", iso_local(F.col("timestamp")).alias("iso"))
 
 
 def partition_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct raw time with the local date that partitions the merged table."""
     ts = Warehouse(spark, root).readings().select("timestamp").distinct()
     return ts.select("timestamp", local_date(F.col("timestamp")).alias("date"))
 
 
 def parse_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct time text of the decodable messages with the instant it denotes."""
     return msg.parsed_times(Warehouse(spark, root).messages())
 
 
 def epoch_to_local(spark: SparkSession, root: str) -> DataFrame:
+    """Past-conditions reply times as epoch seconds, instants and local wall-clock times."""
     return rep.epoch_to_local(Warehouse(spark, root).replies())
 
 
 def to_epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """Each reply's slot as whole epoch seconds."""
     return rep.slot_epochs(Warehouse(spark, root).replies())
 
 
 def json_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Typed values pulled from successful reply bodies without failing on bad JSON."""
     return rep.json_extract(Warehouse(spark, root).replies())
 
 
 # Backfill planning ---------------------------------------------------------
 
 def latest_per_district(spark: SparkSession, root: str) -> DataFrame:
+    """Latest stored time per district: the marks that drive the backfill."""
     return _marks(Warehouse(spark, root))
 
 
 def location_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Every configured place entry with its latest stored time, null without history."""
     w = Warehouse(spark, root)
     return backfill.location_marks(w.places(), _marks(w))
 
 
 def backfill_anchor(spark: SparkSession, root: str, as_of: dt.datetime = backfill.DEFAULT_AS_OF) -> DataFrame:
+    """Per place name, the instant the backfill walks back from."""
     w = Warehouse(spark, root)
     return backfill.backfill_anchor(w.places(), _marks(w), as_of)
 
 
 def backfill_plan(spark: SparkSession, root: str, as_of: dt.datetime = backfill.DEFAULT_AS_OF) -> DataFrame:
+    """Past slots to fetch: 40 per place entry, 3 hours apart, back from its anchor."""
     w = Warehouse(spark, root)
     return backfill.backfill_plan(w.places(), _marks(w), as_of)
 
 
 def backfill_gap_slots(spark: SparkSession, root: str, as_of: dt.datetime = backfill.DEFAULT_AS_OF) -> DataFrame:
+    """Planned backfill slots that no stored reading covers yet."""
     w = Warehouse(spark, root)
     plan = backfill.backfill_plan(w.places(), _marks(w), as_of)
     return backfill.missing_slots(plan, history(w.archive(), w.readings()))
 
 
 def current_requests(spark: SparkSession, root: str, base: str = DEFAULT_BASE) -> DataFrame:
+    """One present-conditions request URL per place entry with coordinates."""
     return build_current(Warehouse(spark, root).places(), base)
 
 
 def historical_requests(spark: SparkSession, root: str, as_of: dt.datetime = backfill.DEFAULT_AS_OF,
                         base: str = DEFAULT_BASE) -> DataFrame:
+    """One past-conditions request URL per planned slot with coordinates."""
     return build_historical(backfill_plan(spark, root, as_of), base)
 
 
 # Replies -------------------------------------------------------------------
 
 def response_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Replies with status 200 (the skip mode of the historical feed)."""
     passed, _ = normalize.response_filter(Warehouse(spark, root).replies())
     return passed
 
 
 def normalize_current(spark: SparkSession, root: str) -> DataFrame:
+    """Successful current replies as the 16 observation fields, stamped with fetch time."""
     return normalize.normalize_current(Warehouse(spark, root).replies())
 
 
 def normalize_historical(spark: SparkSession, root: str, root_path: str = "$") -> DataFrame:
+    """Successful past-conditions replies as the 16 observation fields."""
     return normalize.normalize_historical(Warehouse(spark, root).replies(), root_path)
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Normalized records of both feeds that fit the wire schema, decimals as 32-bit floats."""
     r = Warehouse(spark, root).replies()
     both = normalize.normalize_current(r).unionByName(normalize.normalize_historical(r))
     return normalize.conform(both)
 
 
 def reply_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every reply that yields no conforming record, with the first reason."""
     return normalize.rejects(Warehouse(spark, root).replies())
 
 
 def union_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Conforming records of both feeds as the one stream sent to the topic."""
     r = Warehouse(spark, root).replies()
     return normalize.union_feeds(normalize.conform(normalize.normalize_current(r)),
                                  normalize.conform(normalize.normalize_historical(r)))
 
 
 def latest_reply_per_request(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent reply per place, feed and slot."""
     return rep.latest_reply_per_request(Warehouse(spark, root).replies())
 
 
 def reply_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Replies per feed, local date and HTTP status."""
     return rep.reply_status_summary(Warehouse(spark, root).replies())
 
 
 # Raw and merged table checks -----------------------------------------------
 
 def dedup_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct raw row once."""
     return quality.dedup_rows(Warehouse(spark, root).readings())
 
 
 def replay_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
+    """Replayed raw rows per district and local date."""
     return quality.replay_report(Warehouse(spark, root).readings())
 
 
 def unknown_districts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored district names that match no configured place."""
     w = Warehouse(spark, root)
     return quality.unknown_districts(w.readings(), w.archive(), w.places())
 
 
 def district_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical place names spelled in two or more raw ways."""
     w = Warehouse(spark, root)
     return quality.district_name_variants(w.places(), w.readings(), w.archive())
 
 
 def dew_point_check(spark: SparkSession, root: str, limit: float = 0.05) -> DataFrame:
+    """Per district: stored dew points that disagree with the formula."""
     return quality.dew_point_check(Warehouse(spark, root).readings(), limit)
 
 
 def slot_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of missing 3-hour slots in each district's stored history."""
     w = Warehouse(spark, root)
     return quality.slot_coverage_gaps(history(w.archive(), w.readings()))
 
 
 def already_archived_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per date the raw table touches: raw rows, those already merged, merged rows."""
     w = Warehouse(spark, root)
     return quality.already_archived(w.readings(), w.archive())
 
 
 def district_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows per district with share and rank."""
     return quality.district_volume(Warehouse(spark, root).readings())
 
 
 def approx_top_districts(spark: SparkSession, root: str) -> DataFrame:
+    """The districts producing the most raw rows (at most 20, each at least 1%)."""
     return quality.top_districts(Warehouse(spark, root).readings())
 
 
 def observation_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """District and time pairs stored with different values."""
     w = Warehouse(spark, root)
     return quality.observation_conflicts(w.readings(), w.archive())
 
 
 def raw_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the raw table (zero skips a merge)."""
     return Warehouse(spark, root).readings().select(F.count(F.lit(1)).alias("n"))
 
 
 def distinct_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Local dates a merge of the raw table will touch."""
     return Warehouse(spark, root).readings().select(local_date(F.col("timestamp")).alias("date")).distinct()
 
 
 # Topic ---------------------------------------------------------------------
 
 def message_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Each message split into magic byte, schema id and Avro body."""
     return msg.message_headers(Warehouse(spark, root).messages())
 
 
 def avro_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Each message decoded to the 16 wire fields, all null when it does not decode."""
     return msg.decode_messages(Warehouse(spark, root).messages())
 
 
@@ -268,30 +316,37 @@ def avro_encode(spark: SparkSession, root: str, schema_id: int = avro.DEFAULT_SC
 
 
 def decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that do not decode, with the reason."""
     return msg.decode_quarantine(Warehouse(spark, root).messages())
 
 
 def schema_id_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and decodable messages per magic byte and schema id."""
     return msg.schema_id_audit(Warehouse(spark, root).messages())
 
 
 def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of offsets missing from each topic partition."""
     return msg.offset_gaps(Warehouse(spark, root).messages())
 
 
 def arrival_lag_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Daily freshness of the topic: lag from observation to production."""
     return msg.arrival_lag_stats(Warehouse(spark, root).messages())
 
 
 def late_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages produced more than a day after the reading they carry."""
     return msg.late_messages(Warehouse(spark, root).messages())
 
 
 def duplicate_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Message values sent more than once, with first and last send time."""
     return msg.duplicate_messages(Warehouse(spark, root).messages())
 
 
 def approx_distinct_districts_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per local date: decodable messages and an estimate of distinct districts."""
     return msg.approx_distinct_districts_daily(Warehouse(spark, root).messages())
 
 
@@ -370,12 +425,14 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic into a table holding each distinct decoded row once."""
     work = run_folder(spark, "dedup")
     monitors.start_dedup(_topic_stream(spark, root), f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return read_raw_folder(spark, f"{work}/out")
 
 
 def stream_window_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Stream 3-hour window statistics per district on observation time."""
     work = run_folder(spark, "window-stats")
     monitors.start_window_stats(_topic_stream(spark, root), f"{work}/log", f"{work}/checkpoint").awaitTermination()
     return changelog.current(spark, f"{work}/log", ["district", "window_start"],
@@ -383,6 +440,7 @@ def stream_window_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_latest_per_district(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the latest observation time and row count per district."""
     work = run_folder(spark, "latest")
     monitors.start_latest_per_district(_topic_stream(spark, root), f"{work}/log",
                                        f"{work}/checkpoint").awaitTermination()
@@ -390,6 +448,7 @@ def stream_latest_per_district(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_arrival_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Stream hourly counts of received, decoded and late messages."""
     work = run_folder(spark, "arrivals")
     monitors.start_arrival_monitor(_topic_stream(spark, root), f"{work}/log", f"{work}/checkpoint").awaitTermination()
     return changelog.current(spark, f"{work}/log", ["hour_start"], ["hour_start", "received", "decoded", "late"])
@@ -398,33 +457,40 @@ def stream_arrival_monitor(spark: SparkSession, root: str) -> DataFrame:
 # Models and place groups ---------------------------------------------------
 
 def temp_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted temperature for observations after the cutoff, from earlier ones."""
     return models.temp_forecast(_obs(spark, root))
 
 
 def rain_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of rain for observations after the cutoff, from earlier ones."""
     return models.rain_nowcast(_obs(spark, root))
 
 
 def climate_kmeans(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Districts grouped by their daily temperature and humidity cycle."""
     return models.climate_groups(_obs(spark, root), k)
 
 
 def place_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Configured places linked within 2 km, chained into clusters."""
     return clusters.place_clusters(Warehouse(spark, root).places())
 
 
 # Feed monitoring -----------------------------------------------------------
 
 def feed_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Current replies whose payload name differs from the configured name."""
     return rep.feed_name_mismatch(Warehouse(spark, root).replies())
 
 
 def reply_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from slot to reply per feed and local slot date."""
     return rep.reply_latency(Warehouse(spark, root).replies())
 
 
 def stale_places(spark: SparkSession, root: str, as_of: dt.datetime = backfill.DEFAULT_AS_OF,
                  max_age_hours: float = 6.0) -> DataFrame:
+    """Place names without a stored reading in the hours before a given instant."""
     w = Warehouse(spark, root)
     return backfill.stale_places(w.places(), _marks(w), as_of, max_age_hours)
 
