@@ -66,8 +66,13 @@ def start_latest_per_district(messages: DataFrame, log_path: str, checkpoint: st
             .trigger(availableNow=True).start())
 
 
-def arrival_monitor(messages: DataFrame, watermark: str = "2 hours", late_micros: int = MICROS_PER_HOUR) -> DataFrame:
-    """Per hour of message time: messages received, decoded, and carrying readings over an hour old."""
+def arrival_monitor(messages: DataFrame, watermark: str = "30 days", late_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """Per hour of message time: messages received, decoded, and carrying readings over an hour old.
+
+    The state is one row per open hour, so a long watermark on produce time
+    is cheap: messages read up to 30 days out of order (a replayed or
+    re-partitioned topic) still count, and older hours are released.
+    """
     rec = msg.with_record(messages.select("timestamp", "value"))
     observed = parse_iso(F.col("record.timestamp"))
     late = F.col("record").isNotNull() & observed.isNotNull() & (

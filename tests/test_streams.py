@@ -91,3 +91,13 @@ def test_dedup_with_a_replay_window_equals_distinct_here(spark, roots, split_top
     monitors.start_dedup(stream, f"{work}/out", f"{work}/ck", replay_window="30 days").awaitTermination()
     assert_same_rows(spark_rows(read_raw_table(spark, f"{work}/out")),
                      spark_rows(_batch_rows(spark, roots).distinct()), "dedup within window")
+
+
+def test_arrival_monitor_over_many_batches(spark, roots, split_topic):
+    work = run_folder(spark, "arrivals-split")
+    for _ in range(2):
+        stream = read_topic(spark, split_topic, stream=True, max_files_per_batch=1)
+        monitors.start_arrival_monitor(stream, f"{work}/log", f"{work}/ck").awaitTermination()
+    got = changelog.current(spark, f"{work}/log", ["hour_start"], ["hour_start", "received", "decoded", "late"])
+    want = jobs.stream_arrival_monitor(spark, roots["odd"])
+    assert_same_rows(spark_rows(got), spark_rows(want), "arrivals over batches")
