@@ -507,3 +507,10 @@ def ingest_time(spark: SparkSession, root: str) -> DataFrame:
     """The local ISO-8601 stamp each current reply's reading carries: its fetch time."""
     r = Warehouse(spark, root).replies().filter(F.col("feed") == "current")
     return r.select("reply_id", "fetched_at", iso_local(F.col("fetched_at")).alias("timestamp"))
+
+
+def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the undecodable messages of the topic into a quarantine table; returns it."""
+    work = run_folder(spark, "quarantine")
+    ingest.start_quarantine(_topic_stream(spark, root), f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/out")

@@ -101,3 +101,15 @@ def test_arrival_monitor_over_many_batches(spark, roots, split_topic):
     got = changelog.current(spark, f"{work}/log", ["hour_start"], ["hour_start", "received", "decoded", "late"])
     want = jobs.stream_arrival_monitor(spark, roots["odd"])
     assert_same_rows(spark_rows(got), spark_rows(want), "arrivals over batches")
+
+
+def test_quarantine_stream_equals_batch_quarantine(spark, roots, split_topic):
+    from meteoflow.operators.messages import decode_quarantine
+
+    work = run_folder(spark, "quarantine-test")
+    for _ in range(2):
+        stream = read_topic(spark, split_topic, stream=True, max_files_per_batch=2)
+        ingest.start_quarantine(stream, f"{work}/out", f"{work}/ck").awaitTermination()
+    want = decode_quarantine(Warehouse(spark, roots["odd"]).messages())
+    assert_same_rows(spark_rows(spark.read.parquet(f"{work}/out")), spark_rows(want), "quarantine stream")
+    assert_same_rows(spark_rows(jobs.stream_quarantine(spark, roots["odd"])), spark_rows(want), "quarantine job")
