@@ -85,11 +85,12 @@ def merge_batch(batch: DataFrame, merged_path: str, mode: str = "merge", offset:
     if stored is None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
             dated = with_partition_date(batch, offset)
+            dates = touched_dates(dated)
+            if not dates:
+                return
             if mode == "merge":
-                existing = read_merged(spark, merged_path).filter(date_filter(touched_dates(dated)))
+                existing = read_merged(spark, merged_path).filter(date_filter(dates))
                 dated = existing.unionByName(dated).distinct()
             if stage_path:
                 dated.select(*MERGED_SCHEMA.names).write.mode("overwrite").parquet(stage_path)
