@@ -72,7 +72,10 @@ def rain_nowcast(obs: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFr
     A standardized logistic regression on the measured values and the local
     hour; condition fields are never used as features.
     """
-    frame = _rain_frame(obs)
+    # The scaler, the regression and the scoring each read the frame; one
+    # checkpoint replaces three recomputations of the distinct observations.
+    ensure_checkpoint_dir(obs.sparkSession)
+    frame = _rain_frame(obs).checkpoint()
     train, test = _split(frame, cutoff)
     assembler = VectorAssembler(inputCols=RAIN_FEATURES + ["hour_sin", "hour_cos"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
