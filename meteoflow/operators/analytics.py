@@ -131,29 +131,33 @@ def rolling_mean(obs: DataFrame, span_micros: int = 24 * MICROS_PER_HOUR) -> Dat
 
 
 def rain_spells(obs: DataFrame, max_gap_micros: int = 6 * MICROS_PER_HOUR,
-                bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+                bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Runs of rainy instants per district with no dry instant and no gap
     over ``max_gap_micros`` between consecutive ones.
 
-    The work is split by (district, day): instants of the last gap-length of
-    each day are copied into the next day, which is enough to decide for every
-    instant whether it starts a spell.  Pieces of spells are then chained
-    across days over the per-day segment table, which is small.
+    The work is split by (district, hour).  Within a bucket each instant's
+    predecessor comes from a window over that bucket alone; the first instant
+    of a bucket takes the last instant of the district's previous non-empty
+    bucket, from a window over the per-bucket summaries, which hold one row
+    per bucket.  Pieces of spells are then chained across buckets over the
+    per-bucket segment table.  No task holds more than one hour of a district.
     """
     instants = (obs.groupBy("district", "timestamp")
                 .agg(F.max(is_rain(F.col("weather_main")).cast("int")).alias("rainy"))
                 .withColumn("t", F.unix_micros("timestamp"))
                 .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_micros))))
-    in_margin = F.col("t") >= (F.col("bucket") + 1) * F.lit(bucket_micros) - F.lit(max_gap_micros)
-    copies = F.explode(F.when(in_margin, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-    spread = (instants.withColumn("copy", copies)
-              .withColumn("bucket", F.col("bucket") + F.col("copy"))
-              .withColumn("native", F.col("copy") == 0))
     w = Window.partitionBy("district", "bucket").orderBy("t")
-    flagged = (spread
-               .withColumn("prev_t", F.lag("t").over(w))
-               .withColumn("prev_rainy", F.lag("rainy").over(w))
-               .filter(F.col("native") & (F.col("rainy") == 1)))
+    lagged = (instants.withColumn("prev_t", F.lag("t").over(w))
+              .withColumn("prev_rainy", F.lag("rainy").over(w)))
+    last = (lagged.groupBy("district", "bucket").agg(F.max(F.struct("t", "rainy")).alias("last"))
+            .withColumn("before", F.lag("last").over(Window.partitionBy("district").orderBy("bucket")))
+            .select("district", "bucket", F.col("before.t").alias("before_t"),
+                    F.col("before.rainy").alias("before_rainy")))
+    flagged = (lagged.filter(F.col("rainy") == 1)
+               .join(last, ["district", "bucket"])
+               .withColumn("prev_rainy", F.when(F.col("prev_t").isNull(), F.col("before_rainy"))
+                           .otherwise(F.col("prev_rainy")))
+               .withColumn("prev_t", F.coalesce("prev_t", "before_t")))
     continues = (F.col("prev_rainy") == 1) & (F.col("t") - F.col("prev_t") <= F.lit(max_gap_micros))
     flagged = flagged.withColumn("start", ~F.coalesce(continues, F.lit(False)))
     wn = Window.partitionBy("district", "bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
