@@ -4,8 +4,9 @@ All inputs are observation frames as produced by
 :func:`meteoflow.operators.observations.observations`.  Groupings aggregate
 map-side before they shuffle, so a district holding a large share of the rows
 sends one partial row per task, not its rows.  Order-dependent operators split
-each district's time line into fixed time buckets with a copied margin, so no
-task holds a whole district.
+each district's time line into hourly buckets and carry what crosses a bucket
+edge through small per-bucket tables, so no task holds more than an hour of a
+district however dense its readings are.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from meteoflow.functions.timefmt import (
     parse_iso,
 )
 from meteoflow.functions.weather import is_rain
+from meteoflow.workspace import ensure_checkpoint_dir
 
 
 def daily_district_summary(obs: DataFrame) -> DataFrame:
@@ -108,26 +110,62 @@ def temperature_anomalies(obs: DataFrame, sigmas: float = 3.0) -> DataFrame:
             .select("district", "timestamp", "temp", ((t - F.col("mean")) / F.col("sd")).alias("z")))
 
 
-def rolling_mean(obs: DataFrame, span_micros: int = 24 * MICROS_PER_HOUR) -> DataFrame:
+def rolling_mean(obs: DataFrame, span_micros: int = 24 * MICROS_PER_HOUR,
+                 bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Per observation: count and mean temperature of its district over the
     preceding span, both ends included.
 
-    Rows are bucketed by span; each row is also copied into the next bucket as
-    context, so a window over (district, bucket) sees every row it needs while
-    no task holds more than two spans of one district.
+    Observations are reduced to one point per (district, instant) and split by
+    (district, hour), so no task holds more than an hour of a district.  With
+    K = span / bucket, the window of a point at t in bucket b is
+
+    * the points of b up to t (a running sum over b),
+    * the whole buckets b-K+1 .. b-1 (a range window over per-bucket totals),
+    * the points of bucket b-K from t - span on: that bucket's total minus a
+      running sum read by a probe row placed in b-K just before t - span.
+
+    A point keeps the temperatures of its observations (rows sharing one
+    district and instant, normally one) to emit one output row each.
     """
-    t = F.unix_micros("timestamp")
-    base = obs.select("district", "timestamp", "temp", t.alias("t"),
-                      F.floor(t / F.lit(span_micros)).alias("bucket"))
-    spread = base.withColumn("copy", F.explode(F.array(F.lit(0), F.lit(1))))
-    spread = spread.withColumn("bucket", F.col("bucket") + F.col("copy"))
-    w = Window.partitionBy("district", "bucket").orderBy("t").rangeBetween(-span_micros, 0)
-    return (spread
-            .select("district", "timestamp", "temp", "copy",
-                    F.count(F.lit(1)).over(w).alias("n_24h"),
-                    F.avg(F.col("temp").cast("double")).over(w).alias("avg_24h"))
-            .filter(F.col("copy") == 0)
-            .drop("copy"))
+    if span_micros % bucket_micros:
+        raise ValueError("the span must be a whole number of buckets")
+    k = span_micros // bucket_micros
+    points = (obs.groupBy("district", "timestamp")
+              .agg(F.count(F.lit(1)).alias("c"), F.sum(F.col("temp").cast("double")).alias("s"),
+                   F.collect_list("temp").alias("temps"))
+              .withColumn("t", F.unix_micros("timestamp"))
+              .withColumn("b", F.floor(F.col("t") / F.lit(bucket_micros))))
+    event = F.explode(F.array(
+        F.struct(F.col("b").alias("b"), F.col("t").alias("at"), F.col("c").alias("c"), F.col("s").alias("s"),
+                 F.lit(False).alias("probe"), F.col("temps").alias("temps")),
+        F.struct((F.col("b") - k).alias("b"), (F.col("t") - F.lit(span_micros + 1)).alias("at"),
+                 F.lit(0).cast("bigint").alias("c"), F.lit(0.0).alias("s"), F.lit(True).alias("probe"),
+                 F.lit(None).cast("array<float>").alias("temps"))))
+    events = points.select("district", "t", event.alias("e")).select("district", "t", "e.*")
+    upto = Window.partitionBy("district", "b").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("district", "b")
+    events = events.select("district", "t", "b", "probe", "temps",
+                           F.sum("c").over(upto).alias("run_c"), F.sum("s").over(upto).alias("run_s"),
+                           F.sum("c").over(whole).alias("tot_c"), F.sum("s").over(whole).alias("tot_s"))
+    # Three branches read the events; a checkpoint computes them once and cuts the lineage.
+    ensure_checkpoint_dir(obs.sparkSession)
+    events = events.checkpoint()
+    between = Window.partitionBy("district").orderBy("b").rangeBetween(-(k - 1), -1)
+    fulls = (events.filter(~F.col("probe")).groupBy("district", "b")
+             .agg(F.first("tot_c").alias("tot_c"), F.first("tot_s").alias("tot_s"))
+             .select("district", "b", F.coalesce(F.sum("tot_c").over(between), F.lit(0)).alias("full_c"),
+                     F.coalesce(F.sum("tot_s").over(between), F.lit(0.0)).alias("full_s")))
+    heads = (events.filter(~F.col("probe")).join(fulls, ["district", "b"])
+             .select("district", "t", "temps", (F.col("run_c") + F.col("full_c")).alias("head_c"),
+                     (F.col("run_s") + F.col("full_s")).alias("head_s")))
+    tails = events.filter(F.col("probe")).select(
+        "district", "t", (F.col("tot_c") - F.col("run_c")).alias("tail_c"),
+        (F.col("tot_s") - F.col("run_s")).alias("tail_s"))
+    # Each point carries the temperatures of its observations, one output row each.
+    return (heads.join(tails, ["district", "t"])
+            .select("district", F.timestamp_micros("t").alias("timestamp"), F.explode("temps").alias("temp"),
+                    (F.col("head_c") + F.col("tail_c")).alias("n_24h"),
+                    ((F.col("head_s") + F.col("tail_s")) / (F.col("head_c") + F.col("tail_c"))).alias("avg_24h")))
 
 
 def rain_spells(obs: DataFrame, max_gap_micros: int = 6 * MICROS_PER_HOUR,
