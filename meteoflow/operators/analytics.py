@@ -187,6 +187,9 @@ def rain_spells(obs: DataFrame, max_gap_micros: int = 6 * MICROS_PER_HOUR,
     w = Window.partitionBy("district", "bucket").orderBy("t")
     lagged = (instants.withColumn("prev_t", F.lag("t").over(w))
               .withColumn("prev_rainy", F.lag("rainy").over(w)))
+    # Two branches read the instants; a checkpoint computes them once.
+    ensure_checkpoint_dir(obs.sparkSession)
+    lagged = lagged.checkpoint()
     last = (lagged.groupBy("district", "bucket").agg(F.max(F.struct("t", "rainy")).alias("last"))
             .withColumn("before", F.lag("last").over(Window.partitionBy("district").orderBy("bucket")))
             .select("district", "bucket", F.col("before.t").alias("before_t"),
