@@ -42,10 +42,10 @@ def test_python_step_runs_once(spark, roots, name):
 
 
 def test_observation_scans_push_filters_and_prune_columns(spark, roots):
-    plan = _plan(jobs.rain_spells(spark, roots["sf0.001"]))
+    plan = _plan(jobs.latest_per_district(spark, roots["sf0.001"]))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
-    assert scans and all("IsNotNull(timestamp)" in s for s in scans)
-    assert all("ReadSchema: struct<district:string,timestamp:timestamp,weather_main:string>" in s for s in scans)
+    assert len(scans) == 2 and all("IsNotNull(timestamp)" in s for s in scans)
+    assert all("ReadSchema: struct<district:string,timestamp:timestamp>" in s for s in scans)
 
 
 def test_merge_reads_only_touched_partitions(spark, roots):
