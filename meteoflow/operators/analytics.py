@@ -102,6 +102,10 @@ def approx_temp_quantiles(obs: DataFrame, accuracy: int = 1000) -> DataFrame:
 def temperature_anomalies(obs: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Observations at least ``sigmas`` sample deviations from their district's mean."""
     t = F.col("temp").cast("double")
+    # Statistics and the scan for outliers both read the observations; a
+    # checkpoint of the three needed columns evaluates the distinct once.
+    ensure_checkpoint_dir(obs.sparkSession)
+    obs = obs.select("district", "timestamp", "temp").checkpoint()
     stats = (obs.groupBy("district")
              .agg(F.count(F.lit(1)).alias("cnt"), F.avg(t).alias("mean"), F.stddev_samp(t).alias("sd"))
              .filter((F.col("cnt") >= 2) & (F.col("sd") > 0)))

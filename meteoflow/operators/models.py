@@ -46,6 +46,10 @@ def temp_forecast(obs: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, min_trai
     """
     rows = obs.select("district", "timestamp", F.col("temp").cast("double").alias("t"),
                       local_hour(F.col("timestamp")).alias("hour"))
+    # Four branches read the rows; a checkpoint of the slim projection replaces
+    # four evaluations of the distinct observations.
+    ensure_checkpoint_dir(obs.sparkSession)
+    rows = rows.checkpoint()
     train, test = _split(rows, cutoff)
     districts = (train.groupBy("district").agg(F.count(F.lit(1)).alias("cnt"), F.avg("t").alias("level"))
                  .filter(F.col("cnt") >= min_train))
