@@ -93,25 +93,33 @@ def climate_groups(obs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 
     Each district is described by its mean temperature and humidity for each
     local hour (missing hours imputed with the hour's mean over districts);
-    features are standardized before k-means.
+    features are standardized before k-means.  One pass over the observations
+    gives per-hour counts and sums, from which both the features and the
+    per-district summary are derived.
     """
     hours = list(range(24))
     prof = (obs.withColumn("hour", local_hour(F.col("timestamp")))
             .groupBy("district").pivot("hour", hours)
-            .agg(F.avg(F.col("temp").cast("double")).alias("t"), F.avg(F.col("humidity").cast("double")).alias("h")))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("temp").cast("double")).alias("st"),
+                 F.sum(F.col("humidity").cast("double")).alias("sh")))
     # One row per district: checkpointed so that the fitting passes and the
     # final transform read it instead of re-deriving it from the observations.
     ensure_checkpoint_dir(obs.sparkSession)
     prof = prof.checkpoint()
+    n_total = sum(F.coalesce(F.col(f"{h}_n"), F.lit(0)) for h in hours)
+    t_total = sum(F.coalesce(F.col(f"{h}_st"), F.lit(0.0)) for h in hours)
+    h_total = sum(F.coalesce(F.col(f"{h}_sh"), F.lit(0.0)) for h in hours)
+    feats = prof.select(
+        "district", n_total.alias("n"), (t_total / n_total).alias("mean_temp"),
+        (h_total / n_total).alias("mean_humidity"),
+        *[(F.col(f"{h}_st") / F.col(f"{h}_n")).alias(f"{h}_t") for h in hours],
+        *[(F.col(f"{h}_sh") / F.col(f"{h}_n")).alias(f"{h}_h") for h in hours])
     feature_cols = [f"{h}_{s}" for h in hours for s in ("t", "h")]
-    summary = obs.groupBy("district").agg(F.count(F.lit(1)).alias("n"),
-                                          F.avg(F.col("temp").cast("double")).alias("mean_temp"),
-                                          F.avg(F.col("humidity").cast("double")).alias("mean_humidity"))
     imputed = [f"{c}_i" for c in feature_cols]
     stages = [Imputer(inputCols=feature_cols, outputCols=imputed),
               VectorAssembler(inputCols=imputed, outputCol="raw"),
               StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
               KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")]
-    model = Pipeline(stages=stages).fit(prof)
-    return (model.transform(prof).select("district", F.col("cluster").cast("int").alias("cluster"))
-            .join(summary, "district"))
+    model = Pipeline(stages=stages).fit(feats)
+    return model.transform(feats).select("district", F.col("cluster").cast("int").alias("cluster"),
+                                         "n", "mean_temp", "mean_humidity")
