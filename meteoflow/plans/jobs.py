@@ -1,8 +1,11 @@
 """Batch jobs over a warehouse folder.
 
 Every job takes a session and the folder holding the tables (``places``,
-``replies``, ``messages``, ``readings``, ``archive``), builds its plan from the
-operators and returns the result frame without running it.
+``replies``, ``messages``, ``readings``, ``archive``) and builds its plan from
+the operators.  Read-only jobs return the frame without running it (some
+checkpoint an intermediate that several branches read).  Jobs that write
+(feeds, publishing, streams) run their writes into a new folder under the
+shared checkpoint folder and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -20,8 +23,8 @@ from meteoflow.operators.observations import history, observations
 from meteoflow.operators.requests import DEFAULT_BASE
 from meteoflow.operators.requests import current_requests as build_current
 from meteoflow.operators.requests import historical_requests as build_historical
-from meteoflow.schemas import OBSERVATION_COLUMNS
 from meteoflow.plans import feeds
+from meteoflow.schemas import OBSERVATION_COLUMNS
 from meteoflow.sources.fetch import ReplayTransport
 from meteoflow.sources.tables import Warehouse
 from meteoflow.sources.tables import read_raw_table as read_raw_folder
