@@ -62,7 +62,8 @@ def test_missing_or_empty_raw_folder_writes_nothing(spark):
 def test_partition_overwrite_replaces_only_present_dates(spark):
     work = run_folder(spark, "overwrite-test")
     merged = f"{work}/merged"
-    old = [_row("A", dt.datetime(2024, 1, 1, 1, tzinfo=UTC), 1.0), _row("A", dt.datetime(2024, 1, 3, 1, tzinfo=UTC), 3.0)]
+    old = [_row("A", dt.datetime(2024, 1, 1, 1, tzinfo=UTC), 1.0),
+           _row("A", dt.datetime(2024, 1, 3, 1, tzinfo=UTC), 3.0)]
     compaction.partition_overwrite(compaction.with_partition_date(spark.createDataFrame(old, RAW_SCHEMA)), merged)
     new = [_row("A", dt.datetime(2024, 1, 1, 2, tzinfo=UTC), 9.0)]
     compaction.partition_overwrite(compaction.with_partition_date(spark.createDataFrame(new, RAW_SCHEMA)), merged)

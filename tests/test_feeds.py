@@ -28,7 +28,8 @@ CURRENT = {"name": "Quận 1", "sys": {"sunrise": 1704063600, "sunset": 17041068
            "weather": [{"id": 801, "main": "Clouds", "description": "few clouds"}]}
 HISTORICAL = {"dt": 1704067200, "sunrise": 1704063600, "sunset": 1704106800, "temp": 30.0, "feels_like": 34.5,
               "pressure": 1008, "humidity": 70, "dew_point": 23.91, "clouds": 40, "visibility": 10000,
-              "wind_speed": 3.6, "wind_deg": 120, "weather": [{"id": 801, "main": "Clouds", "description": "few clouds"}]}
+              "wind_speed": 3.6, "wind_deg": 120,
+              "weather": [{"id": 801, "main": "Clouds", "description": "few clouds"}]}
 
 
 def _variant(base, **changes):

@@ -24,7 +24,8 @@ def test_temp_forecast_beats_district_mean(spark, roots):
     train = obs.filter(F.col("timestamp") < cutoff)
     means = train.groupBy("district").agg(F.avg(F.col("temp").cast("double")).alias("m"),
                                           F.count(F.lit(1)).alias("c")).filter("c >= 50")
-    truth = obs.filter(F.col("timestamp") >= cutoff).select("district", "timestamp", F.col("temp").cast("double").alias("t"))
+    truth = (obs.filter(F.col("timestamp") >= cutoff)
+             .select("district", "timestamp", F.col("temp").cast("double").alias("t")))
     pred = jobs.temp_forecast(spark, root)
     scored = truth.join(means, "district").join(pred, ["district", "timestamp"], "left")
     assert scored.filter(F.col("predicted").isNull()).count() == 0

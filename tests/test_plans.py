@@ -18,7 +18,8 @@ PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|MapInArrow|MapInPand
 WITH_PYTHON = {"avro_decode", "avro_encode", "decode_quarantine", "schema_id_audit", "parse_timestamp",
                "arrival_lag_stats", "late_messages", "approx_distinct_districts_daily", "flatten_record",
                "unknown_districts", "district_name_variants", "feed_name_mismatch"}
-WRITES = {"stream_quarantine", "current_feed", "historical_backfill", "publish_messages", "stream_ingest", "stream_dedup",
+WRITES = {"stream_quarantine", "current_feed", "historical_backfill", "publish_messages", "stream_ingest",
+          "stream_dedup",
           "stream_window_stats", "stream_latest_per_district", "stream_arrival_monitor",
           "rain_nowcast", "climate_kmeans", "temp_forecast", "place_clusters", "fetch_current", "fetch_historical"}
 NATIVE = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)

@@ -45,7 +45,8 @@ def test_schema_id_audit(spark, topic):
     want = Counter()
     ok = Counter()
     for _, value, rec, _ in msgs:
-        key = (None, None) if value is None or len(value) < 5 else (value[0], int.from_bytes(value[1:5], "big", signed=True))
+        short = value is None or len(value) < 5
+        key = (None, None) if short else (value[0], int.from_bytes(value[1:5], "big", signed=True))
         want[key] += 1
         ok[key] += rec is not None
     expected = [(m, s, n, ok[(m, s)]) for (m, s), n in want.items()]
