@@ -96,3 +96,38 @@ def test_normalize_current_follows_the_typing_rules(spark, batch):
            normalize.normalize_current(spark.createDataFrame(rows, REPLY_SCHEMA)).collect()}
     for i, body in enumerate(batch):
         assert got[i] == expected(body), (body, got[i])
+
+
+flat = st.builds(
+    lambda dt_, rise, sset, temp, feels, pressure, humidity, dew, clouds, vis, speed, deg, w: _obj(
+        dt=dt_, sunrise=rise, sunset=sset, temp=temp, feels_like=feels, pressure=pressure, humidity=humidity,
+        dew_point=dew, clouds=clouds, visibility=vis, wind_speed=speed, wind_deg=deg, weather=w),
+    st.one_of(st.just(MISSING), st.integers(1_700_000_000, 1_800_000_000), numbers),
+    st.one_of(st.just(MISSING), st.integers(1_700_000_000, 1_800_000_000)),
+    st.one_of(st.just(MISSING), st.integers(1_700_000_000, 1_800_000_000)),
+    field, field, field, field, field, field, field, field, field, weather)
+
+
+def expected_flat(body):
+    return ("Place", _iso(_get(body, "dt")), _iso(_get(body, "sunrise")), _iso(_get(body, "sunset")),
+            _double(_get(body, "temp")), _double(_get(body, "feels_like")), _double(_get(body, "pressure")),
+            _int(_get(body, "humidity")), _int(_get(body, "clouds")), _int(_get(body, "visibility")),
+            _double(_get(body, "wind_speed")), _int(_get(body, "wind_deg")),
+            _string(_get(body, "weather", 0, "main")), _string(_get(body, "weather", 0, "description")),
+            _int(_get(body, "weather", 0, "id")), _double(_get(body, "dew_point")))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(flat, st.booleans()), min_size=1, max_size=25))
+def test_normalize_historical_follows_the_typing_rules(spark, batch):
+    # Some bodies are wrapped in an envelope; they read only through the root path.
+    texts = [json.dumps({"lat": 1.0, "data": [b]} if wrapped else b) for b, wrapped in batch]
+    rows = [(i, "Place", "historical", FETCHED, "u", 200, t, FETCHED) for i, t in enumerate(texts)]
+    replies = spark.createDataFrame(rows, REPLY_SCHEMA)
+    top = {r["reply_id"]: tuple(r)[1:] for r in normalize.normalize_historical(replies).collect()}
+    inner = {r["reply_id"]: tuple(r)[1:] for r in normalize.normalize_historical(replies, "$.data[0]").collect()}
+    for i, (body, wrapped) in enumerate(batch):
+        want = expected_flat(body)
+        assert (inner if wrapped else top)[i] == want, (body, wrapped)
+        if wrapped:
+            assert top[i][1:] == (None,) * 15
