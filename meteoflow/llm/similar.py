@@ -31,6 +31,8 @@ COMPARE_COST = 20
 CHANCE = 1e-3
 #: A cluster is compared in blocks of about so many shingles and at most so many sets.
 BLOCK_SHINGLES, BLOCK_SETS = 1 << 20, 1024
+#: Size of the bitmap that marks clustered sets. It bounds memory; exact joins follow.
+FILTER_BITS = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -215,7 +217,7 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80,
      .select(F.col("set_id").alias("a"), first.alias("b")).where("a <> b").distinct()
      .write.parquet(f"{work}/candidates"))
     clusters = connected_components(spark.read.parquet(f"{work}/candidates")).withColumnRenamed("component", "cluster")
-    (sets.join(clusters, F.col("node") == F.col("set_id")).select("set_id", "cluster", "copies", "first", "n")
+    (sets.join(clusters, F.col("node") == F.col("set_id")).select("set_id", "cluster", "copies", "n")
      .write.parquet(f"{work}/clusters"))
     clustered = spark.read.parquet(f"{work}/clusters")
     bins = (clustered.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1
@@ -224,22 +226,28 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80,
     own, other = F.pmod(F.xxhash64("set_id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     # Small clusters share groups; each pair of blocks of a large one is a group.
     places = clustered.join(blocks, "cluster").select(
-        "first", "set_id", "cluster", "copies", own.alias("own"), "blocks",
+        "set_id", "cluster", "copies", own.alias("own"), "blocks",
         F.when(F.col("blocks") > 1, F.col("cluster")).otherwise(-1 - F.pmod(F.xxhash64("cluster"), F.lit(bins))).alias("bin"))
 
+    # Only sets in clusters are worth moving; a bitmap of fixed size tells most others apart.
+    word = F.shiftright(F.pmod("set_id", F.lit(FILTER_BITS)), 6)
+    bits = clustered.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(set_id % 64 as int))")).alias("bits"))
+    words = bits.toPandas()
+    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    bitmap[words["word"]] = words["bits"]
+    shared = spark.sparkContext.broadcast(bitmap)
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            found, same = list(shingle_sets(batch["text"], width)), []
-            for shingles, wanted in zip(found, batch["set_id"].to_pylist(), strict=True):
-                same.append(wanted not in seen and len(shingles) > 0 and set_id(shingles) == wanted)
-                seen.update([wanted] if same[-1] else [])
-            arrays = pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))
-            yield batch.drop_columns(["text"]).append_column("shingles", arrays).filter(pa.array(same, pa.bool_()))
-
-    columns = "set_id long, cluster long, copies long, own int, blocks int, bin long"
-    found = (texts.join(places, F.col("id").eqNullSafe(F.col("first")))
-             .select(*[c.split()[0] for c in columns.split(", ")], "text").mapInArrow(hashed, f"{columns}, shingles array<long>"))
+            found = {}
+            for shingles in shingle_sets(batch["text"], width):
+                if len(shingles) and (own := set_id(shingles)) not in seen and shared.value[own % FILTER_BITS >> 6] >> (own & 63) & 1:
+                    found[own] = shingles.view(np.int64)
+            seen.update(found)
+            yield pa.record_batch({"set_id": pa.array(found, pa.int64()), "shingles": pa.array(found.values(), pa.list_(pa.int64()))})
+
+    found = texts.select("text").mapInArrow(hashed, "set_id long, shingles array<long>").join(places, "set_id")
     dealt = found.select("*", other.alias("other")).select(
         "bin", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
         F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "set_id", "copies", "shingles")
