@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.llm.bpe import decode_tokens, encode_texts, read_ranks
+from meteoflow.llm.fluency import fit_fluency, pseudo_likelihood
 from meteoflow.llm.language import fit_language, predict_language
+from meteoflow.llm.mixing import mix_documents
 from meteoflow.llm.neighbours import nearest_neighbours
+from meteoflow.llm.personal import with_surrogates
 from meteoflow.llm.quality import apply_line_rules
 from meteoflow.llm.secrets import KINDS, PATTERN_KINDS, secret_spans
 from meteoflow.llm.similar import similar_documents
@@ -78,3 +81,34 @@ def text_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return nearest_neighbours(_table(spark, root, "embeddings"))
+
+
+def fluency_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well each document's words fit their surroundings, by a network learned from the corpus."""
+    docs = _table(spark, root, "documents")
+    scored = docs.select("doc_id", pseudo_likelihood(fit_fluency(docs), F.col("text")).alias("score"))
+    return scored.select("doc_id", "score.n_words", "score.log_likelihood", F.try_divide("score.log_likelihood", "score.n_words").alias("mean_log_likelihood"))
+
+
+def text_topic(text: Column) -> Column:
+    """A coarse topic by what a text holds: legal notices, contact data, credentials or none of these."""
+    lower = F.lower(text)
+    return (F.when(lower.contains("license"), "legal").when(text.contains("@"), "contact")
+            .when(lower.contains("password") | lower.contains("token"), "accounts").otherwise("general"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """Documents sampled to flattened shares of tokens by source, language and topic; see mix_documents."""
+    dims = {"source": F.col("source"), "lang": F.col("lang"), "topic": text_topic(F.col("text"))}
+    return mix_documents(docs, dims, F.size(F.split("text", " ")))
+
+
+def sampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that the mix takes, with their attributes, probability and weight."""
+    return mixed_documents(_table(spark, root, "documents")).select("doc_id", "mix.*")
+
+
+def documents_with_surrogates(spark: SparkSession, root: str, key: str = "meteoflow") -> DataFrame:
+    """Every document with its personal data replaced, and where the surrogates stand. Keep `key` secret in earnest use."""
+    docs = _table(spark, root, "documents")
+    return docs.select("doc_id", with_surrogates(F.col("text"), key).alias("new")).select("doc_id", "new.text", "new.spans")

@@ -66,8 +66,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, up: np.ndarray, down: np.n
     return mix((total[end] - total[first]) * down[first]), np.searchsorted(first, bounds)
 
 
-def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text, in order; null and wordless texts have none."""
+def text_words(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of a text column, slice by slice, with the bounds of each text's words."""
     data, offsets = utf8(texts)
     rows, at = len(offsets) - 1, 0
     up = down = np.empty(0, np.uint64)
@@ -76,7 +76,13 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.n
         piece = data[offsets[at] : offsets[end]]
         if len(up) < len(piece):
             up, down = (powers(base, max(SLICE_BYTES, len(piece))) for base in (STEP, STEP_INVERSE))
-        words, bounds = word_hashes(piece, offsets[at : end + 1] - offsets[at], up, down)
+        yield word_hashes(piece, offsets[at : end + 1] - offsets[at], up, down)
+        at = end
+
+
+def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text, in order; null and wordless texts have none."""
+    for words, bounds in text_words(texts):
         runs = _runs(words, width)
         for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             if last - first >= width:
@@ -84,7 +90,6 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.n
                 yield own[np.concatenate(([True], own[1:] != own[:-1]))]
             else:
                 yield _runs(words[first:last], last - first)
-        at = end
 
 
 def _runs(words: np.ndarray, width: int) -> np.ndarray:
