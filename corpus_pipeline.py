@@ -1,21 +1,65 @@
-"""Prepare a document corpus for language-model training, stage by stage."""
+"""Prepare a document corpus for language-model training, stage by stage.
+
+Each stage takes the session, the documents (doc_id, text, lang, source, n_chars) that the stage
+before it has kept, and the folder of tables. All but the last return documents of the same columns.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meteoflow.llm.bpe import encode_texts, read_ranks
+from meteoflow.llm.jobs import mixed_documents
+from meteoflow.llm.personal import with_surrogates
+from meteoflow.llm.quality import apply_line_rules
 from meteoflow.llm.similar import similar_documents
 from meteoflow.workspace import run_folder
 
 
-def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each group of near copies."""
-    groups = similar_documents(docs)
-    kept = groups.where("doc_id <=> component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """The documents with another text, and its length."""
+    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(columns)
+
+
+def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take out the lines that a source repeats across documents, and the documents that fail the rules."""
+    return _with_text(apply_line_rules(docs).where("quality.kept"), F.col("quality.clean_text"), docs.columns)
+
+
+def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document, that with the smallest doc_id, of each group of copies and near copies.
+
+    Of rows that repeat a doc_id one stays. Rows without a doc_id all stay.
+    """
+    groups = similar_documents(docs).groupBy(F.col("doc_id").alias("id")).agg(
+        F.count("*").alias("rows"), F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first"))
+    kept = docs.join(groups.where("first and id is not null"), F.col("doc_id") == F.col("id"))
+    once = kept.where("rows = 1").select(docs.columns)
+    repeated = kept.where("rows > 1").dropDuplicates(["doc_id"]).select(docs.columns)
+    return once.union(repeated).union(docs.where("doc_id is null"))
+
+
+def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace personal data by surrogates, keyed by SURROGATE_KEY in the environment."""
+    key = os.environ.get("SURROGATE_KEY", "meteoflow")
+    return _with_text(docs, with_surrogates(F.col("text"), key)["text"], docs.columns)
+
+
+def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Sample documents to flattened shares of sources, languages and topics."""
+    return mixed_documents(docs).select(docs.columns)
+
+
+def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of every text, by the byte-level vocabulary in TOKENIZER_DIR."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return docs.select("doc_id", "source", "lang", encode_texts(ranks, F.col("text")).alias("token_ids"))
 
 
-STAGES = [("near_copies", one_of_each_group)]
+STAGES = [("quality_rules", quality_rules), ("near_copies", near_copies), ("personal_data", personal_data), ("mixing", mixing), ("tokens", tokens)]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
