@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+os.environ.setdefault("OMP_NUM_THREADS", "1")  # tasks run in parallel already
+
 import pytest
 from pyspark.sql import SparkSession
 
