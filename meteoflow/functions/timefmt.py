@@ -81,8 +81,8 @@ def parse_iso(text: Column) -> Column:
 
 
 def epoch_to_instant(seconds: Column) -> Column:
-    """Instant that is the given number of whole seconds after the epoch."""
-    return F.timestamp_seconds(seconds)
+    """Instant that is the given number of whole seconds after the epoch; null outside the years 1 to 9999."""
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), F.timestamp_seconds(seconds))
 
 
 def epoch_seconds(ts: Column) -> Column:
@@ -120,7 +120,9 @@ def shortest_decimal(x: Column) -> Column:
     ``105.7528``), never an exponent.
     """
     text = x.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+    # The text has the fewest digits that tell the value apart; small numbers need more places.
+    exact = F.when(F.abs(x) < 1, text.cast("decimal(38,37)").cast("string")).otherwise(text.cast("decimal(38,18)").cast("string"))
+    plain = F.regexp_replace(F.regexp_replace(exact, "0+$", ""), r"\.$", ".0")
     return F.when(text.contains("E"), plain).otherwise(text)
 
 

@@ -145,14 +145,14 @@ def first_null_reason() -> Column:
 def rejects(replies: DataFrame, root: str = "$") -> DataFrame:
     """Every reply that yields no conforming record, with the first reason.
 
-    'status' for a non-200 reply, 'json' when the body is not a JSON object,
+    'status' for a reply other than 200 or a request without an answer (null), 'json' when the body is not a JSON object,
     otherwise the first null field after normalization.
     """
-    failed = (replies.filter(F.col("status") != 200)
+    failed = (replies.filter(~F.col("status").eqNullSafe(200))
               .select("reply_id", "feed", F.lit("status").alias("reason")))
     ok = successful(replies).select("reply_id", "feed", J.is_object(J.parse(F.col("body"))).alias("is_object"))
     not_json = ok.filter(~F.col("is_object")).select("reply_id", "feed", F.lit("json").alias("reason"))
-    objects = successful(replies).join(ok.filter(F.col("is_object")).select("reply_id"), "reply_id", "left_semi")
+    objects = successful(replies).select(keep_where(J.is_object(J.parse(F.col("body"))), *map(F.col, replies.columns)))
     incomplete = (normalize_current(objects).withColumn("feed", F.lit("current"))
                   .unionByName(normalize_historical(objects, root).withColumn("feed", F.lit("historical")))
                   .select(keep_where(~_complete(), F.col("reply_id"), F.col("feed"),
@@ -168,16 +168,16 @@ def union_feeds(current: DataFrame, historical: DataFrame) -> DataFrame:
 
 
 def response_filter(replies: DataFrame, abort: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Split replies into (passed, rejected) on status 200.
+    """Split replies into (passed, rejected) on status 200; a null status is a request without an answer.
 
     In abort mode, the current feed's behaviour, evaluating the passed rows
-    fails with an error naming a failed request when any reply failed.
+    fails with an error naming a failed request when any current reply failed.
     """
     cols = ["reply_id", "name", "feed", "slot", "body", "fetched_at"]
     passed = replies.filter(F.col("status") == 200).select(*cols)
-    rejected = replies.filter(F.col("status") != 200).select(*cols, "status")
+    rejected = replies.filter(~F.col("status").eqNullSafe(200)).select(*cols, "status")
     if abort:
-        failed = rejected.select(F.min(F.struct("reply_id", "status", "name")).alias("f")).select(
+        failed = rejected.filter(F.col("feed") == "current").select(F.min(F.struct("reply_id", "status", "name")).alias("f")).select(
             F.when(F.col("f").isNotNull(),
                    F.raise_error(F.format_string("request %d for %s failed with status %d",
                                                  F.col("f.reply_id"), F.col("f.name"), F.col("f.status"))))

@@ -1,15 +1,14 @@
 """Compaction of the raw table into the date-partitioned merged table.
 
-Each run reads the raw files not yet consumed, gives every row its local date,
-and rewrites only the touched date partitions:
+Each run gives every raw row its local date and rewrites only the touched date partitions:
 
 * ``merge`` (default): a touched date keeps its old rows plus the new ones,
   each distinct row once, so no stored reading is lost and re-running a batch
   changes nothing;
-* ``replace``: a touched date holds only the new rows, as a plain dynamic
-  partition overwrite does.
+* ``replace``: a date of the raw table holds only the raw table's rows, as a
+  plain dynamic partition overwrite does.
 
-The raw table is read as a file stream whose checkpoint records the consumed
+When merging, the raw table is read as a file stream whose checkpoint records the consumed
 files, so a restart resumes where it stopped and no raw file is merged twice
 or deleted.  One compactor should run per merged table at a time: Parquet
 commits each date separately, and Spark refuses a second active query on the
@@ -24,9 +23,10 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions.timefmt import LOCAL_OFFSET, local_date
 from meteoflow.schemas import MERGED_SCHEMA, OBSERVATION_COLUMNS, RAW_SCHEMA
-from meteoflow.sources.tables import read_parquet_or_empty
+from meteoflow.sources.tables import read_parquet_or_empty, read_raw_table
 
 MODES = ("merge", "replace")
+COUNT_SCHEMA = "n long"
 
 
 def with_partition_date(raw: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
@@ -64,22 +64,23 @@ def partition_overwrite(dated: DataFrame, merged_path: str) -> None:
 
 
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
-    """A batch's merged rows stored by an earlier attempt, if that write completed."""
+    """A batch's merged rows stored by an earlier attempt, if their count was recorded after the write."""
+    record = read_parquet_or_empty(spark, f"{path}-count", COUNT_SCHEMA).first()
+    if record is None:
+        return None
     rows = read_parquet_or_empty(spark, path, MERGED_SCHEMA)
-    return None if rows.isEmpty() else rows
+    return rows if rows.count() == record["n"] else None
 
 
-def merge_batch(batch: DataFrame, merged_path: str, mode: str = "merge", offset: str = LOCAL_OFFSET,
-                stage_path: str | None = None) -> None:
+def merge_batch(batch: DataFrame, merged_path: str, offset: str = LOCAL_OFFSET, stage_path: str | None = None) -> None:
     """Merge one batch of raw rows into the touched date partitions.
 
     With ``stage_path`` the merged rows of the touched dates are first written
-    there, and the partitions are overwritten from that copy.  A batch that is
-    run again after a failure during the overwrite reuses the copy instead of
-    re-reading partitions that may already have been replaced or removed.
+    there, then their count beside them, and the partitions are overwritten
+    from that copy.  A batch that is run again after a failure during the
+    overwrite reuses a copy whose count is right instead of re-reading
+    partitions that may already have been replaced or removed.
     """
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {MODES}")
     spark = batch.sparkSession
     stored = _stored_rows(spark, stage_path) if stage_path else None
     if stored is None:
@@ -89,15 +90,14 @@ def merge_batch(batch: DataFrame, merged_path: str, mode: str = "merge", offset:
             dates = touched_dates(dated)
             if not dates:
                 return
-            if mode == "merge":
-                existing = read_merged(spark, merged_path).filter(date_filter(dates))
-                dated = existing.unionByName(dated).distinct()
-            if stage_path:
-                dated.select(*MERGED_SCHEMA.names).write.mode("overwrite").parquet(stage_path)
-                stored = spark.read.schema(MERGED_SCHEMA).parquet(stage_path)
-            else:
+            existing = read_merged(spark, merged_path).filter(date_filter(dates))
+            dated = existing.unionByName(dated).distinct()
+            if not stage_path:
                 partition_overwrite(dated, merged_path)
                 return
+            dated.select(*MERGED_SCHEMA.names).write.mode("overwrite").parquet(stage_path)
+            stored = spark.read.schema(MERGED_SCHEMA).parquet(stage_path)
+            spark.createDataFrame([(stored.count(),)], COUNT_SCHEMA).write.mode("overwrite").parquet(f"{stage_path}-count")
         finally:
             batch.unpersist()
     partition_overwrite(stored, merged_path)
@@ -123,13 +123,21 @@ def compact(spark: SparkSession, raw_path: str, merged_path: str, state_path: st
     ``state_path`` holds the compactor's own stream checkpoint, separate from
     the ingest stream's, and each batch's merged rows of its touched dates
     (kept so that a replayed batch is repeatable; nothing here deletes them).
-    A missing or empty raw folder writes nothing.
+    A missing or empty raw folder writes nothing.  ``replace`` has no state: it
+    overwrites each date of the whole raw table in one write.
     """
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}")
+    if mode == "replace":
+        rows = read_raw_table(spark, raw_path)
+        if not rows.isEmpty():
+            partition_overwrite(with_partition_date(rows, offset), merged_path)
+        return
     raw = raw_stream(spark, raw_path, max_files_per_batch)
     if raw is None:
         return
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, merged_path, mode, offset, f"{state_path}/batches/{batch_id}")
+        merge_batch(batch, merged_path, offset, f"{state_path}/batches/{batch_id}")
 
     query = (raw.writeStream.foreachBatch(merge)
              .option("checkpointLocation", f"{state_path}/stream").trigger(availableNow=True).start())

@@ -409,13 +409,13 @@ def read_raw_table(spark: SparkSession, root: str) -> DataFrame:
 
 def read_topic(spark: SparkSession, root: str) -> DataFrame:
     """Every message of the topic table as stored, from the earliest offset."""
-    return read_topic_folder(spark, root, file_filter="messages.parquet")
+    return read_topic_folder(spark, Warehouse(spark, root).topic())
 
 
 # Streams over the topic ----------------------------------------------------
 
 def _topic_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_topic_folder(spark, root, stream=True, file_filter="messages.parquet")
+    return read_topic_folder(spark, Warehouse(spark, root).topic(), stream=True)
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:

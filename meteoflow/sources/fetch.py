@@ -54,7 +54,7 @@ class CallableTransport:
                                      pa.array(fetched, pa.timestamp("us", tz="UTC"))],
                     names=batch.schema.names + ["status", "body", "fetched_at"])
 
-        source = requests.repartition(self.partitions) if self.partitions else requests
+        source = requests.repartition(self.partitions or requests.sparkSession.sparkContext.defaultParallelism)
         return source.mapInArrow(call, schema)
 
 
@@ -63,6 +63,7 @@ def http_sender(key_env: str = "WEATHER_API_KEY", key_param: str = "appid",
     """GET a URL with the API key taken from ``key_env`` on the executor."""
 
     def send(url: str) -> tuple[int | None, str | None]:
+        import http.client
         import urllib.error
         import urllib.request
 
@@ -73,7 +74,7 @@ def http_sender(key_env: str = "WEATHER_API_KEY", key_param: str = "appid",
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, TimeoutError) as err:
+        except (OSError, http.client.HTTPException) as err:
             return None, str(err.__class__.__name__)
 
     return send

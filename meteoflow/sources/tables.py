@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from meteoflow.schemas import OBSERVATION_COLUMNS, RAW_SCHEMA
+from meteoflow.schemas import MERGED_SCHEMA, OBSERVATION_COLUMNS, RAW_SCHEMA
 
 
 class Warehouse:
@@ -32,15 +32,20 @@ class Warehouse:
     def replies(self) -> DataFrame:
         return self.table("replies")
 
+    def topic(self) -> str:
+        """Path of the messages table for streams, which take a folder or a pattern but no single file."""
+        return f"{self.root}/messages.parque[t]"
+
     def messages(self) -> DataFrame:
         return self.table("messages")
 
     def readings(self) -> DataFrame:
-        return self.table("readings").select(*OBSERVATION_COLUMNS)
+        """The raw table; empty before the first ingest."""
+        return read_raw_table(self.spark, self.path("readings")).select(*OBSERVATION_COLUMNS)
 
     def archive(self) -> DataFrame:
-        """The merged table, with its ``date`` partition column."""
-        return self.table("archive")
+        """The merged table, with its ``date`` partition column; empty before the first merge."""
+        return read_parquet_or_empty(self.spark, self.path("archive"), MERGED_SCHEMA)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

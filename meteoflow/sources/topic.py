@@ -13,17 +13,14 @@ from pyspark.sql import functions as F
 from meteoflow.schemas import MESSAGE_SCHEMA
 
 
-def read_topic(spark: SparkSession, path: str, stream: bool = False, file_filter: str | None = None,
+def read_topic(spark: SparkSession, path: str, stream: bool = False,
                max_files_per_batch: int | None = None) -> DataFrame:
     """All messages of a file-backed topic, from the earliest, as a batch or a stream.
 
-    ``file_filter`` is a glob on file names when the folder holds other files.
     Missing offsets are not an error: every stored message is read as it is.
     """
     reader = spark.readStream if stream else spark.read
     reader = reader.schema(MESSAGE_SCHEMA)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if stream and max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     return reader.parquet(path)

@@ -34,21 +34,14 @@ def start_window_stats(messages: DataFrame, log_path: str, checkpoint: str):
             .trigger(availableNow=True).start())
 
 
-def start_dedup(messages: DataFrame, path: str, checkpoint: str, replay_window: str | None = None):
+def start_dedup(messages: DataFrame, path: str, checkpoint: str):
     """Emit each distinct decoded observation once, to an append-only table.
 
-    By default every seen row is kept in state, so a message re-sent at any
-    later time is still recognised; the state then grows with the number of
-    distinct observations, which suits the RocksDB state store.  With
-    ``replay_window`` (e.g. ``"14 days"``) rows are remembered only for that
-    long after they were produced, which bounds the state but lets a copy
-    re-sent later than the window through.
+    Every seen row is kept in state, so a message re-sent at any later time is
+    still recognised.  The state grows with the number of distinct
+    observations, which suits the RocksDB state store.
     """
-    if replay_window is None:
-        rows = raw_rows(messages).dropDuplicates(OBSERVATION_COLUMNS)
-    else:
-        rows = (raw_rows(messages, keep_produced=True).withWatermark("produced", replay_window)
-                .dropDuplicatesWithinWatermark(OBSERVATION_COLUMNS).select(*OBSERVATION_COLUMNS))
+    rows = raw_rows(messages).dropDuplicates(OBSERVATION_COLUMNS)
     return (rows.writeStream.format("parquet").outputMode("append").option("path", path)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -66,19 +59,17 @@ def start_latest_per_district(messages: DataFrame, log_path: str, checkpoint: st
             .trigger(availableNow=True).start())
 
 
-def arrival_monitor(messages: DataFrame, watermark: str = "30 days", late_micros: int = MICROS_PER_HOUR) -> DataFrame:
+def arrival_monitor(messages: DataFrame, late_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Per hour of message time: messages received, decoded, and carrying readings over an hour old.
 
-    The state is one row per open hour, so a long watermark on produce time
-    is cheap: messages read up to 30 days out of order (a replayed or
-    re-partitioned topic) still count, and older hours are released.
+    The state is one row per hour and all of it is kept, so messages count
+    however late they are read.
     """
     rec = msg.with_record(messages.select("timestamp", "value"))
     observed = parse_iso(F.col("record.timestamp"))
     late = F.col("record").isNotNull() & observed.isNotNull() & (
         F.unix_micros("timestamp") - F.unix_micros(observed) > late_micros)
-    return (rec.withWatermark("timestamp", watermark)
-            .groupBy(F.window("timestamp", "1 hour").alias("w"))
+    return (rec.groupBy(F.window("timestamp", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("received"), F.count("record").alias("decoded"),
                  F.count(F.when(late, 1)).alias("late"))
             .select(F.col("w.start").alias("hour_start"), "received", "decoded", "late"))

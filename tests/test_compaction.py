@@ -26,7 +26,7 @@ def _dates(spark, merged):
     return {(r["date"], r["district"], r["temp"]) for r in compaction.read_merged(spark, merged).collect()}
 
 
-def test_overlapping_loads_keep_rows_only_in_merge_mode(spark):
+def test_overlapping_loads_keep_all_rows(spark):
     work = run_folder(spark, "compaction-test")
     d1 = dt.datetime(2024, 1, 1, 16, 59, 59, tzinfo=UTC)   # local 2024-01-01
     d2 = dt.datetime(2024, 1, 1, 17, 0, 0, tzinfo=UTC)     # local 2024-01-02
@@ -44,7 +44,8 @@ def test_overlapping_loads_keep_rows_only_in_merge_mode(spark):
             assert got == {(jan1, "A", 1.0), (jan2, "A", 2.0), (jan2, "A", 4.0), (None, "A", 3.0), (dec22, "B", 5.0)}
             assert compaction.read_merged(spark, merged).count() == 5
         else:
-            assert got == {(jan1, "A", 1.0), (jan2, "A", 4.0), (None, "A", 3.0), (dec22, "B", 5.0)}
+            assert got == {(jan1, "A", 1.0), (jan2, "A", 2.0), (jan2, "A", 4.0), (None, "A", 3.0), (dec22, "B", 5.0)}
+            assert compaction.read_merged(spark, merged).count() == 6
         folders = sorted(os.listdir(merged.replace("file:", "")))
         assert "date=__HIVE_DEFAULT_PARTITION__" in folders and "date=2023-12-22" in folders
         assert len([f for f in os.listdir(raw.replace("file:", "")) if f.endswith(".parquet")]) == 2
@@ -70,3 +71,17 @@ def test_partition_overwrite_replaces_only_present_dates(spark):
     got = {(r["date"], r["temp"]) for r in compaction.read_merged(spark, merged).select("date", "temp").collect()}
     assert got == {(dt.date(2024, 1, 1), 9.0), (dt.date(2024, 1, 3), 3.0)}
     assert compaction.read_merged(spark, merged).filter(F.col("date").isNull()).count() == 0
+
+
+def test_an_unfinished_copy_of_a_batch_is_not_reused(spark):
+    """A stored copy without its count, or with fewer rows, comes from an interrupted write."""
+    work = run_folder(spark, "compaction-interrupted")
+    time = dt.datetime(2024, 1, 1, 3, tzinfo=UTC)
+    for case, count in (("uncounted", None), ("short", 9)):
+        merged, stage = f"{work}/{case}/merged", f"{work}/{case}/batch"
+        compaction.merge_batch(spark.createDataFrame([_row(f"old{k}", time) for k in range(8)], RAW_SCHEMA), merged)
+        compaction.read_merged(spark, merged).limit(2).write.parquet(stage)
+        if count:
+            spark.createDataFrame([(count,)], "n long").write.parquet(f"{stage}-count")
+        compaction.merge_batch(spark.createDataFrame([_row("new", time)], RAW_SCHEMA), merged, stage_path=stage)
+        assert compaction.read_merged(spark, merged).count() == 9

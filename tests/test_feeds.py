@@ -116,7 +116,7 @@ def test_current_feed_over_a_transport(spark):
     topic = read_topic(spark, f"{work}/topic")
     assert topic.count() == 1 and topic.filter(F.col("key").isNull()).count() == 1
     rejects = spark.read.parquet(f"{work}/rejects").collect()
-    assert sorted(r["reason"] for r in rejects) == ["status"]
+    assert [r["reason"] for r in rejects] == ["status"] * 2  # one was refused, one had no coordinates to ask for
     stored = spark.read.parquet(f"{work}/responses")
     assert stored.filter(F.col("url").contains("appid")).count() == 0
 

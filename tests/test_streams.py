@@ -37,7 +37,7 @@ def test_ingest_equals_batch_decode_and_restart_adds_nothing(spark, roots, split
 
 
 def test_fail_fast_ingest_stops_on_bad_message(spark, roots):
-    stream = read_topic(spark, roots["odd"], stream=True, file_filter="messages.parquet")
+    stream = read_topic(spark, Warehouse(spark, roots["odd"]).topic(), stream=True)
     work = run_folder(spark, "failfast")
     query = ingest.start_ingest(stream, f"{work}/raw", f"{work}/ck", mode=ingest.FAIL_FAST)
     with pytest.raises(Exception):
@@ -84,13 +84,11 @@ def test_arrival_monitor_counts(spark, roots):
     assert got.agg(F.sum("decoded")).first()[0] == decoded
 
 
-def test_dedup_with_a_replay_window_equals_distinct_here(spark, roots, split_topic):
-    """Every replay in the odd topic falls within 30 days of its original."""
-    work = run_folder(spark, "dedup-window")
-    stream = read_topic(spark, split_topic, stream=True, max_files_per_batch=1)
-    monitors.start_dedup(stream, f"{work}/out", f"{work}/ck", replay_window="30 days").awaitTermination()
-    assert_same_rows(spark_rows(read_raw_table(spark, f"{work}/out")),
-                     spark_rows(_batch_rows(spark, roots).distinct()), "dedup within window")
+def test_topic_stored_as_a_folder_reads_like_one_file(spark, roots):
+    root = run_folder(spark, "folder-warehouse")
+    Warehouse(spark, roots["odd"]).messages().repartition(4).write.parquet(f"{root}/messages.parquet")
+    assert_same_rows(spark_rows(jobs.read_topic(spark, root)), spark_rows(jobs.read_topic(spark, roots["odd"])), "topic")
+    assert_same_rows(spark_rows(jobs.stream_ingest(spark, root)), spark_rows(jobs.stream_ingest(spark, roots["odd"])), "ingest")
 
 
 def test_arrival_monitor_over_many_batches(spark, roots, split_topic):
