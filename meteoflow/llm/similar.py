@@ -27,8 +27,8 @@ from meteoflow.workspace import run_folder
 
 #: Cost of comparing two sets that only seem alike, counted in join keys.
 COMPARE_COST = 20
-#: Chance that the shingles of two unrelated sets in a segment agree, when there are two or more.
-CHANCE = 1e-3
+#: Rough chance that the shingles of two unrelated sets in a segment agree, if there are so many at least.
+CHANCES = {2: 1e-5, 1: 2e-4}
 #: A cluster is compared in blocks of about so many shingles and at most so many sets.
 BLOCK_SHINGLES, BLOCK_SETS = 1 << 20, 1024
 #: Size of the bitmap that marks clustered sets. It bounds memory; exact joins follow.
@@ -39,9 +39,9 @@ FILTER_BITS = 1 << 26
 class Band:
     """How sets of `low` to `high` - 1 shingles, and linked ones of the next band, are keyed.
 
-    With `spare` >= 0, each segment's subset is a key; subsets of under two shingles are left out
-    by sets that have at most `spare` of them. Of two linked sets, more than `spare` segments are
-    equal, so one of a longer subset remains, or both sets keep the short ones. With `spare` < 0
+    With `spare` >= 0, each segment's subset is a key; subsets of under `least` shingles are left
+    out by sets that have at most `spare` of them. Of two linked sets, more than `spare` segments
+    are equal, so one of a longer subset remains, or both sets keep the short ones. With `spare` < 0
     each segment is also keyed without any one of its shingles, which tolerates one difference a
     segment and needs only half the segments.
     """
@@ -50,6 +50,7 @@ class Band:
     high: int
     segments: int
     spare: int
+    least: int = 1
 
 
 def band_edges(p: int, q: int) -> Iterator[int]:
@@ -70,17 +71,17 @@ def allocate(low: int, high: int, p: int, q: int, sets: int) -> Band:
     halves = most // 2 + 1
     per = low / halves
     deletion = halves * (1 + per) * (1 + COMPARE_COST * sets * math.exp(-2 * per))
-    spare = 0
-    while spare <= most:
-        segments = most + 1 + spare
-        per = low / segments
-        light = segments * math.exp(-per) * (1 + per)
-        if light + 3 * math.sqrt(light) < spare + 1:
-            if segments * (1 + COMPARE_COST * sets * CHANCE * math.exp(-2 * per)) <= deletion:
-                return Band(low, high, segments, spare)
-            break
-        spare += 1
-    return Band(low, high, halves, -1)
+    ways = [(deletion, Band(low, high, halves, -1))]
+    for least, chance in CHANCES.items():
+        for spare in range(most + 1):
+            segments = most + 1 + spare
+            per = low / segments
+            short = segments * math.exp(-per) * (1 + per * (least - 1))
+            if short + 3 * math.sqrt(short) < spare + 1:
+                cost = segments * (1 + COMPARE_COST * sets * chance * math.exp(-2 * per))
+                ways.append((cost, Band(low, high, segments, spare, least)))
+                break
+    return min(ways, key=lambda way: way[0])[1]
 
 
 def join_keys(shingles: np.ndarray, band: Band) -> np.ndarray:
@@ -93,7 +94,7 @@ def join_keys(shingles: np.ndarray, band: Band) -> np.ndarray:
     tag = mix(np.arange(band.segments, dtype=np.uint64) + np.uint64(band.low << 32))
     if band.spare < 0:
         return np.unique(mix(np.concatenate((sums + tag, (sums + tag)[part] - token))))
-    light = np.bincount(part, minlength=band.segments) < 2
+    light = np.bincount(part, minlength=band.segments) < band.least
     keys = mix(sums + tag)
     return keys[~light] if light.sum() <= band.spare else keys
 
