@@ -99,4 +99,4 @@ def test_linked_sets_share_a_key_at_every_size(sets, percent):
 
 def test_both_ways_of_keying_are_used():
     assert similar.allocate(100, 112, 90, 100, 100).spare >= 0
-    assert similar.allocate(100, 125, 80, 100, 10**12).spare < 0
+    assert similar.allocate(9, 12, 80, 100, 100).spare < 0
