@@ -1,10 +1,9 @@
 """Groups of configured places lying close together.
 
-Candidate pairs come from a grid over 3-D unit vectors whose cell edge is the
-chord of the link distance, so two points within the distance always lie in
-the same or adjacent cells; only those pairs are measured.  Components of the
-link graph are found by iterative min-label propagation, each round a join and
-a grouped minimum, with lineage cut by checkpoints.
+Places are sorted into a grid over 3-D unit vectors. Its cells are so small that
+all places of one cell are within the link distance of each other, so each is
+linked to one of them only, and two cells need one link. Distances are measured
+between places of neighbouring cells alone.
 """
 
 from __future__ import annotations
@@ -15,17 +14,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.operators.components import connected_components
 from meteoflow.workspace import ensure_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0
 
 
-def _unit_vectors(points: DataFrame) -> DataFrame:
-    lat, lon = F.radians("lat"), F.radians("lon")
-    return points.select("name", "lat", "lon", (F.cos(lat) * F.cos(lon)).alias("x"),
-                         (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
-
-
 def great_circle_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM):
     """Haversine distance between two points given in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
@@ -34,54 +28,38 @@ def great_circle_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM):
     return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def close_pairs(places: DataFrame, km: float) -> DataFrame:
-    """Distinct (a, b) name pairs, a < b, with some points within ``km``."""
-    points = _unit_vectors(places.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-                           .select("name", "lat", "lon").distinct())
-    edge = 2 * math.sin(km / (2 * EARTH_RADIUS_KM))
-    cell = [F.floor(F.col(c) / F.lit(edge)).cast("bigint") for c in ("x", "y", "z")]
-    own = points.select(F.col("name").alias("b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"),
-                        F.struct(*[c.alias(n) for c, n in zip(cell, "ijk")]).alias("cell"))
-    shifts = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
-                       for i, j, k in itertools.product((-1, 0, 1), repeat=3)])
-    probes = (points.select("name", "lat", "lon", *[c.alias(n) for c, n in zip(cell, "ijk")])
-              .select("name", "lat", "lon", "i", "j", "k", F.explode(shifts).alias("d"))
-              .select(F.col("name").alias("a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
-                      F.struct((F.col("i") + F.col("d.i")).alias("i"), (F.col("j") + F.col("d.j")).alias("j"),
-                               (F.col("k") + F.col("d.k")).alias("k")).alias("cell")))
-    pairs = probes.join(own, "cell").filter(F.col("a") < F.col("b"))
-    close = pairs.filter(great_circle_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) <= km)
-    return close.select("a", "b").distinct()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
-    """(name, label) where label is the least name of the node's component."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
-    labels = nodes.select("name", F.col("name").alias("label")).checkpoint()
-    rounds = 0
-    previous = None
-    while True:
-        rounds += 1
-        offered = (both.join(labels.withColumnRenamed("name", "src"), "src")
-                   .groupBy(F.col("dst").alias("name")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "name", "left")
-                   .select("name", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed")))
-        updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.persist()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        if updated.filter(F.col("changed")).isEmpty():
-            return updated.select("name", "label").checkpoint()
-        labels = updated.select("name", "label")
+def _in_cells(places: DataFrame, km: float) -> DataFrame:
+    """Each located place (name, lat, lon) with its grid cell, whose diagonal is just under ``km``."""
+    edge = 2 * math.sin(km / (2 * EARTH_RADIUS_KM)) / math.sqrt(3) * (1 - 1e-9)
+    lat, lon = F.radians("lat"), F.radians("lon")
+    vector = {"i": F.cos(lat) * F.cos(lon), "j": F.cos(lat) * F.sin(lon), "k": F.sin(lat)}
+    cell = F.struct(*[F.floor(v / F.lit(edge)).cast("bigint").alias(n) for n, v in vector.items()])
+    return (places.filter(F.col("name").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+            .select("name", "lat", "lon", cell.alias("cell")).distinct())
+
+
+def place_links(places: DataFrame, km: float) -> DataFrame:
+    """Links (a, b) between place names that join exactly the places chained by steps of at most ``km``."""
+    points = _in_cells(places, km)
+    cells = points.groupBy("cell").agg(F.min("name").alias("head"))
+    within = points.join(cells, "cell").select(F.col("head").alias("a"), F.col("name").alias("b"))
+    # Places within the distance are at most two cells apart; half of the directions meet each pair once.
+    shifts = [s for s in itertools.product(range(-2, 3), repeat=3) if s > (0, 0, 0)]
+    shift = F.explode(F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(s, "ijk")]) for s in shifts]))
+    moved = F.struct(*[(F.col(f"cell.{n}") + F.col(f"shift.{n}")).alias(n) for n in "ijk"])
+    near = (cells.select(F.col("head").alias("a"), "cell", shift.alias("shift"))
+            .select("a", F.col("cell").alias("cell_a"), moved.alias("cell_b"))
+            .join(cells.select(F.col("head").alias("b"), F.col("cell").alias("cell_b")), "cell_b"))
+    for end in "ab":
+        near = near.join(points.select(F.col("cell").alias(f"cell_{end}"), F.col("lat").alias(f"lat_{end}"),
+                                       F.col("lon").alias(f"lon_{end}")), f"cell_{end}")
+    distance = great_circle_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
+    return within.unionByName(near.filter(distance <= km).select("a", "b")).distinct()
 
 
 def place_clusters(places: DataFrame, km: float = 2.0) -> DataFrame:
     """Each located place name with its cluster (least member name) and cluster size."""
-    names = places.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("name").distinct()
-    comp = connected_components(names, close_pairs(places, km))
-    sizes = comp.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("size"))
-    return comp.join(sizes, "label").select("name", F.col("label").alias("cluster"), "size")
+    ensure_checkpoint_dir(places.sparkSession)
+    members = connected_components(place_links(places, km).checkpoint())
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).cast("int").alias("size"))
+    return members.join(sizes, "component").select(F.col("node").alias("name"), F.col("component").alias("cluster"), "size")

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from meteoflow.operators.clusters import place_clusters
 from meteoflow.plans import jobs
 from meteoflow.sources.tables import Warehouse
 
@@ -46,3 +47,15 @@ def test_place_clusters_match_brute_force(spark, roots, scale):
     want = brute_force(points)
     got = {r["name"]: (r["cluster"], r["size"]) for r in jobs.place_clusters(spark, root).collect()}
     assert got == want
+
+
+def test_dense_and_chained_places(spark):
+    """400 places within a few hundred metres, and a chain of 150 with steps just under the distance."""
+    dense = [(f"dense {n:03}", 10.0 + n % 20 * 1e-4, 106.0 + n // 20 * 1e-4) for n in range(400)]
+    chain = [(f"chain {n:03}", 12.0 + n * 0.0179, 107.0) for n in range(150)]
+    alone = [("alone", 15.0, 100.0), ("alone too", 15.0, 100.02)]
+    points = dense + chain + alone
+    places = spark.createDataFrame(points + [("nowhere", None, 1.0), (None, 1.0, 1.0)], "name string, lat double, lon double")
+    got = {r["name"]: (r["cluster"], r["size"]) for r in place_clusters(places).collect()}
+    assert got == brute_force(points)
+    assert got["chain 149"] == ("chain 000", 150)
