@@ -2,12 +2,15 @@
 
 Both fetch through a transport, store the responses once, normalize and
 validate them, quarantine the rejects with a reason, and publish the
-conforming records as framed Avro messages in one batch write.
+conforming records as framed Avro messages in one batch write.  ``send`` is that
+write: it takes the messages as a frame with a ``value`` column, for example
+``functools.partial(publish_kafka, servers=..., topic=...)``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,6 @@ from pyspark.sql import functions as F
 from meteoflow.operators import avro, backfill, normalize
 from meteoflow.operators.requests import current_requests, historical_requests
 from meteoflow.schemas import OBSERVATION_COLUMNS, REPLY_SCHEMA
-from meteoflow.sources.topic import publish
 
 DEFAULT_TOPIC = "wx_observations"
 
@@ -57,16 +59,16 @@ def _store(responses: DataFrame, path: str) -> DataFrame:
     return responses.sparkSession.read.parquet(path)
 
 
-def _finish(spark: SparkSession, out: FeedOutput, work: str, topic_path: str, topic: str) -> DataFrame:
+def _finish(spark: SparkSession, out: FeedOutput, work: str, send: Callable[[DataFrame], None]) -> DataFrame:
     out.rejects.write.mode("errorifexists").parquet(f"{work}/rejects")
     out.messages.write.mode("errorifexists").parquet(f"{work}/messages")
     sent = spark.read.parquet(f"{work}/messages")
-    publish(sent.select("value"), topic_path, topic)
+    send(sent.select("value"))
     return sent
 
 
-def run_current_feed(spark: SparkSession, places: DataFrame, transport, work: str, topic_path: str,
-                     topic: str = DEFAULT_TOPIC, abort_on_failure: bool = False,
+def run_current_feed(spark: SparkSession, places: DataFrame, transport, work: str,
+                     send: Callable[[DataFrame], None], abort_on_failure: bool = False,
                      run_slot: dt.datetime | None = None) -> DataFrame:
     """One poll: request every place, publish what conforms; returns (reply_id, value).
 
@@ -80,15 +82,18 @@ def run_current_feed(spark: SparkSession, places: DataFrame, transport, work: st
     if abort_on_failure:
         passed, _ = normalize.response_filter(responses, abort=True)
         passed.write.format("noop").mode("overwrite").save()
-    return _finish(spark, current_messages(responses), work, topic_path, topic)
+    return _finish(spark, current_messages(responses), work, send)
 
 
 def run_historical_backfill(spark: SparkSession, places: DataFrame, marks: DataFrame, transport, work: str,
-                            topic_path: str, topic: str = DEFAULT_TOPIC,
-                            as_of: dt.datetime = backfill.DEFAULT_AS_OF, root: str = "$") -> DataFrame:
-    """Plan the slots from stored history, fetch, publish what conforms; failed slots are skipped."""
-    plan = backfill.backfill_plan(places, marks, as_of)
+                            send: Callable[[DataFrame], None], as_of: dt.datetime | None = None,
+                            root: str = "$") -> DataFrame:
+    """Plan the slots from stored history, fetch, publish what conforms; failed slots are skipped.
+
+    Places without history are planned back from ``as_of``, by default the current time.
+    """
+    plan = backfill.backfill_plan(places, marks, as_of or dt.datetime.now(dt.timezone.utc))
     requests = (historical_requests(plan, keep_incomplete=True).withColumnRenamed("district", "name")
                 .withColumn("feed", F.lit("historical")))
     responses = _store(transport.fetch(requests), f"{work}/responses")
-    return _finish(spark, historical_messages(responses, root), work, topic_path, topic)
+    return _finish(spark, historical_messages(responses, root), work, send)

@@ -11,6 +11,8 @@ shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -358,12 +360,16 @@ def approx_distinct_districts_daily(spark: SparkSession, root: str) -> DataFrame
 HISTORICAL_KEYS = {"name": "name", "slot": "slot"}
 
 
+def _to_topic(work: str) -> Callable[[DataFrame], None]:
+    return partial(publish, path=f"{work}/topic", topic=feeds.DEFAULT_TOPIC)
+
+
 def current_feed(spark: SparkSession, root: str) -> DataFrame:
     """The current poll over the recorded fetch log, published to a new file-backed topic."""
     w = Warehouse(spark, root)
     work = run_folder(spark, "current-feed")
     transport = ReplayTransport(w.replies(), "current")
-    return feeds.run_current_feed(spark, w.places(), transport, work, f"{work}/topic")
+    return feeds.run_current_feed(spark, w.places(), transport, work, _to_topic(work))
 
 
 def historical_backfill(spark: SparkSession, root: str, as_of: dt.datetime = backfill.DEFAULT_AS_OF) -> DataFrame:
@@ -371,8 +377,7 @@ def historical_backfill(spark: SparkSession, root: str, as_of: dt.datetime = bac
     w = Warehouse(spark, root)
     work = run_folder(spark, "historical-backfill")
     transport = ReplayTransport(w.replies(), "historical", HISTORICAL_KEYS)
-    return feeds.run_historical_backfill(spark, w.places(), _marks(w), transport, work, f"{work}/topic",
-                                         as_of=as_of)
+    return feeds.run_historical_backfill(spark, w.places(), _marks(w), transport, work, _to_topic(work), as_of=as_of)
 
 
 def fetch_current(spark: SparkSession, root: str) -> DataFrame:

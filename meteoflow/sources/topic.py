@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.schemas import MESSAGE_SCHEMA
+from meteoflow.sources.tables import read_parquet_or_empty
 
 
 def read_topic(spark: SparkSession, path: str, stream: bool = False,
@@ -34,26 +35,28 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = Tru
             .option("failOnDataLoss", "false").load())
 
 
-def as_messages(values: DataFrame, topic: str, partitions: int = 3) -> DataFrame:
+def as_messages(values: DataFrame, topic: str, partitions: int = 3, first_offset: int = 0) -> DataFrame:
     """Unkeyed messages in the topic layout for a frame with a ``value`` column.
 
     A broker assigns partitions and offsets; the file-backed topic spreads rows
-    over ``partitions`` by task and numbers them with increasing ids.
+    over ``partitions`` by task and numbers them with increasing ids
+    from ``first_offset``.
     """
     return values.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value"),
         F.lit(topic).alias("topic"),
         F.pmod(F.spark_partition_id(), F.lit(partitions)).alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(first_offset)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
 
 def publish(values: DataFrame, path: str, topic: str) -> None:
-    """Append messages to a file-backed topic in one batch write."""
-    as_messages(values, topic).write.mode("append").parquet(path)
+    """Append messages to a file-backed topic in one batch write, after its highest offset."""
+    last = read_parquet_or_empty(values.sparkSession, path, MESSAGE_SCHEMA).agg(F.max("offset")).first()[0]
+    as_messages(values, topic, first_offset=0 if last is None else last + 1).write.mode("append").parquet(path)
 
 
 def publish_kafka(values: DataFrame, servers: str, topic: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from meteoflow.plans import feeds, jobs
 from meteoflow.schemas import OBSERVATION_COLUMNS, REPLY_SCHEMA
 from meteoflow.sources.fetch import CallableTransport
 from meteoflow.sources.tables import Warehouse
-from meteoflow.sources.topic import read_topic
+from meteoflow.sources.topic import publish, read_topic
 from meteoflow.workspace import run_folder
 from tests.compare import assert_same_rows, duckdb_rows, expected_sql, spark_rows
 
@@ -110,7 +111,8 @@ def test_current_feed_over_a_transport(spark):
         return (200, json.dumps(CURRENT)) if "lat=10.77&" in url else (429, "{\"cod\": 429}")
 
     work = run_folder(spark, "feed-test")
-    sent = feeds.run_current_feed(spark, places, CallableTransport(send), work, f"{work}/topic")
+    sent = feeds.run_current_feed(spark, places, CallableTransport(send), work,
+                                  partial(publish, path=f"{work}/topic", topic="weather"))
     assert sent.count() == 1
     assert bytes(sent.first()["value"])[:5] == avro.header(1)
     topic = read_topic(spark, f"{work}/topic")
@@ -145,3 +147,14 @@ def test_historical_backfill_uses_only_planned_slots(spark, roots, scale):
     got = _decoded(jobs.historical_backfill(spark, root))
     assert_same_rows(spark_rows(got), spark_rows(want), "historical backfill")
     assert latest_per_district(history(w.archive(), w.readings())).count() > 0
+
+
+def test_publishing_again_continues_the_offsets(spark):
+    path = f"{run_folder(spark, 'topic-test')}/topic"
+    for text in ("first", "second"):
+        publish(spark.range(4).select(F.lit(text).cast("binary").alias("value")), path, "weather")
+    topic = read_topic(spark, path)
+    assert topic.select("topic", "partition", "offset").distinct().count() == topic.count() == 8
+    ends = topic.groupBy(F.col("value").cast("string").alias("text")).agg(F.min("offset"), F.max("offset"))
+    spans = {r[0]: r[1:] for r in ends.collect()}
+    assert spans["first"][1] < spans["second"][0]
