@@ -23,7 +23,7 @@ from meteoflow.functions.timefmt import (
     parse_iso,
 )
 from meteoflow.functions.weather import is_rain
-from meteoflow.workspace import ensure_checkpoint_dir
+from meteoflow.workspace import ensure_checkpoint_dir, stored
 
 
 def daily_district_summary(obs: DataFrame) -> DataFrame:
@@ -109,6 +109,9 @@ def temperature_anomalies(obs: DataFrame, sigmas: float = 3.0) -> DataFrame:
     stats = (obs.groupBy("district")
              .agg(F.count(F.lit(1)).alias("cnt"), F.avg(t).alias("mean"), F.stddev_samp(t).alias("sd"))
              .filter((F.col("cnt") >= 2) & (F.col("sd") > 0)))
+    # Read back from a table, the statistics have a known size: small ones are
+    # broadcast, and the observations are not shuffled.
+    stats = stored(stats, "district-statistics")
     return (obs.select("district", "timestamp", "temp").join(stats, "district")
             .filter(F.abs(t - F.col("mean")) >= F.lit(sigmas) * F.col("sd"))
             .select("district", "timestamp", "temp", ((t - F.col("mean")) / F.col("sd")).alias("z")))
@@ -125,8 +128,10 @@ def rolling_mean(obs: DataFrame, span_micros: int = 24 * MICROS_PER_HOUR,
 
     * the points of b up to t (a running sum over b),
     * the whole buckets b-K+1 .. b-1 (a range window over per-bucket totals),
-    * the points of bucket b-K from t - span on: that bucket's total minus a
-      running sum read by a probe row placed in b-K just before t - span.
+    * the points of bucket b-K from t - span on: a sum over what follows a
+      probe row placed in b-K just before t - span.
+
+    Nothing is subtracted, so a NaN counts only in the windows that hold it.
 
     A point keeps the temperatures of its observations (rows sharing one
     district and instant, normally one) to emit one output row each.
@@ -147,24 +152,23 @@ def rolling_mean(obs: DataFrame, span_micros: int = 24 * MICROS_PER_HOUR,
                  F.lit(None).cast("array<float>").alias("temps"))))
     events = points.select("district", "t", event.alias("e")).select("district", "t", "e.*")
     upto = Window.partitionBy("district", "b").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("district", "b")
-    events = events.select("district", "t", "b", "probe", "temps",
+    after = Window.partitionBy("district", "b").orderBy("at").rangeBetween(1, Window.unboundedFollowing)
+    events = events.select("district", "t", "b", "probe", "temps", "c", "s",
                            F.sum("c").over(upto).alias("run_c"), F.sum("s").over(upto).alias("run_s"),
-                           F.sum("c").over(whole).alias("tot_c"), F.sum("s").over(whole).alias("tot_s"))
+                           F.coalesce(F.sum("c").over(after), F.lit(0)).alias("tail_c"),
+                           F.coalesce(F.sum("s").over(after), F.lit(0.0)).alias("tail_s"))
     # Three branches read the events; a checkpoint computes them once and cuts the lineage.
     ensure_checkpoint_dir(obs.sparkSession)
     events = events.checkpoint()
     between = Window.partitionBy("district").orderBy("b").rangeBetween(-(k - 1), -1)
     fulls = (events.filter(~F.col("probe")).groupBy("district", "b")
-             .agg(F.first("tot_c").alias("tot_c"), F.first("tot_s").alias("tot_s"))
+             .agg(F.sum("c").alias("tot_c"), F.sum("s").alias("tot_s"))
              .select("district", "b", F.coalesce(F.sum("tot_c").over(between), F.lit(0)).alias("full_c"),
                      F.coalesce(F.sum("tot_s").over(between), F.lit(0.0)).alias("full_s")))
-    heads = (events.filter(~F.col("probe")).join(fulls, ["district", "b"])
+    heads = (events.filter(~F.col("probe")).drop("tail_c", "tail_s").join(fulls, ["district", "b"])
              .select("district", "t", "temps", (F.col("run_c") + F.col("full_c")).alias("head_c"),
                      (F.col("run_s") + F.col("full_s")).alias("head_s")))
-    tails = events.filter(F.col("probe")).select(
-        "district", "t", (F.col("tot_c") - F.col("run_c")).alias("tail_c"),
-        (F.col("tot_s") - F.col("run_s")).alias("tail_s"))
+    tails = events.filter(F.col("probe")).select("district", "t", "tail_c", "tail_s")
     # Each point carries the temperatures of its observations, one output row each.
     return (heads.join(tails, ["district", "t"])
             .select("district", F.timestamp_micros("t").alias("timestamp"), F.explode("temps").alias("temp"),
@@ -181,8 +185,8 @@ def rain_spells(obs: DataFrame, max_gap_micros: int = 6 * MICROS_PER_HOUR,
     predecessor comes from a window over that bucket alone; the first instant
     of a bucket takes the last instant of the district's previous non-empty
     bucket, from a window over the per-bucket summaries, which hold one row
-    per bucket.  Pieces of spells are then chained across buckets over the
-    per-bucket segment table.  No task holds more than one hour of a district.
+    per bucket.  Only the first piece of a bucket can continue an earlier spell;
+    it finds that spell's start in a second window with one row per bucket.
     """
     instants = (obs.groupBy("district", "timestamp")
                 .agg(F.max(is_rain(F.col("weather_main")).cast("int")).alias("rainy"))
@@ -208,9 +212,17 @@ def rain_spells(obs: DataFrame, max_gap_micros: int = 6 * MICROS_PER_HOUR,
     wn = Window.partitionBy("district", "bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     pieces = (flagged.withColumn("seg_start", F.max(F.when(F.col("start"), F.col("t"))).over(wn))
               .groupBy("district", "bucket", "seg_start")
-              .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("cnt")))
-    chain = Window.partitionBy("district").orderBy("first_t").rowsBetween(Window.unboundedPreceding, 0)
-    spells = pieces.withColumn("spell", F.last("seg_start", ignorenulls=True).over(chain))
+              .agg(F.max("t").alias("last_t"), F.count(F.lit(1)).alias("cnt")))
+    begun = pieces.filter(F.col("seg_start").isNotNull())
+    earlier = Window.partitionBy("district").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.col("seg_start").isNull()
+    continued = (pieces.groupBy("district", "bucket")
+                 .agg(F.max("seg_start").alias("begun"), F.max(F.when(carried, F.col("last_t"))).alias("last_t"),
+                      F.max(F.when(carried, F.col("cnt"))).alias("cnt"))
+                 .withColumn("spell", F.last("begun", ignorenulls=True).over(earlier))
+                 .filter(F.col("cnt").isNotNull()))
+    spells = (begun.select("district", F.col("seg_start").alias("spell"), "last_t", "cnt")
+              .unionByName(continued.select("district", "spell", "last_t", "cnt")))
     return (spells.groupBy("district", "spell")
             .agg(F.max("last_t").alias("last_t"), F.sum("cnt").alias("readings"))
             .select("district", F.timestamp_micros("spell").alias("start"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from meteoflow.functions.timefmt import MICROS_PER_DAY, local_hour
 from meteoflow.functions.weather import RAIN_GROUPS
 from meteoflow.operators.backfill import as_of_column
-from meteoflow.workspace import ensure_checkpoint_dir
+from meteoflow.workspace import ensure_checkpoint_dir, stored
 
 # Observations before this instant train, later ones are scored:
 # 2026-03-24 00:00 local time (UTC+7).
@@ -43,23 +43,28 @@ def temp_forecast(obs: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, min_trai
     profile over the last ``recent_days`` before the cutoff, which carries the
     seasonal trend.  Only districts with ``min_train`` training observations
     are scored; predictions use no measured value at or after the cutoff.
+
+    Training groups the rows once, into sums per district and hour. The model is
+    a small table of one row per district, joined once to the rows to score.
     """
     rows = obs.select("district", "timestamp", F.col("temp").cast("double").alias("t"),
                       local_hour(F.col("timestamp")).alias("hour"))
-    # Four branches read the rows; a checkpoint of the slim projection replaces
-    # four evaluations of the distinct observations.
-    ensure_checkpoint_dir(obs.sparkSession)
-    rows = rows.checkpoint()
     train, test = _split(rows, cutoff)
-    districts = (train.groupBy("district").agg(F.count(F.lit(1)).alias("cnt"), F.avg("t").alias("level"))
-                 .filter(F.col("cnt") >= min_train))
-    profile = train.groupBy("district", "hour").agg(F.avg("t").alias("typical"))
     recent_start = F.timestamp_micros(F.unix_micros(as_of_column(cutoff)) - F.lit(recent_days * MICROS_PER_DAY))
-    drift = (train.filter(F.col("timestamp") >= recent_start).join(profile, ["district", "hour"])
-             .groupBy("district").agg(F.avg(F.col("t") - F.col("typical")).alias("drift")))
-    scored = (test.join(districts, "district").join(profile, ["district", "hour"], "left")
-              .join(drift, "district", "left"))
-    predicted = F.coalesce("typical", "level") + F.coalesce("drift", F.lit(0.0))
+    recent = F.when(F.col("timestamp") >= recent_start, F.col("t"))
+    hourly = (train.groupBy("district", "hour")
+              .agg(F.count(F.lit(1)).alias("rows"), F.count("t").alias("n"), F.sum("t").alias("total"),
+                   F.count(recent).alias("recent_n"), F.sum(recent).alias("recent_total"))
+              .withColumn("typical", F.try_divide("total", "n")))
+    model = (hourly.groupBy("district")
+             .agg(F.sum("rows").alias("rows"), F.try_divide(F.sum("total"), F.sum("n")).alias("level"),
+                  F.try_divide(F.sum(F.col("recent_total") - F.col("recent_n") * F.col("typical")),
+                               F.sum("recent_n")).alias("drift"),
+                  F.map_from_entries(F.collect_list(F.struct("hour", "typical"))).alias("profile"))
+             .filter(F.col("rows") >= min_train).drop("rows"))
+    # Read back from a table, the model has a known size, so a small one is broadcast.
+    scored = test.join(stored(model, "temperature-model"), "district")
+    predicted = F.coalesce(F.try_element_at("profile", "hour"), "level") + F.coalesce("drift", F.lit(0.0))
     return scored.select("district", "timestamp", predicted.alias("predicted"))
 
 
@@ -93,9 +98,10 @@ def climate_groups(obs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 
     Each district is described by its mean temperature and humidity for each
     local hour (missing hours imputed with the hour's mean over districts);
-    features are standardized before k-means.  One pass over the observations
-    gives per-hour counts and sums, from which both the features and the
-    per-district summary are derived.
+    features are standardized before k-means.  Hours that no district reports,
+    as in a feed of every third hour, are left out.  One pass over the
+    observations gives per-hour counts and sums, from which both the features
+    and the per-district summary are derived.
     """
     hours = list(range(24))
     prof = (obs.withColumn("hour", local_hour(F.col("timestamp")))
@@ -114,7 +120,9 @@ def climate_groups(obs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         (h_total / n_total).alias("mean_humidity"),
         *[(F.col(f"{h}_st") / F.col(f"{h}_n")).alias(f"{h}_t") for h in hours],
         *[(F.col(f"{h}_sh") / F.col(f"{h}_n")).alias(f"{h}_h") for h in hours])
-    feature_cols = [f"{h}_{s}" for h in hours for s in ("t", "h")]
+    candidates = [f"{h}_{s}" for h in hours for s in ("t", "h")]
+    reported = feats.agg(*[F.count(F.nanvl(c, F.lit(None))).alias(c) for c in candidates]).first()
+    feature_cols = [c for c in candidates if reported[c]]
     imputed = [f"{c}_i" for c in feature_cols]
     stages = [Imputer(inputCols=feature_cols, outputCols=imputed),
               VectorAssembler(inputCols=imputed, outputCol="raw"),

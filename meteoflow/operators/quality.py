@@ -106,14 +106,24 @@ def slot_coverage_gaps(hist: DataFrame, slot_seconds: int = SLOT_SECONDS) -> Dat
 
 def already_archived(readings: DataFrame, archive: DataFrame) -> DataFrame:
     """Per local date touched by the raw table: raw rows, raw rows already in
-    the merged table, and the merged table's rows of that date."""
-    raw = readings.select(*OBSERVATION_COLUMNS).withColumn("date", local_date(F.col("timestamp")))
-    stored = archive.select(*OBSERVATION_COLUMNS).distinct().withColumn("present", F.lit(True))
-    keyed = raw.join(stored, [raw[c].eqNullSafe(stored[c]) for c in OBSERVATION_COLUMNS], "left")
-    per_date = (keyed.groupBy(raw["date"])
-                .agg(F.count(F.lit(1)).alias("raw_rows"), F.count(F.when(F.col("present"), 1)).alias("already")))
-    merged = archive.groupBy(F.col("date").alias("adate")).agg(F.count(F.lit(1)).alias("archive_rows"))
-    return (per_date.join(merged, per_date["date"].eqNullSafe(merged["adate"]), "left")
+    the merged table, and the merged table's rows of that date.
+
+    Only the merged rows of touched dates, and those stored without a date, are
+    compared. Both tables are counted per distinct row, which combines copies
+    before the shuffle.
+    """
+    raw = readings.select(*OBSERVATION_COLUMNS)
+    day = local_date(F.col("timestamp"))
+    touched = raw.select(F.explode(F.array(day, F.lit(None))).alias("touched")).distinct()
+    merged = archive.join(touched, F.col("date").eqNullSafe(F.col("touched")), "left_semi").select(*OBSERVATION_COLUMNS)
+    per_date = (raw.withColumns({"raw": F.lit(1), "merged": F.lit(0)})
+                .unionByName(merged.withColumns({"raw": F.lit(0), "merged": F.lit(1)}))
+                .groupBy(*OBSERVATION_COLUMNS).agg(F.sum("raw").alias("raw"), F.max("merged").alias("merged"))
+                .filter(F.col("raw") > 0)
+                .groupBy(day.alias("date"))
+                .agg(F.sum("raw").alias("raw_rows"), F.sum(F.col("raw") * F.col("merged")).alias("already")))
+    stored = archive.groupBy(F.col("date").alias("stored_date")).agg(F.count(F.lit(1)).alias("archive_rows"))
+    return (per_date.join(stored, F.col("date").eqNullSafe(F.col("stored_date")), "left")
             .select("date", "raw_rows", "already", F.coalesce("archive_rows", F.lit(0)).alias("archive_rows")))
 
 
@@ -121,10 +131,11 @@ def district_volume(readings: DataFrame) -> DataFrame:
     """Rows per district with their share and rank (ties share a rank)."""
     counts = readings.groupBy("district").agg(F.count(F.lit(1)).alias("n"))
     total = readings.select(F.count(F.lit(1))).scalar()
-    # The ranking window runs over the per-district counts, one row per district.
-    ranked = Window.orderBy(F.col("n").desc())
-    return counts.select("district", "n", (F.col("n") / total).alias("share"),
-                         F.rank().over(ranked).cast("int").alias("rank"))
+    # The ranking window holds each distinct count once, however many districts there are.
+    larger = Window.orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (counts.groupBy("n").agg(F.count(F.lit(1)).alias("ties"))
+             .select("n", (F.coalesce(F.sum("ties").over(larger), F.lit(0)) + 1).cast("int").alias("rank")))
+    return counts.join(ranks, "n").select("district", "n", (F.col("n") / total).alias("share"), "rank")
 
 
 def top_districts(readings: DataFrame, k: int = 20, min_share: float = 0.01) -> DataFrame:
