@@ -157,6 +157,6 @@ def decode_tokens(ranks: dict[bytes, int], ids: Column) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in shared.value.items()}
         for arrays in batches:
-            yield pa.array([decode_ids(tokens, a.values.to_pylist() if a.is_valid else []) for a in arrays], pa.binary())
+            yield pa.array([decode_ids(tokens, a.values.to_numpy().tolist() if a.is_valid else []) for a in arrays], pa.binary())
 
     return decoded(ids)
