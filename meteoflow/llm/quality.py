@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.workspace import stored
+
 #: White space that separates words.
 SPACES = " \t\n\x0b\f\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -44,33 +46,30 @@ def _repeated_words(words: Column) -> Column:
     return _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0).cast("long")).otherwise(covered(w)))
 
 
-def _line_hashes(text: Column) -> Column:
-    """Hashes of the distinct lines, in lower case with single spaces; lines without a word have none."""
-    return F.transform(F.split(text, "\n"), lambda line: _line_hash(line))
-
-
-def _line_hash(line: Column) -> Column:
+def _line(line: Column) -> Column:
+    """Hash of a line in lower case with single spaces, and its number of words; null for a line without a word."""
     normal = F.trim(F.regexp_replace(F.lower(line), SPACE_RUN, " "))
-    return F.when(normal != "", F.xxhash64(normal))
+    return _let(normal, lambda n: F.when(n != "", F.struct(
+        F.xxhash64(n).alias("hash"), (F.length(n) - F.length(F.translate(n, " ", "")) + 1).alias("n_words"))))
 
 
-def frequent_lines(docs: DataFrame, *, share: float = 0.1, least: int = 10) -> DataFrame:
-    """Hashes of the lines that many documents of a `host` repeat: (host, lines).
+def frequent_lines(docs: DataFrame, *, least: int = 10) -> DataFrame:
+    """Where the texts of `docs` (host, text) hold lines that their host repeats: (host, copy, found).
 
-    A line is frequent when it stands in at least `least` documents and `share` of the documents of
-    its host, copies of one text counted once. So a host has at most 1 / share times as many
-    frequent lines as an average document of it has lines.
+    A line is frequent when it stands in at least `least` documents of its host, copies of one text
+    counted once, however large the host is. `copy` is the hash of a text, `found` the place and
+    number of words of each of its frequent lines. Texts without any have no row.
     """
-    own = docs.select("host", F.xxhash64("text").alias("copy"), F.array_compact(F.array_distinct(_line_hashes(F.col("text")))).alias("lines"))
-    counts = (own.select("host", "copy", F.explode("lines").alias("line")).groupBy("host", "line")
-              .agg(F.countDistinct("copy").alias("n")).where(F.col("n") >= least))
-    hosts = docs.groupBy("host").agg(F.countDistinct(F.xxhash64("text")).alias("of"))
-    return (counts.join(hosts, counts["host"].eqNullSafe(hosts["host"])).where(F.col("n") >= share * F.col("of"))
-            .groupBy(counts["host"]).agg(F.collect_list("line").alias("lines")))
+    lines = stored(docs.select("host", F.xxhash64("text").alias("copy"), F.posexplode(F.transform(F.split("text", "\n"), _line)).alias("place", "line"))
+                   .where("line is not null").select("host", "copy", "place", "line.*"), "lines")
+    frequent = (lines.groupBy(F.col("host").alias("at"), F.col("hash").alias("line"))
+                .agg(F.countDistinct("copy").alias("n")).where(F.col("n") >= least))
+    return (lines.join(frequent, F.col("host").eqNullSafe(F.col("at")) & (F.col("hash") == F.col("line")), "left_semi")
+            .groupBy("host", "copy").agg(F.collect_set(F.struct("place", "n_words")).alias("found")))
 
 
 def apply_line_rules(docs: DataFrame, *, text_column: str = "text", host_column: str = "source",
-                     share: float = 0.1, least: int = 10, remaining: float = 0.5, min_words: int = 10) -> DataFrame:
+                     least: int = 10, remaining: float = 0.5, min_words: int = 10) -> DataFrame:
     """Judge every document, with its host's frequent lines taken out.
 
     Returns the rows of `docs` with a struct `quality` (a column of that name is replaced): n_words,
@@ -83,21 +82,23 @@ def apply_line_rules(docs: DataFrame, *, text_column: str = "text", host_column:
     kept = [c for c in docs.columns if c != "quality"]
     rows = docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), F.col(host_column).alias("host"),
                        F.coalesce(text_column, F.lit("")).alias("text"))
-    frequent = frequent_lines(rows.select("host", "text"), share=share, least=least).withColumnRenamed("host", "at")
+    frequent = frequent_lines(rows.select("host", "text"), least=least).withColumnsRenamed({"host": "at", "copy": "of"})
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(SPACES)) != "")
-    cleaned = F.when(F.col("lines").isNull(), text).otherwise(F.array_join(F.filter(
-        F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains("lines", _line_hash(line)), F.lit(False))), "\n"))
-    counted = (rows.join(frequent, F.col("host").eqNullSafe(F.col("at")), "left")
-               .select("row", "text", cleaned.alias("clean_text"),
-                       _let(_words(text), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _repeated_words(w).alias("n_repeat_words"))).alias("w"),
-                       _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines")))
-    left = F.when(F.col("clean_text") == text, F.col("w.n_words")).otherwise(F.size(_words(F.col("clean_text"))))
-    failed = (F.col("w.n_words") < min_words) | (100 * F.col("w.n_repeat_words") > 20 * F.col("w.n_words"))
-    enough = (left >= min_words) & (left >= remaining * F.col("w.n_words"))
-    return counted.select("row.*", F.struct(
-        F.col("w.n_words").alias("n_words"),
+    # All counts are taken before the join, so that it moves texts only where clean_text is used.
+    counted = rows.select(
+        "row", "host", "text", F.xxhash64("text").alias("copy"),
+        _let(_words(text), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _repeated_words(w).alias("n_repeat_words"))).alias("w"),
         F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-        "n_dup_lines", F.col("w.n_repeat_words").alias("n_repeat_words"),
-        failed.alias("base_failed"), (~failed & enough).alias("kept"), "clean_text").alias("quality"))
+        _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"))
+    judged = counted.join(frequent, F.col("host").eqNullSafe(F.col("at")) & (F.col("copy") == F.col("of")), "left")
+    cleaned = F.when(F.col("found").isNull(), text).otherwise(F.array_join(F.filter(
+        F.split(text, "\n"), lambda line, k: ~F.array_contains("found.place", k)), "\n"))
+    taken = F.aggregate(F.coalesce("found.n_words", F.array().cast("array<int>")), F.lit(0), lambda a, b: a + b)
+    left = F.col("w.n_words") - taken
+    failed = (F.col("w.n_words") < min_words) | (100 * F.col("w.n_repeat_words") > 20 * F.col("w.n_words"))
+    enough = (left >= min_words) & (left >= remaining * F.col("w.n_words"))
+    return judged.select("row.*", F.struct(
+        "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
+        failed.alias("base_failed"), (~failed & enough).alias("kept"), cleaned.alias("clean_text")).alias("quality"))

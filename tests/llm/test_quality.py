@@ -49,5 +49,13 @@ def test_frequent_lines_go_and_depleted_documents_fail(spark):
     assert all(got[200 + k]["kept"] for k in range(50))
 
 
+def test_lines_are_frequent_in_hosts_of_any_size(spark):
+    line = "Share this page with all of your friends"
+    docs = [(k, f"{body(k)}\n{line}\n{body(-k)}" if k < 12 else body(k), "a") for k in range(400)]
+    rows = apply_line_rules(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    assert len(rows) == 400 and not any(line in r["quality"]["clean_text"] for r in rows)
+    assert {r["quality"]["clean_text"] for r in rows if r["doc_id"] == 3} == {f"{body(3)}\n{body(-3)}"}
+
+
 def test_empty_table(spark):
     assert apply_line_rules(spark.createDataFrame([], "text string, source string")).collect() == []
