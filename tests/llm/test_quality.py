@@ -57,5 +57,16 @@ def test_lines_are_frequent_in_hosts_of_any_size(spark):
     assert {r["quality"]["clean_text"] for r in rows if r["doc_id"] == 3} == {f"{body(3)}\n{body(-3)}"}
 
 
+def test_near_copies_keep_their_lines(spark):
+    words = [f"{body(k)}".split() for k in range(6)]
+    docs = []
+    for k in range(120):  # one text, in each copy with another word somewhere
+        lines = [list(w) for w in words]
+        lines[k % 6][k // 6] = f"changed{k}"
+        docs.append((k, "\n".join(map(" ".join, lines)), "a"))
+    rows = apply_line_rules(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    assert len(rows) == 120 and all(r["quality"]["kept"] and r["quality"]["clean_text"] == r["text"] for r in rows)
+
+
 def test_empty_table(spark):
     assert apply_line_rules(spark.createDataFrame([], "text string, source string")).collect() == []
