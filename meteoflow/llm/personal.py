@@ -10,7 +10,7 @@ from __future__ import annotations
 import hmac
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import count
 
@@ -39,14 +39,20 @@ SURNAMES = {
     "greek": ["Αγγελής", "Βασιλείου", "Γεωργίου", "Ιωάννου", "Κωνσταντίνου", "Νικολάου", "Παύλου", "Χρήστου"],
 }
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
-_WORD = r"[^\W\d_](?:[^\W\d_]|['’-](?=[^\W\d_]))+"
+_UPPER = f"[{''.join(c for c in map(chr, range(1 << 16)) if c.isupper())}]"
+#: A capitalised word of two letters or more, also with hyphens and apostrophes but for an "'s" at its end.
+_WORD = rf"(?<![^\W_]){_UPPER}(?:[^\W\d_]|(?!['’][sS](?![^\W_]))['’-](?=[^\W\d_]))+"
+_INITIALS = rf"(?:(?:{_UPPER}\.-?)+|{_UPPER}(?![^\W_]))"
 EMAIL = re.compile(r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)")
 NUMBER = re.compile("|".join((
     r"(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))",
     r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))",
     r"(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
     r"(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}|\(\d{2,4}\) ?\d{3}[ .-]?\d{3,5}|\d{3}(?P<gap>[ .-])\d{3}(?P=gap)\d{4})(?!\w))")))
-NAME = re.compile(rf"(?P<name>(?:{'|'.join(sorted(_GENDER, key=len, reverse=True))})\.? {_WORD}(?: {_WORD})?)")
+_TITLE, _DEGREE = (rf"(?:{'|'.join(sorted(titles, key=len, reverse=True))})\.?" for titles in (_GENDER, TITLES["n"]))
+#: A title, perhaps degrees, and all capitalised words and initials that follow, up to the last whole word.
+NAME = re.compile(rf"(?P<name>(?<![^\W_]){_TITLE}(?: {_DEGREE})*(?: (?:{_WORD}|{_INITIALS}))* {_WORD})")
+WORD, PART = re.compile(_WORD), re.compile("[^-]+")
 
 
 def luhn_valid(digits: str) -> bool:
@@ -62,36 +68,83 @@ def _like(model: str, word: str) -> str:
     return word.upper() if model.isupper() and len(model) > 1 else word
 
 
-def _is_personal(text: str, match: re.Match) -> bool:
-    """What the patterns can't tell: number ranges, check digits, and names from other words."""
+def _is_initial(word: str) -> bool:
+    return len(word) == 1 or "." in word
+
+
+def _root(surname: str) -> str:
+    """A surname in lower case, the same for women and men."""
+    return surname.lower().removesuffix("а")  # Cyrillic
+
+
+def _mentions(text: str, names: set[str]) -> Iterator[tuple[int, int]]:
+    """Where capitalised words of `names` stand in a text, alone or in a compound."""
+    for match in WORD.finditer(text):
+        whole = match[0].lower() in names
+        for part in [match] if whole else PART.finditer(text, *match.span()):
+            if part[0].lower() in names and part[0][0].isupper():
+                yield part.span()
+
+
+def _is_personal(match: re.Match) -> bool:
+    """What the patterns can't tell: number ranges and check digits."""
     if match.lastgroup == "ip":
         return all(int(part) < 256 for part in match[0].split("."))
     if match.lastgroup == "card":
         return luhn_valid(re.sub(r"\D", "", match[0]))
-    if match.lastgroup == "name":
-        return match[0].split(" ")[1][0].isupper() and not text[max(0, match.start() - 1) : match.start()].isalnum()
     return True
 
 
 def detect(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of the personal data in a text, in order and without overlaps."""
+    """(start, end, kind) of the personal data in a text, in order and without overlaps.
+
+    Names are those after a title, and every other mention of their words.
+    """
     matches = list(NAME.finditer(text))
     if "@" in text:
         matches += EMAIL.finditer(text)
     if re.search(r"\d", text):
         matches += NUMBER.finditer(text)
+    spans = [(*m.span(), m.lastgroup) for m in matches if _is_personal(m)]
+    found = _apart(spans)
+    names = set()
+    for start, end, kind in found:
+        if kind == "name":
+            words = [w.lower() for w in _name_words(text[start:end])[1] if not _is_initial(w)]
+            names.update(words)
+            if _script(words[-1]) == "cyrillic":  # the same family's men and women
+                names.update((_root(words[-1]), _root(words[-1]) + "а"))
+    if names:
+        taken = iter([*found, (len(text), len(text), "")])
+        start, end, _ = next(taken)
+        for at, to in _mentions(text, names):
+            while end <= at:
+                start, end, _ = next(taken)
+            if to <= start:
+                spans.append((at, to, "name"))
+        found = _apart(spans)
+    return found
+
+
+def _apart(spans: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The spans in order, without those that begin within another."""
     found, last = [], 0
-    for match in sorted((m for m in matches if _is_personal(text, m)), key=re.Match.start):
-        start, end = match.span()
-        words = match[0].split(" ")
-        if match.lastgroup == "name" and len(words) > 2 and not words[2][0].isupper():
-            end -= len(words[2]) + 1
-        if start >= last:
-            found.append((start, end, match.lastgroup))
-            last = end
+    for span in sorted(spans, key=lambda s: s[0]):
+        if span[0] >= last:
+            found.append(span)
+            last = span[1]
     return found
 
 
+def _name_words(found: str) -> tuple[list[str], list[str]]:
+    """Titles and other words of a detected name; a mention without a title has none."""
+    words = found.split(" ")
+    titles = 1 if len(words) > 1 else 0
+    while 0 < titles < len(words) - 1 and words[titles].rstrip(".") in TITLES["n"]:
+        titles += 1
+    return words[:titles], words[titles:]
+
+
 @dataclass
 class Surrogates:
     """The surrogates of one document. `taken` begins with its real data, in lower case."""
@@ -99,6 +152,8 @@ class Surrogates:
     key: bytes
     taken: set[str]
     given: dict[tuple[str, str], str] = field(default_factory=dict)
+    #: What stands for each word of a name, for its mentions without a title.
+    words: dict[str, str] = field(default_factory=dict)
 
     def _draws(self, kind: str, value: str, attempt: int) -> Callable[[int], int]:
         """A function that draws numbers below its argument, the same for the same value."""
@@ -161,20 +216,43 @@ class Surrogates:
         return "".join(string.ascii_lowercase[below(26)] if c.isalpha() else str(below(10)) if c.isdigit() else c for c in model)
 
     def _name(self, found: str) -> str:
-        title, *words = found.split(" ")
-        gender, script = _GENDER[title.rstrip(".")], _script(words[-1])
-        surname = words[-1]
-        root = surname.lower().removesuffix("а") if script == "cyrillic" else surname.lower()
+        titles, words = _name_words(found)
+        if not titles:
+            return self._mention(found)
+        gender = next((g for t in titles if (g := _GENDER[t.rstrip(".")]) != "n"), "n")
+        return " ".join([*titles, *(self._initials(w) if _is_initial(w) else self._given(w, gender) for w in words[:-1]), self._surname(words[-1], gender == "f")])
+
+    def _surname(self, word: str, female: bool) -> str:
+        script = _script(word)
 
         def family(below: Callable[[int], int]) -> str:
             return SURNAMES[script][below(len(SURNAMES[script]))]
 
-        drawn = self.get("surname", root, family) + ("а" if script == "cyrillic" and gender == "f" else "")
-        out = [title, _like(surname, drawn)]
-        if len(words) > 1:
-            names = GIVEN[script, gender] if gender != "n" else GIVEN[script, "f"] + GIVEN[script, "m"]
-            out.insert(1, _like(words[0], self.get("given", words[0].lower(), lambda below: names[below(len(names))])))
-        return " ".join(out)
+        drawn = self.get("surname", _root(word), family) + ("а" if script == "cyrillic" and female else "")
+        return _like(word, self.words.setdefault(word.lower(), drawn))
+
+    def _given(self, word: str, gender: str) -> str:
+        script = _script(word)
+        names = GIVEN[script, gender] if gender != "n" else GIVEN[script, "f"] + GIVEN[script, "m"]
+        drawn = self.get("given", word.lower(), lambda below: names[below(len(names))])
+        self.words.setdefault(word.lower(), drawn)
+        return _like(word, drawn)
+
+    def _initials(self, word: str) -> str:
+        """Other letters of the same script, different ones for different letters."""
+
+        def other(letter: str) -> str:
+            first, size = {"latin": ("A", 26), "cyrillic": ("А", 32), "greek": ("Α", 17)}[_script(letter)]
+            step = 1 + self._draws("initial", "", 0)(size - 1)
+            return chr(ord(first) + (ord(letter.upper()) - ord(first) + step) % size)
+
+        return "".join(other(c) if c.isalpha() else c for c in word)
+
+    def _mention(self, word: str) -> str:
+        """The surrogate that a word of a name has where it stands after a title."""
+        if word.lower() in self.words:
+            return _like(word, self.words[word.lower()])
+        return self._surname(word, word.lower().endswith("а"))
 
 
 def replace_personal(text: str, key: bytes) -> tuple[str, list[dict]]:
@@ -185,8 +263,11 @@ def replace_personal(text: str, key: bytes) -> tuple[str, list[dict]]:
     real = set()
     for start, end, kind in found:
         value = text[start:end].lower()
-        real.update(value.split(" ")[1:] if kind == "name" else [value, re.sub(r"\D", "", value)])
+        real.update(value.split(" ") if kind == "name" else [value, re.sub(r"\D", "", value)])
     surrogates, out, spans, at, length = Surrogates(key, real), [], [], 0, 0
+    for start, end, kind in found:
+        if kind == "name" and " " in text[start:end]:  # a name may be mentioned before it stands after a title
+            surrogates.replace(kind, text[start:end])
     for start, end, kind in found:
         fresh = surrogates.replace(kind, text[start:end])
         out += [text[at:start], fresh]
@@ -197,7 +278,7 @@ def replace_personal(text: str, key: bytes) -> tuple[str, list[dict]]:
 
 
 def with_surrogates(text: Column, key: str) -> Column:
-    """(text, spans) of each text, its personal data replaced: email and IP addresses, payment cards, phone and social security numbers, and names after a title.
+    """(text, spans) of each text, its personal data replaced: email and IP addresses, payment cards, phone and social security numbers, and names after a title, with every other mention of their words.
 
     Surrogates keep the form: letters, digits and punctuation of numbers and addresses, valid check
     digits of cards, and gender, script and capitals of names. Equal data gets equal surrogates, in

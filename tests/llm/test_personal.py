@@ -32,6 +32,18 @@ def test_names_keep_gender_script_and_reference():
     assert "Smith" not in new and "Иванов" not in new
 
 
+def test_whole_names_and_all_their_mentions():
+    new, found = surrogates("Smith's car: Mr Smith arrived. Smith left, SMITH-like. Frau Anna Maria Schmidt und Herr Dr. Schmidt; Anna. "
+                            "Mr J. Smith met Mrs J.R. O'Neil's son. O'Neil smiled at a smith. Г-н Иванов, Иванова. Mr. and Mrs. Jones")
+    assert not re.search("Smith|SMITH|Anna|Maria|Schmidt|O'Neil|Иванов|Jones", new) and "a smith." in new
+    smith = found[0]
+    assert found[1:4] == [f"Mr {smith}", smith, smith.upper()] and f"{smith}'s car" in new
+    frau, herr, anna, initial, neil, neil_again, ivanov, ivanova, _ = found[4:]
+    assert len(frau.split()) == 4 and frau.split()[3] == herr.split()[2] and herr.startswith("Herr Dr. ") and anna == frau.split()[1]
+    assert re.fullmatch(rf"Mr [A-Z]\. {smith}", initial) and "J." not in initial
+    assert re.fullmatch(rf"Mrs [A-Z]\.[A-Z]\. {neil_again}", neil) and ivanova == ivanov.split()[1] + "а"
+
+
 def test_distinct_data_stays_distinct():
     names = [f"Mr {a}{b}son" for a in "ABCDEFGH" for b in "aeiouy"]
     mails = [f"{a}{b}@x.example" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop"]
