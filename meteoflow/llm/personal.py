@@ -1,8 +1,10 @@
 """Replace personal data in text by surrogates of the same kind and form.
 
 A surrogate is drawn from a keyed hash of what it replaces, so one person's data gets one surrogate
-in every document without a shared table, and nobody without the key can tell which. Within a
-document each draw is checked: it is repeated while it equals another surrogate or anything real.
+in every document without a shared table, and nobody without the key can tell which. Different data
+gets different surrogates in the whole corpus: numbers are permuted, and surnames and email addresses
+are drawn from over 10^16, so that even two of ten million have the same in fewer than one of 100
+corpora. IP addresses have only the 2^24 of the private network.
 """
 
 from __future__ import annotations
@@ -24,20 +26,19 @@ TITLES = {
     "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Don", "Г-н", "Господин", "Κύριος"],
     "n": ["Dr", "Prof"],
 }
-#: Invented people's given names and surnames by script; Cyrillic surnames get an "а" for women.
-GIVEN = {
-    ("latin", "f"): ["Ada", "Alba", "Carla", "Clara", "Dora", "Elena", "Emma", "Flora", "Greta", "Helga", "Ida", "Irma", "Julia", "Klara", "Laura", "Marta", "Nora", "Olga", "Paula", "Rosa", "Sara", "Tessa", "Vera", "Wanda"],
-    ("latin", "m"): ["Adam", "Anton", "Bruno", "Carl", "David", "Emil", "Felix", "Georg", "Hugo", "Ivan", "Jonas", "Karl", "Leo", "Martin", "Nico", "Oscar", "Paul", "Rafael", "Simon", "Tom", "Udo", "Victor", "Walter", "Xaver"],
-    ("cyrillic", "f"): ["Анна", "Вера", "Галина", "Дарья", "Елена", "Зоя", "Ирина", "Лидия", "Мария", "Нина", "Ольга", "Софья"],
-    ("cyrillic", "m"): ["Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Иван", "Кирилл", "Лев", "Максим", "Олег", "Павел"],
-    ("greek", "f"): ["Άννα", "Δήμητρα", "Ελένη", "Ζωή", "Ιωάννα", "Κατερίνα", "Μαρία", "Σοφία"],
-    ("greek", "m"): ["Αλέξης", "Γιώργος", "Δημήτρης", "Κώστας", "Νίκος", "Πέτρος", "Σπύρος", "Στέφανος"],
-}
-SURNAMES = {
-    "latin": ["Abel", "Berger", "Castel", "Dorn", "Engel", "Falk", "Garner", "Holm", "Imhof", "Jansen", "Keller", "Lindner", "Moreau", "Norden", "Olsen", "Petit", "Quint", "Rivera", "Sommer", "Torres", "Ulmer", "Vidal", "Winter", "Zeller"],
-    "cyrillic": ["Белов", "Волков", "Громов", "Дроздов", "Егоров", "Жуков", "Комаров", "Лебедев", "Морозов", "Новиков", "Орлов", "Соколов"],
-    "greek": ["Αγγελής", "Βασιλείου", "Γεωργίου", "Ιωάννου", "Κωνσταντίνου", "Νικολάου", "Παύλου", "Χρήστου"],
+#: Sounds that names are made of, by script: beginnings of syllables, vowels and ends of syllables. No end and beginning together are another beginning.
+SOUNDS = {
+    "latin": ("b c d f g h j k l m n p r s t v w z br dr gr kr tr pl bl fl".split(), "aeiou", ["", "l", "m", "n", "r", "s"]),
+    "cyrillic": ("б в г д ж з к л м н п р с т ф х ц ч ш бр др гр кр тр пл бл".split(), "аеиоу", ["", "л", "м", "н", "р", "с"]),
+    "greek": ("β γ δ ζ θ κ λ μ ν ξ π ρ σ τ φ χ ψ βρ δρ γρ κρ τρ πλ βλ φλ κλ".split(), "αειου", ["", "λ", "μ", "ν", "ρ", "σ"]),
 }
+#: Ends of given names by script and gender, and of surnames; Cyrillic surnames get an "а" for women.
+GIVEN_ENDS = {("latin", "f"): "a", ("latin", "m"): "o", ("cyrillic", "f"): "а", ("cyrillic", "m"): "ий", ("greek", "f"): "α", ("greek", "m"): "ος"}
+SURNAME_ENDS = {"latin": "er", "cyrillic": "ов", "greek": "ου"}
+SURNAME_SYLLABLES = 6
+#: Invented given names by script and gender.
+GIVEN = {(script, gender): [f"{a}{x}{b}{y}{c}{end}".capitalize() for a in SOUNDS[script][0] for x in SOUNDS[script][1] for b in SOUNDS[script][0]
+                            for y in SOUNDS[script][1] for c in SOUNDS[script][0][:4]] for (script, gender), end in GIVEN_ENDS.items()}
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 _UPPER = f"[{''.join(c for c in map(chr, range(1 << 16)) if c.isupper())}]"
 #: A capitalised word of two letters or more, also with hyphens and apostrophes but for an "'s" at its end.
@@ -172,13 +173,13 @@ class Surrogates:
     def get(self, kind: str, value: str, make: Callable[[Callable[[int], int]], str]) -> str:
         """The surrogate of a value, drawn again while it is another's or real.
 
-        Lists of names are finite: from the 50th draw on, a name gets letters at its end.
+        Given names are finite: from the 50th draw on, one gets letters at its end.
         """
         if (kind, value) not in self.given:
             for attempt in count():
                 below = self._draws(kind, value, attempt)
                 drawn = make(below)
-                if attempt >= 50 and kind in ("given", "surname"):
+                if attempt >= 50 and kind == "given":
                     drawn += "".join(string.ascii_lowercase[below(26)] for _ in range(4))
                 if drawn.lower() not in self.taken:
                     break
@@ -192,7 +193,7 @@ class Surrogates:
             return self._name(found)
         if kind == "email":
             def address(below: Callable[[int], int]) -> str:
-                return self._shaped(found.split("@")[0], below) + f"@mail{below(10**6)}.example." + ("com", "net", "org")[below(3)]
+                return self._shaped(found.split("@")[0], below) + f"@mail{below(10**9)}{below(10**9):09}.example." + ("com", "net", "org")[below(3)]
 
             return self.get(kind, found.lower(), address)
         if kind == "ip":
@@ -201,15 +202,21 @@ class Surrogates:
         country = len(re.match(r"\+?(\d*)", found)[1]) if kind == "phone" and found[0] == "+" else 0
         country = min(country, 3)
 
-        def number(below: Callable[[int], int]) -> str:
-            fresh = digits[:country] + "".join(str(below(10)) for _ in digits[country:])
-            if kind == "card":
-                fresh = digits[0] + fresh[1:-1]
-                fresh += next(str(d) for d in range(10) if luhn_valid(fresh + str(d)))
-            return fresh
-
-        fresh = iter(self.get(kind, digits, number))
-        return re.sub(r"\d", lambda _: next(fresh), found)
+        if kind == "card":
+            fresh = digits[0] + self._permuted(kind, digits[1:-1])
+            fresh += next(str(d) for d in range(10) if luhn_valid(fresh + str(d)))
+        else:
+            fresh = digits[:country] + self._permuted(f"{kind} {digits[:country]}", digits[country:])
+        drawn = iter(fresh)
+        return re.sub(r"\d", lambda _: next(drawn), found)
+
+    def _permuted(self, kind: str, digits: str) -> str:
+        """Other digits, different ones for different digits (a Feistel network)."""
+        left, right = digits[: len(digits) // 2], digits[len(digits) // 2 :]
+        for step in range(8):
+            moved = (int(left) + self._draws(f"{kind} {len(digits)}", right, step)(10 ** len(left))) % 10 ** len(left)
+            left, right = right, f"{moved:0{len(left)}}"
+        return left + right
 
     @staticmethod
     def _shaped(model: str, below: Callable[[int], int]) -> str:
@@ -226,7 +233,7 @@ class Surrogates:
         script = _script(word)
 
         def family(below: Callable[[int], int]) -> str:
-            return SURNAMES[script][below(len(SURNAMES[script]))]
+            return "".join(part[below(len(part))] for _ in range(SURNAME_SYLLABLES) for part in SOUNDS[script]).capitalize() + SURNAME_ENDS[script]
 
         drawn = self.get("surname", _root(word), family) + ("а" if script == "cyrillic" and female else "")
         return _like(word, self.words.setdefault(word.lower(), drawn))
@@ -282,8 +289,8 @@ def with_surrogates(text: Column, key: str) -> Column:
 
     Surrogates keep the form: letters, digits and punctuation of numbers and addresses, valid check
     digits of cards, and gender, script and capitals of names. Equal data gets equal surrogates, in
-    all documents with the same `key` but for the rare collisions, which are settled within a
-    document. A null text stays null, with no spans; text without personal data stays as it is.
+    all documents with the same `key`, and different data different ones, but for IP addresses in very
+    large numbers. A null text stays null, with no spans; text without personal data stays as it is.
     """
     secret = key.encode()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -52,6 +53,15 @@ def test_distinct_data_stays_distinct():
     assert not set(found) & set(names + mails)
 
 
+def test_data_of_different_documents_stays_distinct():
+    letters = "abcdefghij"
+    names = [f"{title} {''.join(w)}" for title, start in (("Mr", "K"), ("Г-н", "К"), ("Κύριος", "Κ")) for w in product(start, letters, letters, letters)]
+    numbers = [f"123-45-{k:04}" for k in range(3000)] + [f"+1 (988) 555-{k:04}" for k in range(3000)]
+    for real in (names, numbers):
+        alone = [surrogates(x)[0] for x in real]
+        assert len(set(alone)) == len(real) and surrogates("; ".join(real))[1] == alone
+
+
 def test_clean_text_stays():
     for text in ("", "In 1999 - 2004 it sold 1234567 units, version 3.11.2.1.5 of 300.1.1.1", "Don quit. Miss it. Dr no", "a@b", "x" * 200_000, "1234567890123456"):
         assert replace_personal(text, KEY) == (text, [])
