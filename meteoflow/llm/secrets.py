@@ -21,8 +21,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Three dot-separated base64url parts, the first of which opens a JSON object.
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{8,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: Base64 or hex of 32 characters or more, also over lines.
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: A line break, as it is or escaped (once or more, as in nested JSON), with the indentation after it.
+BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
+#: Base64 or hex of 32 characters or more, also over lines. The letter of an escape is no part of it.
+ENCODED = re.compile(rf"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]{{32,}}(?:{BREAK}[A-Za-z0-9+/_-]+)*={{0,2}}")
 
 
 def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
@@ -78,7 +80,7 @@ def is_token_header(part: str) -> bool:
 
 def _decoded(run: str) -> Iterator[bytes]:
     """What a run of characters may encode."""
-    run = re.sub(r"\s", "", run)
+    run = re.sub(BREAK, "", run)
     if len(run) % 2 == 0 and re.fullmatch("[0-9a-fA-F]+", run):
         yield bytes.fromhex(run)
     if len(body := run.rstrip("=")) % 4 != 1:
@@ -97,7 +99,7 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
     found += [(m.start(), 3, m.end()) for m in SIGNED.finditer(text) if is_token_header(m[1])]
     for m in ENCODED.finditer(text):
         # Lines that follow a key may look encoded too: take the longest run of lines that is a key.
-        ends = [m.end(), *(m.start() + k.start() for k in re.finditer(r"\r?\n", m[0]))]
+        ends = [m.end(), *(m.start() + k.start() for k in re.finditer(BREAK, m[0]))]
         end = next((e for e in sorted(ends, reverse=True) if any(map(is_private_key, _decoded(text[m.start() : e])))), None)
         if end is not None:
             found.append((m.start(), 4, end))

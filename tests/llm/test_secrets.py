@@ -41,6 +41,15 @@ def test_keys_are_confirmed_by_their_structure():
     assert not is_private_key(b"") and not is_private_key(b"0\x80") and not is_private_key(der(0x30))
 
 
+def test_keys_in_json_and_indented_text():
+    line = base64.b64encode(PKCS8).decode()
+    lines = ["-----BEGIN PRIVATE KEY-----", *(line[i:i + 64] for i in range(0, len(line), 64)), "-----END PRIVATE KEY-----", ""]
+    in_json = json.dumps({"pem": "\n".join(lines)})
+    for text in (in_json, json.dumps(in_json), json.dumps("\r\n".join(lines)), "pem: |\n    " + "\n    ".join(lines), "\r\n\t".join(lines)):
+        (found,) = [s for s in find_secrets(text) if s[1] == "key"]
+        assert text[found[0]:].startswith(lines[1]) and text[:found[2]].endswith(lines[-3])
+
+
 def test_signed_tokens_need_a_header_with_an_algorithm():
     def part(x):
         return base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
