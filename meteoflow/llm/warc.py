@@ -57,7 +57,9 @@ def record(page: dict, date: str) -> bytes:
 
 def parse_record(data: memoryview) -> tuple[dict, int]:
     """The record that `data` begins with, as columns of RECORD, and its length."""
-    window = bytes(data[: 1 << 16])
+    size = 1 << 16
+    while b"\r\n\r\n" not in (window := bytes(data[:size])) and size < len(data):  # a long URL makes a long header
+        size *= 2
     end = window.index(b"\r\n\r\n") + 4
     head = dict(line.split(": ", 1) for line in window[:end].decode().splitlines()[1:] if line)
     block = data[end : end + int(head["Content-Length"])]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from base64 import b32encode
 from pathlib import Path
+from urllib.parse import unquote
 
 import zstandard
 
@@ -38,6 +39,14 @@ def test_round_trip_with_revisits(spark, tmp_path, monkeypatch):
     assert plain.count(b"WARC/1.1\r\n") == len(pages)  # ordinary tools read a bundle as one stream
 
 
+def test_urls_of_any_length(spark, tmp_path):
+    pages = [(1, "http://a.example/" + "ü" * 50_000, "one"), (2, "http://a.example/?q=" + "x" * 200_000, "two"), (3, "http://a.example/", "three")]
+    folder = str(tmp_path / "long")
+    index = warc.write_bundles(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), folder)
+    got = {r["page_id"]: (unquote(r["url"]), r["payload"].decode()) for r in warc.read_bundles(index, folder).collect()}
+    assert got == {k: (url, html) for k, url, html in pages}
+
+
 def test_empty_table(spark, tmp_path):
     folder = str(tmp_path / "none")
     index = warc.write_bundles(spark.createDataFrame([], "page_id long, url string, html string"), folder)
