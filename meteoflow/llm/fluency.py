@@ -115,10 +115,10 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_fluency(docs: DataFrame, *, text_column: str = "text", share: float = 0.02, rounds: int = 3) -> FluencyModel:
-    """Learn the vocabulary from all documents and the network from a `share` of them, chosen by a hash of the text.
+def fit_fluency(docs: DataFrame, *, text_column: str = "text", rounds: int = 3) -> FluencyModel:
+    """Learn the vocabulary and the network from the whole texts of all documents.
 
-    In each round every partition of the sample trains the network on its texts, and the results are
+    In each round every partition trains the network on its texts, and the results are
     averaged by their number of words. Null and empty texts teach nothing; without any word, all words
     are as likely.
     """
@@ -134,9 +134,6 @@ def fit_fluency(docs: DataFrame, *, text_column: str = "text", share: float = 0.
     np.subtract.at(kinds, (top & np.uint64(BUCKETS - 1)).astype(int), 1)
     vocabulary = Vocabulary(np.sort(top), np.log(np.maximum(kinds, 1)))
 
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    chosen.write.parquet(f"{work}/sample")
-    sample = spark.read.parquet(f"{work}/sample")
     network = WindowNetwork()
     for _ in range(rounds):
         start = network.flat
@@ -157,7 +154,7 @@ def fit_fluency(docs: DataFrame, *, text_column: str = "text", share: float = 0.
             mean = np.average(parts, axis=0, weights=rows["n"].to_numpy()).astype(np.float32)
             return pa.table({"chunk": rows["chunk"][:1], "part": pa.array([mean.tobytes()], pa.binary())})
 
-        parts = sample.mapInArrow(trained, "chunk int, n long, part binary").groupBy("chunk").applyInArrow(averaged, "chunk int, part binary").collect()
+        parts = texts.mapInArrow(trained, "chunk int, n long, part binary").groupBy("chunk").applyInArrow(averaged, "chunk int, part binary").collect()
         if not parts:
             return FluencyModel(vocabulary, np.zeros_like(start))
         network = WindowNetwork(np.concatenate([np.frombuffer(r["part"], np.float32) for r in sorted(parts)]))

@@ -29,7 +29,7 @@ def test_text_in_order_scores_above_shuffled_text(spark):
     rng = random.Random(2)
     phrases = ["one two three four five", "red green blue", "up down left right", "north east south west"]
     texts = [" ".join(rng.choices(phrases, k=30)) for _ in range(300)]
-    model = fit_fluency(spark.createDataFrame([(t,) for t in texts], "text string").repartition(4), share=1.0)
+    model = fit_fluency(spark.createDataFrame([(t,) for t in texts], "text string").repartition(4))
     held_out = [" ".join(rng.choices(phrases, k=30)) for _ in range(20)]
     pairs = [(t, " ".join(rng.sample(t.split(), len(t.split())))) for t in held_out]
     docs = spark.createDataFrame(pairs, "good string, bad string")
@@ -40,6 +40,13 @@ def test_text_in_order_scores_above_shuffled_text(spark):
     assert got[:3] == [(0, 0.0)] * 3 and got[3][0] == 100_000 and got[4][1] < 0
 
 
+def test_every_text_teaches(spark):
+    for text in ("one two three four five " * 40, "red green blue " * 60, "up down left right " * 50):
+        docs = spark.createDataFrame([(text,)], "text string")
+        (score,) = docs.select(pseudo_likelihood(fit_fluency(docs), F.col("text"))).first()
+        assert score["log_likelihood"] > -0.9 * np.log(256) * score["n_words"]
+
+
 def test_empty_corpus(spark):
     model = fit_fluency(spark.createDataFrame([], "text string"))
     (score,) = spark.createDataFrame([("a b",)], "text string").select(pseudo_likelihood(model, F.col("text"))).first()
