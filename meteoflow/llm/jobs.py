@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.llm.bpe import decode_tokens, encode_texts, read_ranks
+from meteoflow.llm.divergence import source_divergence
 from meteoflow.llm.fluency import fit_fluency, pseudo_likelihood
 from meteoflow.llm.language import fit_language, predict_language
 from meteoflow.llm.mixing import mix_documents
+from meteoflow.llm.near import near_duplicates
 from meteoflow.llm.neighbours import nearest_neighbours
 from meteoflow.llm.personal import with_surrogates
+from meteoflow.llm.phrases import collocations
 from meteoflow.llm.quality import apply_line_rules
 from meteoflow.llm.secrets import KINDS, PATTERN_KINDS, secret_spans
 from meteoflow.llm.similar import similar_documents
@@ -112,3 +115,18 @@ def documents_with_surrogates(spark: SparkSession, root: str, key: str = "meteof
     """Every document with its personal data replaced, and where the surrogates stand. Keep `key` secret in earnest use."""
     docs = _table(spark, root, "documents")
     return docs.select("doc_id", with_surrogates(F.col("text"), key).alias("new")).select("doc_id", "new.text", "new.spans")
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that set each one off."""
+    return source_divergence(_table(spark, root, "documents"))
+
+
+def surprising_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most surprisingly."""
+    return collocations(_table(spark, root, "documents"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near copies (80 % of their four-word shingles), one of which is kept."""
+    return near_duplicates(_table(spark, root, "documents"), width=4)
