@@ -1,4 +1,4 @@
-"""Near-duplicate documents by MinHash: bands propose pairs, odd sketches screen them, whole shingle sets decide."""
+"""Near-duplicate documents by MinHash: bands gather likely sets, odd sketches screen them, whole shingle sets decide."""
 
 from __future__ import annotations
 
@@ -6,24 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.marks import mark, marked
-from meteoflow.llm.shingles import mix, shingle_sets
+from meteoflow.llm.shingles import shingle_sets
+from meteoflow.llm.similar import link_clusters, set_id
 from meteoflow.llm.sketches import band_keys, band_rows, most_bits, odd_sketch, samples
 from meteoflow.operators.components import connected_components
 from meteoflow.workspace import run_folder, stored
 
-#: Sets of a bucket that are screened against as many others at a time.
-BLOCK_SETS = 2048
-#: Sets that are compared with one hub at a time, and shingles of one task's group.
-HUB_SETS, GROUP_SHINGLES = 512, 1 << 21
-
-
-def set_id(shingles: np.ndarray) -> int:
-    """A 63-bit hash of a whole set."""
-    return int(np.bitwise_xor.reduce(mix(shingles + np.uint64(len(shingles)))) >> np.uint64(1))
+#: Sets of a bucket that are screened at a time.
+BUCKET_SETS = 4096
+#: A cluster is compared in blocks of about so many shingles and at most so many sets.
+BLOCK_SHINGLES, BLOCK_SETS = 1 << 20, 1024
 
 
 def sketch_documents(texts: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -49,23 +45,56 @@ def sketch_documents(texts: DataFrame, width: int, similarity: float) -> DataFra
     return texts.mapInArrow(sketched, "id long, n long, set_id long, keys array<long>, sketch array<long>")
 
 
-def _bits_apart(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+def reach(sketches: np.ndarray, most: int) -> np.ndarray:
+    """For each sketch, the first one that it reaches over steps of at most `most` different bits.
+
+    A sketch is compared only with those that nothing has reached yet, so groups of near copies cost little.
+    """
+    first = np.arange(len(sketches))
+    left = first.copy()
+    while len(left):
+        start, left = left[0], left[1:]
+        queue = [start]
+        while queue and len(left):
+            near = np.bitwise_count(sketches[left] ^ sketches[queue.pop()]).sum(axis=1) <= most
+            first[left[near]] = start
+            queue += left[near].tolist()
+            left = left[~near]
+    return first
+
+
+def screen_buckets(members: DataFrame, most: int) -> DataFrame:
+    """Edges (a, b) that join the sets of each bucket whose sketches differ in at most `most` bits, directly or in steps.
+
+    `members` has key, set_id and sketch. Large buckets are dealt in blocks, of which every two meet.
+    """
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BUCKET_SETS).cast("int").alias("blocks"))
+    dealt = (members.join(sizes, "key").select("*", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("own"))
+             .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
+    # Small buckets share groups.
+    group = F.when(F.col("blocks") == 1, F.pmod("key", F.lit(4096))).otherwise(F.col("key")).alias("bin")
+
+    def screened(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("key", "ascending"), ("set_id", "ascending")]).combine_chunks()
+        key, ids = rows["key"].to_numpy(), rows["set_id"].to_numpy()
+        sketch = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1).view(np.uint64)
+        edges = [*np.flatnonzero(np.append(True, key[1:] != key[:-1])).tolist(), len(key)]
+        found = np.concatenate([a + reach(sketch[a:b], most) for a, b in zip(edges[:-1], edges[1:], strict=True)])
+        joined = ids[found] != ids
+        return pa.table({"a": ids[found][joined], "b": ids[joined]})
+
+    return (dealt.select(group, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "set_id", "sketch")
+            .groupBy("bin", "i", "j").applyInArrow(screened, "a long, b long").distinct())
 
 
-def confirm(texts: DataFrame, pairs: DataFrame, sizes: DataFrame, width: int, p: int, q: int) -> DataFrame:
-    """Those of the pairs (a, b) of set ids whose shingle sets have a Jaccard similarity of p/q or more.
+def compare_clusters(texts: DataFrame, clusters: DataFrame, width: int, p: int, q: int) -> DataFrame:
+    """Edges (a, b) that join the sets of each cluster whose shingles have a Jaccard similarity of p/q or more, directly or in steps.
 
-    `sizes` has set_id and n. Each set `a` is a hub that meets its partners in groups of bounded size.
+    `clusters` has set_id, cluster and n, the size of the set. The shingles are read from the texts (text).
     """
-    spark = texts.sparkSession
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / HUB_SETS).alias("parts"))
-    dealt = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
-    needed = stored(dealt.select("a", "part", F.col("b").alias("set_id"), F.lit(False).alias("hub"))
-                    .union(dealt.select("a", "part", F.col("a").alias("set_id"), F.lit(True).alias("hub")).distinct())
-                    .join(sizes, "set_id"), "needed")
-    groups = (needed.agg(F.sum("n")).first()[0] or 0) // GROUP_SHINGLES + 1
-    shared = spark.sparkContext.broadcast(mark(needed, "set_id"))
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
+    groups = (clusters.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    shared = texts.sparkSession.sparkContext.broadcast(mark(clusters, "set_id"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -77,59 +106,15 @@ def confirm(texts: DataFrame, pairs: DataFrame, sizes: DataFrame, width: int, p:
                     found[own] = shingles.view(np.int64)
             yield pa.record_batch({"set_id": pa.array(found, pa.int64()), "shingles": pa.array(found.values(), pa.list_(pa.int64()))})
 
-    def compared(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("a", "ascending"), ("part", "ascending"), ("hub", "descending")]).combine_chunks()
-        a, part, hub, ids = (rows[c].to_numpy() for c in ("a", "part", "hub", "set_id"))
-        shingles = rows["shingles"].combine_chunks()
-        sizes, tokens = shingles.value_lengths().to_numpy().astype(np.int64), shingles.flatten().to_numpy().view(np.uint64)
-        starts = np.append(0, np.cumsum(sizes))
-        edges = [*np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (part[1:] != part[:-1]))[: len(a)]).tolist(), len(a)]
-        links = np.zeros(len(a), bool)
-        for first, last in zip(edges[:-1], edges[1:], strict=True):
-            own = tokens[starts[first] : starts[first + 1]]
-            other = tokens[starts[first] : starts[last]]
-            common = own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other
-            count = np.add.reduceat(common.astype(np.int64), starts[first:last] - starts[first])
-            links[first:last] = (p + q) * count >= p * (len(own) + sizes[first:last])
-        links &= ~hub
-        return pa.table({"a": a[links], "b": ids[links]})
-
-    found = texts.select("text").mapInArrow(hashed, "set_id long, shingles array<long>")
-    group = F.pmod(F.xxhash64("a", "part"), F.lit(groups)).alias("group")
-    return (found.join(needed.drop("n"), "set_id").select(group, "a", "part", "hub", "set_id", "shingles")
-            .groupBy("group").applyInArrow(compared, "a long, b long").distinct())
-
-
-def screen_buckets(members: DataFrame, most: int) -> DataFrame:
-    """Pairs (a, b) of sets in a bucket, but not in one component, whose sketches differ in at most `most` bits.
-
-    `members` has key, set_id, component and sketch. Large buckets are dealt in blocks, of which every two meet.
-    """
-    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("own")
-    dealt = members.join(sizes, "key").select("*", own).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    small = F.when(F.col("blocks") == 1, F.pmod("key", F.lit(1024))).otherwise(F.col("key"))
-
-    def screened(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("key").combine_chunks()
-        key, ids, component, side = (rows[c].to_numpy() for c in ("key", "set_id", "component", "side"))
-        sketch = rows["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
-        edges = [*np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)]).tolist(), len(key)]
-        a, b = [ids[:0]], [ids[:0]]
-        for first, last in zip(edges[:-1], edges[1:], strict=True):
-            for k in range(first, last - 1):
-                rest = slice(k + 1, last)
-                other = (component[rest] != component[k]) & ((side[rest] != side[k]) | (side[k] == 0))
-                near = np.flatnonzero(other)
-                near = near[np.bitwise_count(sketch[rest][near] ^ sketch[k]).sum(axis=1) <= most] + k + 1
-                a.append(np.full(len(near), ids[k]))
-                b.append(ids[near])
-        a, b = np.concatenate(a), np.concatenate(b)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    return (dealt.select(small.alias("bin"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                         F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "key", "set_id", "component", "sketch")
-            .groupBy("bin", "i", "j").applyInArrow(screened, "a long, b long").distinct())
+    # Small clusters share groups; each pair of blocks of a large one is a group.
+    places = clusters.join(blocks, "cluster").select(
+        "set_id", "cluster", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+        F.when(F.col("blocks") > 1, F.col("cluster")).otherwise(-1 - F.pmod(F.xxhash64("cluster"), F.lit(groups))).alias("bin"))
+    dealt = texts.select("text").mapInArrow(hashed, "set_id long, shingles array<long>").join(places, "set_id").select(
+        "bin", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "set_id", F.lit(1).alias("copies"), "shingles")
+    return link_clusters(dealt, p, q).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -142,9 +127,8 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80, id_co
     rows that repeat the smallest id all are kept. A null id is reached only where no other is, and
     then kept. Other columns of `docs` are ignored; an empty table gives no rows.
 
-    Bands miss a pair at the limit of similarity with a chance of 10^-8. First every set of a bucket
-    meets the smallest one; most copies join a component so. Only sets of different components are then
-    compared with each other.
+    Bands miss a pair at the limit of similarity with a chance of 10^-8. Sets of a bucket with like
+    sketches form clusters, and all sets of a cluster are compared exactly, in blocks.
     """
     work = run_folder(docs.sparkSession, "near")
     p, q, similarity = percent, 100, percent / 100
@@ -154,20 +138,12 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80, id_co
     sets = members.where("n > 0").groupBy("set_id").agg(F.min("id").alias("first"), F.first("n").alias("n"))
     sketches = members.where("sketch is not null").groupBy("set_id").agg(F.first("sketch").alias("sketch"))
     keyed = members.select("set_id", F.explode("keys").alias("key"))
-    buckets = keyed.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a < last").select("key", "a")
-    crowded = stored(keyed.join(buckets, "key").select("key", "a", "set_id").distinct(), "buckets")
-
-    met = crowded.where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
-    near = stored(met.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-            .where(_bits_apart("sketch_a", "sketch_b") <= most_bits(similarity)).select("a", "b"), "pairs")
-    links = stored(confirm(texts, near, sets.select("set_id", "n"), width, p, q), "links")
-    components = stored(connected_components(links), "components")
-
-    placed = (crowded.select("key", "set_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .select("key", "set_id", F.coalesce("component", "set_id").alias("component")))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    rest = stored(screen_buckets(placed.join(mixed, "key").join(sketches, "set_id"), most_bits(similarity)).join(near, ["a", "b"], "left_anti"), "rest")
-    links = links.union(confirm(texts, rest, sets.select("set_id", "n"), width, p, q))
+    buckets = keyed.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
+    crowded = keyed.join(buckets, "key").distinct().join(sketches, "set_id")
+    near = stored(screen_buckets(crowded, most_bits(similarity)), "edges")
+    clusters = stored(connected_components(near).select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+                      .join(sets.select("set_id", "n"), "set_id"), "clusters")
+    links = stored(compare_clusters(texts, clusters, width, p, q), "links")
     components = connected_components(links).withColumnRenamed("node", "set_id")
 
     known = sets.join(components, "set_id", "left").select("set_id", "first", F.coalesce("component", "set_id").alias("component"))

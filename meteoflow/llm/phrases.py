@@ -24,7 +24,9 @@ from meteoflow.workspace import stored
 LONGEST = 5
 ROUNDS = ((1,), (2,), (3, 4, 5))
 #: Words of one shard.
-SHARD_WORDS = 1 << 22
+SHARD_WORDS = 1 << 21
+#: Phrases that a task writes out at a time.
+SENT_PHRASES = 1 << 14
 
 _BYTES = np.arange(256, dtype=np.uint64)
 #: Bytes between words, and those that also end a piece: . , ; : ! ? and line breaks.
@@ -189,7 +191,8 @@ def count_marked(docs: DataFrame, marks) -> DataFrame:
 
             grow(shard, choose)
             names = pa.array(shard.langs, pa.string())
-            for length, at, counts in found:
+            parts = ((length, at[k : k + SENT_PHRASES], counts[k : k + SENT_PHRASES]) for length, at, counts in found for k in range(0, len(at), SENT_PHRASES))
+            for length, at, counts in parts:
                 words = [[shard.data[a:b] for a, b in zip(shard.first[at + k].tolist(), shard.end[at + k].tolist(), strict=True)] for k in range(length)]
                 phrases = pa.array(map(b" ".join, zip(*words, strict=True)), pa.binary()).cast(pa.string())
                 yield pa.record_batch({"lang": names.take(pa.array(shard.lang[at])), "phrase": phrases, "size": np.full(len(at), length, np.int32), "n": counts})

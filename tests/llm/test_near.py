@@ -11,16 +11,16 @@ from tests.llm.test_similar import DOCS, brute_force, made_up_documents
 
 @pytest.mark.parametrize(("width", "percent"), [(4, 80), (3, 90)])
 def test_equals_brute_force(spark, width, percent, monkeypatch):
-    monkeypatch.setattr(near, "BLOCK_SETS", 3)  # several blocks a bucket
-    monkeypatch.setattr(near, "HUB_SETS", 2)
+    monkeypatch.setattr(near, "BUCKET_SETS", 3)  # several blocks a bucket and a cluster
+    monkeypatch.setattr(near, "BLOCK_SETS", 4)
     rows = made_up_documents(percent)
     got = near.near_duplicates(spark.createDataFrame(rows, DOCS).repartition(5), width=width, percent=percent).collect()
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=str) == sorted((r[:3] for r in brute_force(rows, width, percent)), key=str)
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
-def test_sets_of_different_components_are_compared(spark):
-    """a reaches c only over b, and the hub of each bucket may be any of them."""
+def test_chain_of_copies(spark):
+    """The ends are joined only over the texts between them."""
     words = [f"w{k}" for k in range(103)]
     chain = [" ".join(words[k : k + 83]) for k in range(0, 21, 5)]  # neighbours share 75 of 85 shingles
     rows = [(k, text, None, None) for k, text in enumerate(chain)]
