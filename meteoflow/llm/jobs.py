@@ -34,7 +34,7 @@ def similar_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
-    judged = apply_line_rules(_table(spark, root, "documents"))
+    judged = apply_line_rules(_table(spark, root, "documents"), clean=False)
     return judged.select("doc_id", *[f"quality.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")])
 

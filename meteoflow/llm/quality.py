@@ -99,7 +99,7 @@ def frequent_lines(docs: DataFrame, *, least: int = 10) -> DataFrame:
 
 
 def apply_line_rules(docs: DataFrame, *, text_column: str = "text", host_column: str = "source",
-                     least: int = 10, remaining: float = 0.5, min_words: int = 10) -> DataFrame:
+                     least: int = 10, remaining: float = 0.5, min_words: int = 10, clean: bool = True) -> DataFrame:
     """Judge every document, with its host's frequent lines taken out.
 
     Returns the rows of `docs` with a struct `quality` (a column of that name is replaced): n_words,
@@ -107,17 +107,17 @@ def apply_line_rules(docs: DataFrame, *, text_column: str = "text", host_column:
     without frequent lines. base_failed: fewer than `min_words` words, or over 20 % of them in
     repeated windows of five. kept: not base_failed, and clean_text has at least `min_words` words
     and the `remaining` share of all. A null or empty text has no words and fails; a null host is a
-    host of its own; repeated rows are judged alike.
+    host of its own; repeated rows are judged alike. Without `clean`, the result has neither the text
+    nor clean_text, and no text is shuffled.
     """
-    kept = [c for c in docs.columns if c != "quality"]
+    kept = [c for c in docs.columns if c != "quality" and (clean or c != text_column)]
     rows = docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), F.col(host_column).alias("host"),
                        F.coalesce(text_column, F.lit("")).alias("text"))
     frequent = frequent_lines(rows.select("host", "text"), least=least).withColumnsRenamed({"host": "at", "copy": "of"})
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(SPACES)) != "")
-    # All counts are taken before the join, so that it moves texts only where clean_text is used.
     counted = rows.select(
-        "row", "host", "text", F.xxhash64("text").alias("copy"),
+        "row", "host", *(["text"] if clean else []), F.xxhash64("text").alias("copy"),
         _let(_words(text), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _repeated_words(w).alias("n_repeat_words"))).alias("w"),
         F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
@@ -131,4 +131,4 @@ def apply_line_rules(docs: DataFrame, *, text_column: str = "text", host_column:
     enough = (left >= min_words) & (left >= remaining * F.col("w.n_words"))
     return judged.select("row.*", F.struct(
         "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
-        failed.alias("base_failed"), (~failed & enough).alias("kept"), cleaned.alias("clean_text")).alias("quality"))
+        failed.alias("base_failed"), (~failed & enough).alias("kept"), *([cleaned.alias("clean_text")] if clean else [])).alias("quality"))

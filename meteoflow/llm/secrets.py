@@ -6,7 +6,8 @@ import binascii
 import json
 import re
 from base64 import urlsafe_b64decode
-from collections.abc import Iterator
+from collections.abc import Callable
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -26,6 +27,8 @@ BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
 #: Base64 or hex of 32 characters or more, also over lines. The letter of an escape is no part of it.
 ENCODED = re.compile(rf"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]{{32,}}(?:{BREAK}[A-Za-z0-9+/_-]+)*={{0,2}}")
 
+SSH_MAGIC = b"openssh-key-v1\0"
+
 
 def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
     """Tag, start and end of the contents of the DER element at `at`, if it lies within `data`."""
@@ -54,7 +57,7 @@ def _children(data: bytes, start: int, end: int) -> list[tuple[int, int, int]]:
 
 def is_private_key(data: bytes) -> bool:
     """Whether `data` is an OpenSSH private key, or a DER one (PKCS#1, PKCS#8, SEC 1 or DSA) whose nested lengths agree."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(SSH_MAGIC):
         return True
     outer = _element(data, 0)
     if outer is None or outer[0] != 0x30 or outer[2] != len(data):
@@ -78,16 +81,64 @@ def is_token_header(part: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _decoded(run: str) -> Iterator[bytes]:
-    """What a run of characters may encode."""
-    run = re.sub(BREAK, "", run)
-    if len(run) % 2 == 0 and re.fullmatch("[0-9a-fA-F]+", run):
-        yield bytes.fromhex(run)
-    if len(body := run.rstrip("=")) % 4 != 1:
-        try:
-            yield binascii.a2b_base64(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4))
-        except binascii.Error:
-            return
+def _decode(run: str, base: int) -> bytes | None:
+    """What a run of hex (base 16) or base64 characters encodes, as far as whole groups of it go."""
+    if base == 16:
+        run = re.match("(?:[0-9a-fA-F]{2})*", run)[0]
+        return bytes.fromhex(run)
+    try:
+        return binascii.a2b_base64(run[: len(run) // 4 * 4].replace("-", "+").replace("_", "/"))
+    except binascii.Error:
+        return None
+
+
+def _key_size(data: bytes, decode: Callable[[], bytes | None]) -> int:
+    """Bytes of the key that begins with `data`, from the lengths that it states; 0 if no key begins so.
+
+    `decode` gives all that follows, which only the parts of an OpenSSH key need.
+    """
+    if data.startswith(SSH_MAGIC):
+        data, at, parts = decode() or b"", len(SSH_MAGIC), 3  # cipher, key derivation and its options
+        for step in range(2):
+            for _ in range(parts):
+                at += 4 + int.from_bytes(data[at : at + 4], "big")
+            if step == 0:  # then the public keys and the private part
+                parts, at = min(int.from_bytes(data[at : at + 4], "big"), len(data)) + 1, at + 4
+        return at
+    if len(data) < 6 or data[0] != 0x30:
+        return 0
+    if not data[1] & 0x80:
+        return 2 + data[1]
+    octets = data[1] & 0x7F
+    return 2 + octets + int.from_bytes(data[2 : 2 + octets], "big") if 1 <= octets <= 4 else 0
+
+
+def key_end(text: str, start: int, end: int) -> int | None:
+    """Where the private key ends that begins at `start`, if one does and it lies before `end`.
+
+    The first bytes state its length, so only the key itself is decoded, however much encoded text follows.
+    """
+    head = re.sub(BREAK, "", text[start : min(end, start + 64)])
+    for base in (16, 64):
+        first = _decode(head[:32], base)
+        size = _key_size(first, lambda base=base: _decode(re.sub(BREAK, "", text[start:end]).rstrip("="), base)) if first else 0
+        left = size * 2 if base == 16 else -(-size * 4 // 3)
+        if not size or left > end - start:
+            continue
+        parts, at = [], start
+        for stop, after in chain((m.span() for m in re.finditer(BREAK, text[start:end])), [(end - start, end - start)]):
+            part = text[at : min(start + stop, at + left)]
+            parts.append(part)
+            left -= len(part)
+            if not left:
+                at += len(part)
+                break
+            at = start + after
+        run = "".join(parts)
+        data = _decode(run + "A" * (-len(run) % 4), base)
+        if not left and data and is_private_key(data[:size]):
+            return at + len(re.match("={0,2}", text[at : min(end, at + 2)])[0])
+    return None
 
 
 def find_secrets(text: str) -> list[tuple[int, str, int]]:
@@ -98,9 +149,7 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     found += [(m.start(), 3, m.end()) for m in SIGNED.finditer(text) if is_token_header(m[1])]
     for m in ENCODED.finditer(text):
-        # Lines that follow a key may look encoded too: take the longest run of lines that is a key.
-        ends = [m.end(), *(m.start() + k.start() for k in re.finditer(BREAK, m[0]))]
-        end = next((e for e in sorted(ends, reverse=True) if any(map(is_private_key, _decoded(text[m.start() : e])))), None)
+        end = key_end(text, m.start(), m.end())
         if end is not None:
             found.append((m.start(), 4, end))
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]

@@ -4,8 +4,9 @@ Two sets of sizes r <= s with a Jaccard similarity of at least p/q differ in at
 (r + s)(q - p)/(q + p) shingles. Sets are banded by size, so that linked ones lie in the same or in
 neighbouring bands. A band deals all possible shingles to segments by hash; when it has more segments
 than linked sets can have differences, some segment holds the same subset of both (the pigeonhole).
-Hashes of these subsets are the join keys. Sets that share a key fall into clusters, and inside each
-cluster every pair is compared exactly.
+Hashes of these subsets are the join keys. Unrelated sets share keys too where many texts hold the
+same passage; sketches tell most of them apart. Sets that share a key and are alike by their sketches
+fall into clusters, and inside each cluster every pair is compared exactly.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.llm.buckets import screen_buckets
 from meteoflow.llm.shingles import mix, shingle_sets
+from meteoflow.llm.sketches import most_bits, odd_sketch, samples
 from meteoflow.operators.components import connected_components
-from meteoflow.workspace import run_folder
+from meteoflow.workspace import run_folder, stored
 
 #: Cost of comparing two sets that only seem alike, counted in join keys.
 COMPARE_COST = 20
@@ -182,12 +185,19 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80,
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}  # a task sketches copies once
         for batch in batches:
-            own = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch["text"], width)]
-            yield pa.record_batch({"id": batch["id"], "n": pa.array([n for n, _ in own], pa.int64()),
-                                   "set_id": pa.array([i for _, i in own], pa.int64())})
+            sizes, ids, sketches = [], [], []
+            for s in shingle_sets(batch["text"], width):
+                own = set_id(s) if len(s) else None
+                sizes.append(len(s))
+                ids.append(own)
+                sketches.append(None if own in seen else odd_sketch(samples(s)))
+                seen.add(own)
+            yield pa.record_batch({"id": batch["id"], "n": pa.array(sizes, pa.int64()), "set_id": pa.array(ids, pa.int64()),
+                                   "sketch": pa.array(sketches, pa.list_(pa.int64()))})
 
-    texts.mapInArrow(measured, "id long, n long, set_id long").write.parquet(f"{work}/documents")
+    texts.mapInArrow(measured, "id long, n long, set_id long, sketch array<long>").write.parquet(f"{work}/documents")
     members = spark.read.parquet(f"{work}/documents")
     sets = members.where("n > 0").groupBy("set_id").agg(
         F.min("id").alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"))
@@ -213,10 +223,13 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80,
                         owners.append(np.full(len(keys[-1]), own, np.int64))
             yield pa.record_batch({"key": np.concatenate(keys).view(np.int64), "set_id": np.concatenate(owners)})
 
-    first = F.expr("min(set_id) over (partition by key)")
-    (texts.select("text").mapInArrow(keyed, "key long, set_id long")
-     .select(F.col("set_id").alias("a"), first.alias("b")).where("a <> b").distinct()
-     .write.parquet(f"{work}/candidates"))
+    # Keys with the same sets are screened once.
+    sharing = [F.expr(f"{end}(set_id) over (partition by key)").alias(end) for end in ("min", "max")]
+    sketches = members.where("sketch is not null").groupBy("set_id").agg(F.first("sketch").alias("sketch"))
+    crowded = (texts.select("text").mapInArrow(keyed, "key long, set_id long")
+               .select("set_id", *sharing, F.expr("bit_xor(xxhash64(set_id)) over (partition by key)").alias("all"))
+               .where("min < max").select(F.xxhash64("min", "max", "all").alias("key"), "set_id").distinct())
+    screen_buckets(stored(crowded.join(sketches, "set_id"), "crowded"), most_bits(p / q)).write.parquet(f"{work}/candidates")
     clusters = connected_components(spark.read.parquet(f"{work}/candidates")).withColumnRenamed("component", "cluster")
     (sets.join(clusters, F.col("node") == F.col("set_id")).select("set_id", "cluster", "copies", "n")
      .write.parquet(f"{work}/clusters"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from meteoflow.llm import near, sketches
+from meteoflow.llm import buckets, near, sketches
 from tests.llm.test_similar import DOCS, brute_force, made_up_documents
 
 
 @pytest.mark.parametrize(("width", "percent"), [(4, 80), (3, 90)])
 def test_equals_brute_force(spark, width, percent, monkeypatch):
-    monkeypatch.setattr(near, "BUCKET_SETS", 3)  # several blocks a bucket and a cluster
+    monkeypatch.setattr(buckets, "BUCKET_SETS", 3)  # several blocks a bucket and a cluster
     monkeypatch.setattr(near, "BLOCK_SETS", 4)
     rows = made_up_documents(percent)
     got = near.near_duplicates(spark.createDataFrame(rows, DOCS).repartition(5), width=width, percent=percent).collect()

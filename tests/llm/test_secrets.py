@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import json
+import random
 import re
+import time
 
 from meteoflow.llm.secrets import find_secrets, is_private_key, secret_spans
 
@@ -17,6 +19,7 @@ def der(tag, *parts):
 
 RSA = der(0x30, der(2, b"\0"), *[der(2, bytes(range(1, 60))) for _ in range(8)])
 PKCS8 = der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2a\x86\x48"), der(5)), der(4, RSA))
+SSH = b"openssh-key-v1\0" + b"\0\0\0\4none" * 2 + bytes(4) + b"\0\0\0\1" + b"\0\0\0\x20" + bytes(32) + b"\0\0\0\x4b" + bytes(75)
 EC = der(0x30, der(2, b"\1"), der(4, bytes(32)))
 
 
@@ -30,7 +33,7 @@ def plain(text):
 
 
 def test_keys_are_confirmed_by_their_structure():
-    for key in (RSA, PKCS8, EC, b"openssh-key-v1\0" + bytes(40)):
+    for key in (RSA, PKCS8, EC, SSH):
         assert is_private_key(key)
         line = base64.b64encode(key).decode()
         wrapped = "\n".join(line[i:i + 64] for i in range(0, len(line), 64))
@@ -50,6 +53,26 @@ def test_keys_in_json_and_indented_text():
         assert text[found[0]:].startswith(lines[1]) and text[:found[2]].endswith(lines[-3])
 
 
+def test_keys_end_where_their_lengths_say():
+    """Encoded text and dashes after a key, with or without padding, are no part of it."""
+    for key in (RSA, PKCS8, EC, SSH):
+        line = base64.b64encode(key).decode()
+        lines = [line[i:i + 70] for i in range(0, len(line), 70)]
+        text = "\n".join(["-----BEGIN KEY-----", *lines, "-----END KEY-----", "QUJD" * 20])
+        (found,) = [s for s in find_secrets(text) if s[1] == "key"]
+        assert text[found[0]:found[2]] == "\n".join(lines)
+
+
+def test_long_attachments_take_seconds():
+    """Encoded text of 10 MB, in lines and in one piece, with a key after it."""
+    data = base64.b64encode(random.Random(4).randbytes(5_000_000)).decode()
+    key = base64.b64encode(PKCS8).decode()
+    text = "\n".join(data[i:i + 76] for i in range(0, len(data), 76)) + f"\n\n{data}\n--- {key}"
+    start = time.monotonic()
+    found = [s for s in find_secrets(text) if s[1] == "key"]
+    assert (len(text) - len(key), "key", len(text)) in found and time.monotonic() - start < 20
+
+
 def test_signed_tokens_need_a_header_with_an_algorithm():
     def part(x):
         return base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
