@@ -28,7 +28,7 @@ def great_circle_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM):
     return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def _in_cells(places: DataFrame, km: float) -> DataFrame:
+def in_cells(places: DataFrame, km: float) -> DataFrame:
     """Each located place (name, lat, lon) with its grid cell, whose diagonal is just under ``km``."""
     edge = 2 * math.sin(km / (2 * EARTH_RADIUS_KM)) / math.sqrt(3) * (1 - 1e-9)
     lat, lon = F.radians("lat"), F.radians("lon")
@@ -40,7 +40,7 @@ def _in_cells(places: DataFrame, km: float) -> DataFrame:
 
 def place_links(places: DataFrame, km: float) -> DataFrame:
     """Links (a, b) between place names that join exactly the places chained by steps of at most ``km``."""
-    points = _in_cells(places, km)
+    points = in_cells(places, km)
     cells = points.groupBy("cell").agg(F.min("name").alias("head"))
     within = points.join(cells, "cell").select(F.col("head").alias("a"), F.col("name").alias("b"))
     # Places within the distance are at most two cells apart; half of the directions meet each pair once.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions import jsonpath as J
-from meteoflow.functions.timefmt import epoch_to_instant, iso_local
+from meteoflow.functions.timefmt import epoch_to_instant, iso_local, parse_iso
 from meteoflow.functions.weather import dew_point
 from meteoflow.schemas import FLOAT_COLUMNS, OBSERVATION_COLUMNS
 
@@ -40,17 +40,18 @@ def _iso_epoch(v: Column, path: str) -> Column:
     return iso_local(epoch_to_instant(J.get_long(v, path)))
 
 
-def normalize_current(replies: DataFrame) -> DataFrame:
+def normalize_current(replies: DataFrame, configured_name: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Successful current replies as the 16 fields, stamped with fetch time.
 
-    The district is the payload's name; the dew point is computed from the
-    payload's temperature and humidity.
+    The district is the payload's name, or with ``configured_name`` that of the
+    request, which the backfill looks for; the dew point is computed from the
+    payload's temperature and humidity. ``keep`` names reply columns to carry along.
     """
     v = F.col("v")
-    parsed = successful(replies, "current").select("reply_id", "fetched_at", J.parse(F.col("body")).alias("v"))
+    parsed = successful(replies, "current").select(*dict.fromkeys(("reply_id", "name", "fetched_at", *keep)), J.parse(F.col("body")).alias("v"))
     fields = parsed.select(
-        "reply_id",
-        J.get_string(v, "$.name").alias("district"),
+        "reply_id", *keep,
+        F.col("name").alias("district") if configured_name else J.get_string(v, "$.name").alias("district"),
         iso_local(F.col("fetched_at")).alias("timestamp"),
         _iso_epoch(v, "$.sys.sunrise").alias("sunrise"),
         _iso_epoch(v, "$.sys.sunset").alias("sunset"),
@@ -67,20 +68,21 @@ def normalize_current(replies: DataFrame) -> DataFrame:
     return fields.withColumn("dew_point", dew_point(F.col("temp"), F.col("humidity")))
 
 
-def normalize_historical(replies: DataFrame, root: str = "$") -> DataFrame:
+def normalize_historical(replies: DataFrame, root: str = "$", keep: tuple[str, ...] = ()) -> DataFrame:
     """Successful past-conditions replies as the 16 fields.
 
     Time, sunrise, sunset and dew point come from the payload, found under
     ``root`` (the body itself by default); the district is the configured name.
+    ``keep`` names reply columns to carry along.
     """
     v = F.col("v")
-    parsed = successful(replies, "historical").select("reply_id", "name", J.parse(F.col("body")).alias("v"))
+    parsed = successful(replies, "historical").select(*dict.fromkeys(("reply_id", "name", *keep)), J.parse(F.col("body")).alias("v"))
 
     def at(key: str) -> str:
         return J.join_path(root, key)
 
     return parsed.select(
-        "reply_id",
+        "reply_id", *keep,
         F.col("name").alias("district"),
         _iso_epoch(v, at("dt")).alias("timestamp"),
         _iso_epoch(v, at("sunrise")).alias("sunrise"),
@@ -142,7 +144,13 @@ def first_null_reason() -> Column:
     return F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in OBSERVATION_COLUMNS])
 
 
-def rejects(replies: DataFrame, root: str = "$") -> DataFrame:
+def conforming_readings(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The readings of both feeds' conforming replies under the configured names, with their reply_id and `keep`."""
+    return (conform(normalize_current(replies, configured_name=True, keep=keep))
+            .unionByName(conform(normalize_historical(replies, keep=keep))).withColumn("timestamp", parse_iso(F.col("timestamp"))))
+
+
+def rejects(replies: DataFrame, root: str = "$", configured_name: bool = False) -> DataFrame:
     """Every reply that yields no conforming record, with the first reason.
 
     'status' for a reply other than 200 or a request without an answer (null), 'json' when the body is not a JSON object,
@@ -153,7 +161,7 @@ def rejects(replies: DataFrame, root: str = "$") -> DataFrame:
     ok = successful(replies).select("reply_id", "feed", J.is_object(J.parse(F.col("body"))).alias("is_object"))
     not_json = ok.filter(~F.col("is_object")).select("reply_id", "feed", F.lit("json").alias("reason"))
     objects = successful(replies).select(keep_where(J.is_object(J.parse(F.col("body"))), *map(F.col, replies.columns)))
-    incomplete = (normalize_current(objects).withColumn("feed", F.lit("current"))
+    incomplete = (normalize_current(objects, configured_name).withColumn("feed", F.lit("current"))
                   .unionByName(normalize_historical(objects, root).withColumn("feed", F.lit("historical")))
                   .select(keep_where(~_complete(), F.col("reply_id"), F.col("feed"),
                                      first_null_reason().alias("reason"))))

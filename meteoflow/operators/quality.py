@@ -108,14 +108,14 @@ def already_archived(readings: DataFrame, archive: DataFrame) -> DataFrame:
     """Per local date touched by the raw table: raw rows, raw rows already in
     the merged table, and the merged table's rows of that date.
 
-    Only the merged rows of touched dates, and those stored without a date, are
-    compared. Both tables are counted per distinct row, which combines copies
+    Merged rows are compared by the date of their time, whatever date they are
+    filed under. Both tables are counted per distinct row, which combines copies
     before the shuffle.
     """
     raw = readings.select(*OBSERVATION_COLUMNS)
     day = local_date(F.col("timestamp"))
-    touched = raw.select(F.explode(F.array(day, F.lit(None))).alias("touched")).distinct()
-    merged = archive.join(touched, F.col("date").eqNullSafe(F.col("touched")), "left_semi").select(*OBSERVATION_COLUMNS)
+    touched = raw.select(day.alias("touched")).distinct()
+    merged = archive.select(*OBSERVATION_COLUMNS).join(touched, day.eqNullSafe(F.col("touched")), "left_semi")
     per_date = (raw.withColumns({"raw": F.lit(1), "merged": F.lit(0)})
                 .unionByName(merged.withColumns({"raw": F.lit(0), "merged": F.lit(1)}))
                 .groupBy(*OBSERVATION_COLUMNS).agg(F.sum("raw").alias("raw"), F.max("merged").alias("merged"))

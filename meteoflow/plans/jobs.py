@@ -19,20 +19,21 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions.timefmt import iso_local, local_date
 from meteoflow.functions.weather import dew_point as dew_point_of
-from meteoflow.operators import analytics, avro, backfill, clusters, messages as msg, models, normalize, quality
+from meteoflow.operators import analytics, avro, backfill, clusters, ledgers, messages as msg, models, normalize, quality, series
 from meteoflow.operators import replies as rep
 from meteoflow.operators.observations import history, observations
 from meteoflow.operators.requests import DEFAULT_BASE
 from meteoflow.operators.requests import current_requests as build_current
 from meteoflow.operators.requests import historical_requests as build_historical
-from meteoflow.plans import feeds
+from meteoflow.plans import bootstrap, feeds, repair
+from meteoflow.plans.compaction import read_merged
 from meteoflow.schemas import OBSERVATION_COLUMNS
-from meteoflow.sources.fetch import ReplayTransport
+from meteoflow.sources.fetch import ReplayTransport, one_per_request
 from meteoflow.sources.tables import Warehouse
 from meteoflow.sources.tables import read_raw_table as read_raw_folder
 from meteoflow.sources.topic import publish
 from meteoflow.sources.topic import read_topic as read_topic_folder
-from meteoflow.streaming import changelog, ingest, monitors
+from meteoflow.streaming import changelog, ingest, jumps, monitors
 from meteoflow.workspace import run_folder
 
 
@@ -381,17 +382,19 @@ def historical_backfill(spark: SparkSession, root: str, as_of: dt.datetime = bac
 
 
 def fetch_current(spark: SparkSession, root: str) -> DataFrame:
-    """Responses to one present-conditions request per place, from the recorded log."""
+    """One response to the present-conditions request of every place, from the recorded log; null where none came."""
     w = Warehouse(spark, root)
-    return ReplayTransport(w.replies(), "current").fetch(build_current(w.places(), keep_incomplete=True))
+    requests = build_current(w.places(), keep_incomplete=True)
+    return one_per_request(ReplayTransport(w.replies(), "current").fetch(requests), ["name"])
 
 
 def fetch_historical(spark: SparkSession, root: str, as_of: dt.datetime = backfill.DEFAULT_AS_OF) -> DataFrame:
-    """Responses to every planned (place, slot) request, from the recorded log."""
+    """One response to every planned (place, slot) request, from the recorded log; null where none came."""
     w = Warehouse(spark, root)
     plan = backfill.backfill_plan(w.places(), _marks(w), as_of)
     transport = ReplayTransport(w.replies(), "historical", HISTORICAL_KEYS)
-    return transport.fetch(build_historical(plan, keep_incomplete=True).withColumnRenamed("district", "name"))
+    requests = build_historical(plan, keep_incomplete=True).withColumnRenamed("district", "name")
+    return one_per_request(transport.fetch(requests), ["name", "slot"])
 
 
 def publish_messages(spark: SparkSession, root: str, topic: str = feeds.DEFAULT_TOPIC) -> DataFrame:
@@ -522,3 +525,82 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "quarantine")
     ingest.start_quarantine(_topic_stream(spark, root), f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/out")
+
+
+# Accounts of requests and deliveries ----------------------------------------
+
+def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and local date: accepted readings, those never published, and those never stored."""
+    w = Warehouse(spark, root)
+    return ledgers.delivery_audit(w.replies(), w.messages(), w.readings(), w.archive())
+
+
+def settle_failed_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that gave no reading, settled; recovered readings go to a new file-backed topic.
+
+    The slots to fetch again and the replies that stay failed are written beside the topic.
+    """
+    replies = Warehouse(spark, root).replies()
+    work = run_folder(spark, "settle")
+    ledgers.settle_failed_requests(replies).write.parquet(f"{work}/settled")
+    settled = spark.read.parquet(f"{work}/settled")
+    request = ["name", "feed", "slot"]
+    recovered = ledgers.recovered_replies(replies).join(settled.filter("outcome = 'recovered'"), request, "left_semi")
+    _to_topic(work)(feeds.encode_conforming(recovered).select("value"))
+    settled.filter("outcome = 'refetch'").select(F.col("name").alias("district"), "slot").write.parquet(f"{work}/refetch")
+    failed = replies.join(settled.filter("outcome <> 'recovered'"), request, "left_semi")
+    normalize.rejects(failed).write.parquet(f"{work}/rejects")
+    return settled
+
+
+def feed_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per place: how far backfilled readings differ from polled ones at the same slots."""
+    return ledgers.feed_agreement(Warehouse(spark, root).replies())
+
+
+def poll_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """One response per configured place and run of the current feed, also where none came.
+
+    Failed and unanswered polls are written to a new folder, to be sent again.
+    """
+    w = Warehouse(spark, root)
+    work = run_folder(spark, "polls")
+    ledgers.poll_ledger(w.places(), w.replies()).write.parquet(f"{work}/ledger")
+    ledger = spark.read.parquet(f"{work}/ledger")
+    ledger.filter("outcome <> 'answered'").select("name", "run").write.parquet(f"{work}/resend")
+    return ledger
+
+
+# Series and comparisons over places -----------------------------------------
+
+def regular_series(spark: SparkSession, root: str) -> DataFrame:
+    """A gapless 3-hour series of temperature, humidity and pressure per district."""
+    return series.regular_series(_obs(spark, root))
+
+
+def buddy_check(spark: SparkSession, root: str, limit: float = 2.0) -> DataFrame:
+    """Places whose temperature differs from that of their neighbours at the same time."""
+    return series.buddy_check(_obs(spark, root), Warehouse(spark, root).places(), limit=limit)
+
+
+def stream_temp_jumps(spark: SparkSession, root: str) -> DataFrame:
+    """Stream alerts for readings 5 degrees or more from another of the preceding 3 hours."""
+    work = run_folder(spark, "jumps")
+    jumps.start_jump_alerts(_topic_stream(spark, root), work, f"{work}/checkpoint").awaitTermination()
+    return jumps.alerts(spark, work).select(*jumps.KEY)
+
+
+# Whole stores ----------------------------------------------------------------
+
+def bootstrap_store(spark: SparkSession, root: str) -> DataFrame:
+    """The store that daily polls and backfills build up from nothing over the recorded period."""
+    w = Warehouse(spark, root)
+    return bootstrap.bootstrap_store(w.places(), w.replies(), bootstrap.daily_runs(), f"{run_folder(spark, 'bootstrap')}/rejects")
+
+
+def repair_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The merged table repaired into a new folder: configured names, true dates, no duplicates."""
+    w = Warehouse(spark, root)
+    work = run_folder(spark, "repair")
+    repair.repair_table(w.archive(), w.replies(), w.places(), f"{work}/merged", f"{work}/ambiguous")
+    return read_merged(spark, f"{work}/merged")

@@ -17,6 +17,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -90,8 +92,9 @@ class HttpTransport(CallableTransport):
 class ReplayTransport:
     """Answers requests from a recorded fetch log instead of the network.
 
-    Every recorded reply of the given feed whose request keys match a request
-    is returned once, retries included, however often the request repeats.
+    Every recorded reply of the given feed whose request keys match a request is returned once,
+    retries included, however often the request repeats. A request without a recorded reply
+    keeps a row without status, body and fetch time, so it can be sent again.
     """
 
     def __init__(self, replies: DataFrame, feed: str, keys: dict[str, str] | None = None):
@@ -100,6 +103,17 @@ class ReplayTransport:
         self.keys = keys or {"name": "name"}
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        wanted = requests.select(*[F.col(req).alias(rec) for rec, req in self.keys.items()]).distinct()
         log = self.replies.filter(F.col("feed") == self.feed)
-        return log.join(wanted, list(self.keys), "left_semi")
+        others = [c for c in ("slot", "url") if c in requests.columns and c not in self.keys.values()]
+        asked = requests.groupBy(*[F.col(req).alias(f"asked_{rec}") for rec, req in self.keys.items()]).agg(
+            F.count("*").alias("times"), *[F.min(c).alias(f"asked_{c}") for c in others])
+        same = reduce(and_, [F.col(f"asked_{rec}") == F.col(rec) for rec in self.keys])
+        known = {c: F.col(f"asked_{c}") for c in (*self.keys, *others)} | {"feed": F.lit(self.feed)}
+        return asked.join(log, same, "left").select(*[F.coalesce(c, known[c]).alias(c) if c in known else F.col(c) for c in self.replies.columns])
+
+
+def one_per_request(responses: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest response to each request, told by `keys`; a request that stayed unanswered keeps its row."""
+    rest = [c for c in responses.columns if c not in keys]
+    latest = F.max_by(F.struct(*rest), F.struct(F.col("fetched_at").isNotNull(), "fetched_at", "reply_id")).alias("r")
+    return responses.groupBy(*keys).agg(latest).select(*[c if c in keys else F.col(f"r.{c}") for c in responses.columns])

@@ -7,6 +7,9 @@ in the same layout serves as a file-backed topic for replay and tests.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +66,38 @@ def publish_kafka(values: DataFrame, servers: str, topic: str) -> None:
     """Send values to Kafka; the sink batches and pools producers itself."""
     (values.select("value").write.format("kafka").option("kafka.bootstrap.servers", servers)
      .option("topic", topic).save())
+
+
+@dataclass
+class FileTopic:
+    """A topic kept as a folder of Parquet files."""
+
+    path: str
+    name: str
+
+    def send(self, values: DataFrame) -> None:
+        publish(values, self.path, self.name)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """All messages as a stream; a topic that nothing was sent to is created empty."""
+        try:
+            return read_topic(spark, self.path, stream=True)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            spark.createDataFrame([], MESSAGE_SCHEMA).write.mode("append").parquet(self.path)
+            return read_topic(spark, self.path, stream=True)
+
+
+@dataclass
+class KafkaTopic:
+    """A topic of a Kafka broker."""
+
+    servers: str
+    name: str
+
+    def send(self, values: DataFrame) -> None:
+        publish_kafka(values, self.servers, self.name)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return read_kafka(spark, self.servers, self.name)
