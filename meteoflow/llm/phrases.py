@@ -91,10 +91,13 @@ def read_shards(batches: Iterator[pa.RecordBatch], keep_text: bool = False) -> I
             held.append((codes[at:last][text], hashes, joined, own, *where))
             words, size, at = words + len(hashes), size + len(own), last
             if words >= SHARD_WORDS:
-                yield made()
-                held, words, size = [], 0, 0
+                shard = made()
+                held, words, size = [], 0, 0  # before the shard is used, so that its words are held once
+                yield shard
+                del shard
     if held:
-        yield made()
+        shard, held = made(), []
+        yield shard
 
 
 def _seeds(langs: list[str]) -> np.ndarray:
@@ -165,6 +168,7 @@ def mine_shards(docs: DataFrame, lengths: tuple[int, ...], least: int, totals: d
             yield pa.record_batch({"lang": names, "key": pa.nulls(len(names), pa.int64()), "over": unseen})
             for lang, keys, over in found:
                 yield pa.record_batch({"lang": names.take(pa.array(lang)), "key": keys.view(np.int64), "over": over})
+            del shard, found  # before the next one is read
 
     return docs.mapInArrow(mined, "lang string, key long, over long")
 
@@ -196,6 +200,7 @@ def count_marked(docs: DataFrame, marks) -> DataFrame:
                 words = [[shard.data[a:b] for a, b in zip(shard.first[at + k].tolist(), shard.end[at + k].tolist(), strict=True)] for k in range(length)]
                 phrases = pa.array(map(b" ".join, zip(*words, strict=True)), pa.binary()).cast(pa.string())
                 yield pa.record_batch({"lang": names.take(pa.array(shard.lang[at])), "phrase": phrases, "size": np.full(len(at), length, np.int32), "n": counts})
+            del shard, found, parts
 
     return docs.mapInArrow(counted, "lang string, phrase string, size int, n long")
 
