@@ -1,7 +1,8 @@
 """Score documents by masked pseudo-likelihood with a small window network.
 
-The network predicts each word from the two words on either side of it. A document's score is the
-sum of the log-probabilities of its words, each given the others around it.
+The network predicts the class of each word from the two words on either side of it. A word's probability
+is that of its class times the word's share of the class in the whole corpus. A document's score is the sum
+of the log-probabilities of its words, each given the others around it.
 """
 
 from __future__ import annotations
@@ -26,14 +27,35 @@ PADDING = CLASSES
 #: Shapes of the parameters: context vectors by place and class, hidden bias, output weights and bias.
 SHAPES = ((len(OFFSETS), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
 CHUNK = 8192
+#: Output weights stay within this bound, so that no exponential overflows.
+LIMIT = 1.5
+#: The word counts of shared classes are kept in at most this many entries, by hash.
+MOST_ENTRIES = 1 << 24
 
 
 @dataclass
 class Vocabulary:
-    """Hashes of the frequent words, sorted, and the log of the number of different words in each bucket."""
+    """The classes of words, and how often each class and each word within it occurs.
+
+    `frequent` are the sorted hashes of the words with a class of their own, `class_logs` the logs of the
+    classes' shares of all words. `entry_logs` has, by the last bits of a word's hash, the log of the word's
+    share of its class. One more occurrence than counted is assumed for each, so that unknown words have a share too.
+    """
 
     frequent: np.ndarray
-    bucket_logs: np.ndarray
+    class_logs: np.ndarray
+    entry_logs: np.ndarray
+
+    @classmethod
+    def counted(cls, words: np.ndarray, counts: np.ndarray, entries: np.ndarray) -> Vocabulary:
+        """From the frequent words with their counts, and the counts of all other words by entry."""
+        order = np.argsort(words)
+        classes = np.zeros(CLASSES)
+        classes[: len(words)] = counts[order]
+        shared = entries.reshape(-1, BUCKETS).sum(axis=0)
+        classes[CLASSES - BUCKETS :] = shared
+        shares = np.log((entries + 1) / np.tile(shared + len(entries) // BUCKETS, len(entries) // BUCKETS))
+        return cls(words[order], np.log((classes + 1) / (classes + 1).sum()), shares.astype(np.float32))
 
     def classes(self, hashes: np.ndarray) -> np.ndarray:
         bucket = (CLASSES - BUCKETS + (hashes & np.uint64(BUCKETS - 1))).astype(np.int64)
@@ -42,6 +64,10 @@ class Vocabulary:
         at = np.searchsorted(self.frequent, hashes).clip(max=len(self.frequent) - 1)
         return np.where(self.frequent[at] == hashes, at, bucket)
 
+    def shares(self, hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Log of each word's share of its class."""
+        return np.where(classes < CLASSES - BUCKETS, 0, self.entry_logs[hashes & np.uint64(len(self.entry_logs) - 1)])
+
 
 def padded(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words of several texts in one row with padding around each, and where the words stand in it."""
@@ -61,40 +87,54 @@ class WindowNetwork:
         parts = np.split(self.flat, np.cumsum(sizes)[:-1])
         self.context, self.bias, self.out, self.out_bias = (p.reshape(s) for p, s in zip(parts, SHAPES, strict=True))
 
-    def forward(self, row: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and log-probabilities of all classes at some places of a row of words."""
-        hidden = np.tanh(self.bias + sum(self.context[k][row[places + offset]] for k, offset in enumerate(OFFSETS)))
-        logits = hidden @ self.out + self.out_bias
-        logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    @classmethod
+    def untrained(cls, class_logs: np.ndarray) -> WindowNetwork:
+        """A network that predicts each class by its share of all words, whatever stands around."""
+        network = cls()
+        network.out[:] = 0
+        network.out_bias[:] = class_logs
+        return network
+
+    def forward(self, row: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """At some places of a row of words: hidden values, weights of all classes, and log-probability of the word."""
+        hidden = self.context[0][row[places + OFFSETS[0]]]
+        for k, offset in enumerate(OFFSETS[1:], 1):
+            hidden += self.context[k][row[places + offset]]
+        hidden += self.bias
+        np.tanh(hidden, out=hidden)
+        weights = hidden @ self.out
+        weights += self.out_bias
+        own = weights[np.arange(len(places)), row[places]]
+        np.exp(weights, out=weights)
+        return hidden, weights, own - np.log(weights.sum(axis=1))
 
     def word_logs(self, row: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Log-probability of each word at `places`."""
+        """Log-probability of the class of each word at `places`."""
         parts = [np.empty(0, np.float32)]
         for at in range(0, len(places), 256):  # so few fit the processor's cache
-            part = places[at : at + 256]
-            parts.append(self.forward(row, part)[1][np.arange(len(part)), row[part]])
+            parts.append(self.forward(row, places[at : at + 256])[2])
         return np.concatenate(parts)
 
     def gradient(self, row: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Gradient of the mean log-probability of the words at `places`."""
-        hidden, logs = self.forward(row, places)
-        error = -np.exp(logs)
-        error[np.arange(len(places)), row[places]] += 1
-        error /= len(places)
-        back = (error @ self.out.T) * (1 - hidden**2)
-        context = np.zeros_like(self.context)
-        for k, offset in enumerate(OFFSETS):
-            np.add.at(context[k], row[places + offset], back)
-        return np.concatenate([context.ravel(), back.sum(axis=0), (hidden.T @ error).ravel(), error.sum(axis=0)])
+        hidden, error, _ = self.forward(row, places)
+        error *= (-1 / len(places)) / error.sum(axis=1, keepdims=True)
+        error[np.arange(len(places)), row[places]] += 1 / len(places)
+        back = (error @ self.out.T) * (1 - hidden * hidden)
+        cells, size = np.arange(HIDDEN), (CLASSES + 1) * HIDDEN
+        context = [np.bincount((row[places + offset, None] * HIDDEN + cells).ravel(), back.ravel(), size) for offset in OFFSETS]
+        return np.concatenate([*context, back.sum(axis=0), (hidden.T @ error).ravel(), error.sum(axis=0)], dtype=np.float32)
 
     def train(self, row: np.ndarray, places: np.ndarray, squares: np.ndarray, rate: float = 0.1, batch: int = 256) -> None:
         """One pass over the words in random order; `squares` holds the squared gradients so far (Adagrad)."""
         order = np.random.default_rng(len(places)).permutation(places)
         for at in range(0, len(order), batch):
             step = self.gradient(row, order[at : at + batch])
-            squares += step**2
-            self.flat += rate * step / np.sqrt(squares + 1e-8)
+            squares += step * step
+            step *= rate
+            step /= np.sqrt(squares + np.float32(1e-8))
+            self.flat += step
+            np.clip(self.out, -LIMIT, LIMIT, out=self.out)
 
 
 @dataclass
@@ -115,26 +155,36 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_fluency(docs: DataFrame, *, text_column: str = "text", rounds: int = 3) -> FluencyModel:
+def count_vocabulary(words: DataFrame) -> Vocabulary:
+    """Classes of the words and their shares, from the occurrences of all words (word, n).
+
+    The number of entries grows with the number of different words, to MOST_ENTRIES. Words that share an
+    entry share its probability.
+    """
+    top = words.orderBy(F.desc("n"), "word").limit(CLASSES - BUCKETS).toPandas()
+    size = min(MOST_ENTRIES, max(BUCKETS, 1 << words.count().bit_length()))
+    found = words.groupBy(F.col("word").bitwiseAND(size - 1).alias("entry")).agg(F.sum("n").alias("n")).toArrow()
+    entries = np.zeros(size)
+    entries[found["entry"].to_numpy()] = found["n"].to_numpy()
+    hashes, counts = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    np.subtract.at(entries, hashes & (size - 1), counts)
+    return Vocabulary.counted(hashes.view(np.uint64), counts, entries)
+
+
+def fit_fluency(docs: DataFrame, *, text_column: str = "text", rounds: int = 1) -> FluencyModel:
     """Learn the vocabulary and the network from the whole texts of all documents.
 
-    In each round every partition trains the network on its texts, and the results are
-    averaged by their number of words. Null and empty texts teach nothing; without any word, all words
-    are as likely.
+    The network starts from the classes' shares of all words. In each round every partition trains it on its
+    texts, and the results are averaged by their number of words. A text that is repeated teaches each time.
+    Null and empty texts teach nothing; without any word, all classes are as likely.
     """
     spark = docs.sparkSession
     work = run_folder(spark, "fluency")
     texts = docs.select(F.col(text_column).alias("text"))
     count_words(texts).write.parquet(f"{work}/words")
-    words = spark.read.parquet(f"{work}/words")
-    top = np.array([r["word"] for r in words.orderBy(F.desc("n"), "word").limit(CLASSES - BUCKETS).collect()], np.int64).view(np.uint64)
-    kinds = np.zeros(BUCKETS)
-    for row in words.groupBy(F.col("word").bitwiseAND(BUCKETS - 1).alias("bucket")).count().collect():
-        kinds[row["bucket"]] = row["count"]
-    np.subtract.at(kinds, (top & np.uint64(BUCKETS - 1)).astype(int), 1)
-    vocabulary = Vocabulary(np.sort(top), np.log(np.maximum(kinds, 1)))
-
-    network = WindowNetwork()
+    vocabulary = count_vocabulary(spark.read.parquet(f"{work}/words"))
+
+    network = WindowNetwork.untrained(vocabulary.class_logs)
     for _ in range(rounds):
         start = network.flat
 
@@ -156,7 +206,7 @@ def fit_fluency(docs: DataFrame, *, text_column: str = "text", rounds: int = 3)
 
         parts = texts.mapInArrow(trained, "chunk int, n long, part binary").groupBy("chunk").applyInArrow(averaged, "chunk int, part binary").collect()
         if not parts:
-            return FluencyModel(vocabulary, np.zeros_like(start))
+            break
         network = WindowNetwork(np.concatenate([np.frombuffer(r["part"], np.float32) for r in sorted(parts)]))
     return FluencyModel(vocabulary, network.flat)
 
@@ -167,13 +217,12 @@ def pseudo_likelihood(model: FluencyModel, text: Column) -> Column:
     @F.arrow_udf("struct<n_words: long, log_likelihood: double>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         network = WindowNetwork(model.parameters)
-        spread = np.concatenate([np.zeros(CLASSES - BUCKETS), model.vocabulary.bucket_logs])
         for texts in batches:
             counts, sums = [np.empty(0, np.int64)], [np.empty(0)]
             for hashes, bounds in text_words(texts):
-                row, places = padded(model.vocabulary.classes(hashes), bounds)
-                logs = np.append(0.0, network.word_logs(row, places) - spread[row[places]])
-                total = np.cumsum(logs)
+                classes = model.vocabulary.classes(hashes)
+                logs = network.word_logs(*padded(classes, bounds)) + model.vocabulary.shares(hashes, classes)
+                total = np.cumsum(np.append(0.0, logs))
                 counts.append(np.diff(bounds))
                 sums.append(total[bounds[1:]] - total[bounds[:-1]])
             yield pa.StructArray.from_arrays([pa.array(np.concatenate(counts), pa.int64()), pa.array(np.concatenate(sums))], ["n_words", "log_likelihood"])
