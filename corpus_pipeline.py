@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.llm.bpe import encode_texts, read_ranks
-from meteoflow.llm.jobs import mixed_documents
+from meteoflow.llm.jobs import mixed_documents, surrogate_key
 from meteoflow.llm.personal import with_surrogates
 from meteoflow.llm.quality import apply_line_rules
 from meteoflow.llm.similar import similar_documents
-from meteoflow.workspace import run_folder
+from meteoflow.workspace import run_folder, stored
 
 
 def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
@@ -26,31 +26,37 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that a source repeats across documents, and the documents that fail the rules."""
-    return _with_text(apply_line_rules(docs).where("quality.kept"), F.col("quality.clean_text"), docs.columns)
+    judged = apply_line_rules(docs.withColumnRenamed("quality", "own quality")).where("quality.kept")
+    cleaned = judged.withColumn("text", F.col("quality.clean_text")).drop("quality")
+    return _with_text(cleaned.withColumnRenamed("own quality", "quality"), F.col("text"), docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest doc_id, of each group of copies and near copies.
 
-    Of rows that repeat a doc_id one stays. Rows without a doc_id all stay.
+    Rows that repeat a kept doc_id stay if their texts differ. Rows without a doc_id all stay.
     """
-    groups = similar_documents(docs).groupBy(F.col("doc_id").alias("id")).agg(
-        F.count("*").alias("rows"), F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first"))
-    kept = docs.join(groups.where("first and id is not null"), F.col("doc_id") == F.col("id"))
-    once = kept.where("rows = 1").select(docs.columns)
-    repeated = kept.where("rows > 1").dropDuplicates(["doc_id"]).select(docs.columns)
+    groups = similar_documents(docs).groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"))
+    # Stored, so that Spark knows their size and moves the texts only if they are many.
+    kept = docs.select(F.struct("*").alias("doc")).join(stored(groups.where("first"), "kept"), F.col("doc.doc_id") == F.col("doc_id"))
+    once = kept.where("rows = 1").select("doc.*")
+    repeated = kept.where("rows > 1").select("doc.*").dropDuplicates(["doc_id", "text"])
     return once.union(repeated).union(docs.where("doc_id is null"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates, keyed by SURROGATE_KEY in the environment."""
-    key = os.environ.get("SURROGATE_KEY", "meteoflow")
-    return _with_text(docs, with_surrogates(F.col("text"), key)["text"], docs.columns)
+    """Replace personal data by surrogates, keyed by SURROGATE_KEY in the environment.
+
+    Without it each run draws a key of its own, so that nobody can restore the data, and surrogates differ from run to run.
+    """
+    return _with_text(docs, with_surrogates(F.col("text"), surrogate_key())["text"], docs.columns)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents to flattened shares of sources, languages and topics."""
-    return mixed_documents(docs).select(docs.columns)
+    mixed = mixed_documents(docs.withColumnRenamed("mix", "own mix")).drop("mix")
+    return mixed.withColumnRenamed("own mix", "mix").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

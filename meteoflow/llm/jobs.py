@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,10 +112,15 @@ def sampled_documents(spark: SparkSession, root: str) -> DataFrame:
     return mixed_documents(_table(spark, root, "documents")).select("doc_id", "mix.*")
 
 
-def documents_with_surrogates(spark: SparkSession, root: str, key: str = "meteoflow") -> DataFrame:
-    """Every document with its personal data replaced, and where the surrogates stand. Keep `key` secret in earnest use."""
+def surrogate_key() -> str:
+    """The secret key of surrogates: SURROGATE_KEY in the environment, or else a random one."""
+    return os.environ.get("SURROGATE_KEY") or token_hex(32)
+
+
+def documents_with_surrogates(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced, and where the surrogates stand. `key` is by default surrogate_key()."""
     docs = _table(spark, root, "documents")
-    return docs.select("doc_id", with_surrogates(F.col("text"), key).alias("new")).select("doc_id", "new.text", "new.spans")
+    return docs.select("doc_id", with_surrogates(F.col("text"), key or surrogate_key()).alias("new")).select("doc_id", "new.text", "new.spans")
 
 
 def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
