@@ -8,14 +8,18 @@ read without failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse(body: Column) -> Column:
-    """VARIANT of the JSON text, or null when it is not valid JSON."""
+    """VARIANT of the JSON text, or null when it is not valid JSON.
+
+    Of a repeated key the last value counts. Spark takes that from a setting of the session, which is turned on here.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(body)
 
 

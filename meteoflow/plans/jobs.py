@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions.timefmt import iso_local, local_date
 from meteoflow.functions.weather import dew_point as dew_point_of
-from meteoflow.operators import analytics, avro, backfill, clusters, ledgers, messages as msg, models, normalize, quality, series
+from meteoflow.operators import analytics, avro, backfill, clusters, ledgers, messages as msg, models, normalize, quality, series, spread
 from meteoflow.operators import replies as rep
 from meteoflow.operators.observations import history, observations
 from meteoflow.operators.requests import DEFAULT_BASE
@@ -590,6 +590,18 @@ def stream_temp_jumps(spark: SparkSession, root: str) -> DataFrame:
     return jumps.alerts(spark, work).select(*jumps.KEY)
 
 
+# Space and time --------------------------------------------------------------
+
+def temperature_map(spark: SparkSession, root: str) -> DataFrame:
+    """Temperatures interpolated onto a grid of tenths of a degree, for every 3-hour slot."""
+    return spread.temperature_map(_obs(spark, root), Warehouse(spark, root).places())
+
+
+def rain_events(spark: SparkSession, root: str) -> DataFrame:
+    """Rain followed over nearby places and consecutive 3-hour slots."""
+    return spread.rain_events(_obs(spark, root), Warehouse(spark, root).places())
+
+
 # Whole stores ----------------------------------------------------------------
 
 def bootstrap_store(spark: SparkSession, root: str) -> DataFrame:
