@@ -21,17 +21,18 @@ from meteoflow.functions.timefmt import iso_local, local_date
 from meteoflow.functions.weather import dew_point as dew_point_of
 from meteoflow.operators import analytics, avro, backfill, clusters, ledgers, messages as msg, models, normalize, quality, series, spread
 from meteoflow.operators import replies as rep
-from meteoflow.operators.observations import history, observations
+from meteoflow.operators.observations import history, observations, stored_rows
 from meteoflow.operators.requests import DEFAULT_BASE
 from meteoflow.operators.requests import current_requests as build_current
 from meteoflow.operators.requests import historical_requests as build_historical
 from meteoflow.plans import bootstrap, feeds, repair
+from meteoflow.plans import history as past
 from meteoflow.plans.compaction import read_merged
 from meteoflow.schemas import OBSERVATION_COLUMNS
 from meteoflow.sources.fetch import ReplayTransport, one_per_request
 from meteoflow.sources.tables import Warehouse
 from meteoflow.sources.tables import read_raw_table as read_raw_folder
-from meteoflow.sources.topic import publish
+from meteoflow.sources.topic import FileTopic, publish
 from meteoflow.sources.topic import read_topic as read_topic_folder
 from meteoflow.streaming import changelog, ingest, jumps, monitors
 from meteoflow.workspace import run_folder
@@ -590,6 +591,14 @@ def stream_temp_jumps(spark: SparkSession, root: str) -> DataFrame:
     return jumps.alerts(spark, work).select(*jumps.KEY)
 
 
+def fill_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every missing past slot as a request with its outcome; readings that fill one go to a new file-backed topic."""
+    w = Warehouse(spark, root)
+    work = run_folder(spark, "history")
+    requests = past.missing_history(w.places(), stored_rows(w.archive(), w.readings()), w.replies())
+    return past.fill_history(requests, w.replies(), FileTopic(f"{work}/topic", feeds.DEFAULT_TOPIC), f"{work}/state", f"{work}/again")
+
+
 # Space and time --------------------------------------------------------------
 
 def temperature_map(spark: SparkSession, root: str) -> DataFrame:
