@@ -62,11 +62,11 @@ def fit_language(labelled: DataFrame, *, text_column: str = "text", lang_column:
                  examples: int = 3000, landmarks: int = 192, ridge: float = 1e-3) -> LanguageModel:
     """Learn the languages of `labelled` rows; those without a label or a letter are left out.
 
-    About `examples` texts are taken, as many of each language as far as it has them, chosen by a
-    hash of the text. Only their presence bits, 2 kB each, reach the driver.
+    About `examples` different texts are taken, as many of each language as far as it has them,
+    chosen by a hash of the text; copies count once. Only their presence bits, 2 kB each, reach the driver.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return LanguageModel([], np.zeros((0, BITS // 8), np.uint8), np.zeros((0, 0), np.float32))
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, examples / len(counts) / n)]), F.col("lang"))
@@ -79,7 +79,7 @@ def fit_language(labelled: DataFrame, *, text_column: str = "text", lang_column:
                 yield pa.record_batch({"lang": part["lang"], "bits": pa.array([b.tobytes() for b in bits], pa.binary())})
 
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    sample: pd.DataFrame = chosen.mapInArrow(packed, "lang string, bits binary").toPandas().sort_values(["lang", "bits"], ignore_index=True)
+    sample: pd.DataFrame = chosen.mapInArrow(packed, "lang string, bits binary").distinct().toPandas().sort_values(["lang", "bits"], ignore_index=True)
     if sample.empty:
         return LanguageModel([], np.zeros((0, BITS // 8), np.uint8), np.zeros((0, 0), np.float32))
     languages = sorted(sample["lang"].unique())

@@ -13,8 +13,6 @@ from meteoflow.workspace import stored
 SPACES = " \t\n\x0b\f\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 WINDOW = 5
-#: Classes that words are dealt to by hash, to tell near copies, and the fewest words that make one telling.
-CLASSES, LEAST_WORDS = 8, 3
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -55,56 +53,30 @@ def _line(line: Column) -> Column:
         F.xxhash64(n).alias("hash"), (F.length(n) - F.length(F.translate(n, " ", "")) + 1).alias("n_words"))))
 
 
-def _class_keys(text: Column) -> Column:
-    """A hash of each class's words in order; classes of few words have none.
-
-    Another word in place of one changes two classes at most, so near copies share the other keys.
-    """
-
-    def key(hashes: Column, k: int) -> Column:
-        return _let(F.filter(hashes, lambda x: x.bitwiseAND(CLASSES - 1) == k),
-                    lambda own: F.when(F.size(own) >= LEAST_WORDS, F.xxhash64(F.lit(k), own)))
-
-    hashes = F.transform(_words(F.lower(text)), lambda w: F.xxhash64(w))
-    return _let(hashes, lambda h: F.array_compact(F.array(*[key(h, k) for k in range(CLASSES)])))
-
-
-def near_repeats(docs: DataFrame) -> DataFrame:
-    """The texts of `docs` (host, text) that nearly copy another of their host: (host, copy), by the hash of the text.
-
-    Of the texts that share the words of a class, that with the smallest hash is no repeat.
-    """
-    keys = stored(docs.select("host", F.xxhash64("text").alias("copy"), F.explode(_class_keys(F.col("text"))).alias("key")), "keys")
-    shared = (keys.groupBy(F.col("host").alias("at"), F.col("key").alias("by"))
-              .agg(F.min("copy").alias("first"), F.max("copy").alias("last")).where("first < last"))
-    return (keys.join(shared, F.col("host").eqNullSafe(F.col("at")) & (F.col("key") == F.col("by")) & (F.col("copy") > F.col("first")), "left_semi")
-            .select("host", "copy").distinct())
-
-
 def frequent_lines(docs: DataFrame, *, least: int = 10) -> DataFrame:
-    """Where the texts of `docs` (host, text) hold lines that their host repeats: (host, copy, found).
+    """Where the texts of `docs` (host, text) repeat lines of their host: (host, copy, found).
 
-    A line is frequent when it stands in at least `least` documents of its host, copies and near
-    copies of one text counted once, however large the host is. `copy` is the hash of a text, `found` the place and
-    number of words of each of its frequent lines. Texts without any have no row.
+    A line is frequent when at least `least` different texts of its host hold it, however large the
+    host is; copies of one text count once. It belongs to the holder with the smallest hash, and all
+    others repeat it. So of a group of near copies one text stays whole. `copy` is the hash of a
+    text, `found` the place and number of words of each line that it repeats. Texts without any have
+    no row.
     """
     lines = stored(docs.select("host", F.xxhash64("text").alias("copy"), F.posexplode(F.transform(F.split("text", "\n"), _line)).alias("place", "line"))
                    .where("line is not null").select("host", "copy", "place", "line.*"), "lines")
-    repeats = near_repeats(docs).withColumnsRenamed({"host": "at", "copy": "of"})
-    first = lines.join(repeats, F.col("host").eqNullSafe(F.col("at")) & (F.col("copy") == F.col("of")), "left_anti")
-    frequent = (first.groupBy(F.col("host").alias("at"), F.col("hash").alias("line"))
-                .agg(F.countDistinct("copy").alias("n")).where(F.col("n") >= least))
-    return (lines.join(frequent, F.col("host").eqNullSafe(F.col("at")) & (F.col("hash") == F.col("line")), "left_semi")
+    frequent = (lines.groupBy(F.col("host").alias("at"), F.col("hash").alias("line"))
+                .agg(F.countDistinct("copy").alias("n"), F.min("copy").alias("owner")).where(F.col("n") >= least))
+    return (lines.join(frequent, F.col("host").eqNullSafe(F.col("at")) & (F.col("hash") == F.col("line")) & (F.col("copy") != F.col("owner")))
             .groupBy("host", "copy").agg(F.collect_set(F.struct("place", "n_words")).alias("found")))
 
 
 def apply_line_rules(docs: DataFrame, *, text_column: str = "text", host_column: str = "source",
                      least: int = 10, remaining: float = 0.5, min_words: int = 10, clean: bool = True) -> DataFrame:
-    """Judge every document, with its host's frequent lines taken out.
+    """Judge every document, with the frequent lines that it repeats from its host taken out.
 
     Returns the rows of `docs` with a struct `quality` (a column of that name is replaced): n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, and clean_text, the text
-    without frequent lines. base_failed: fewer than `min_words` words, or over 20 % of them in
+    without those lines. base_failed: fewer than `min_words` words, or over 20 % of them in
     repeated windows of five. kept: not base_failed, and clean_text has at least `min_words` words
     and the `remaining` share of all. A null or empty text has no words and fails; a null host is a
     host of its own; repeated rows are judged alike. Without `clean`, the result has neither the text

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 #: A frame ends with the record that brings it to this many bytes, a bundle with the frame that does.
 FRAME_BYTES, BUNDLE_BYTES = 1 << 20, 1 << 28
+#: Frames that one task reads.
+TASK_FRAMES = 16
 #: Magic numbers of the seek table: of the skippable frame and of its footer.
 TABLE_FRAME, TABLE_FOOTER = 0x184D2A5E, 0x8F92EAB1
 INDEX = "page_id long, file string, frame int, offset long, length long"
@@ -180,4 +182,6 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([parse_record(data[at:])[0] for at in row["offsets"]], kinds)
 
     frames = index.groupBy("file", "frame").agg(F.collect_list("offset").alias("offsets"))  # a frame's records are few
-    return frames.mapInArrow(parsed, RECORD)
+    # The index is small beside the archives, so the number of tasks comes from the frames.
+    tasks = index.select("file", "frame").distinct().count() // TASK_FRAMES + 1
+    return frames.repartitionByRange(tasks, "file", "frame").sortWithinPartitions("file", "frame").mapInArrow(parsed, RECORD)

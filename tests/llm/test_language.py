@@ -25,3 +25,12 @@ def test_odd_texts_and_labels(spark):
             assert (lang in ("en", "de")) == (known and any(c.isalpha() for c in text or ""))
             assert lang != "und" or score == 0
         assert docs.limit(0).select(predict_language(model, F.col("text"))).collect() == []
+
+
+def test_a_language_of_copies_is_learned_once(spark):
+    copies = spark.range(20_000).select(F.lit("der Hund und die Katze").alias("text"), F.lit("de").alias("lang"))
+    others = spark.range(500).select(F.concat(F.lit("the cat and the dog number "), "id").alias("text"), F.lit("en").alias("lang"))
+    model = fit_language(copies.union(others), examples=100)
+    assert model.languages == ["de", "en"] and len(model.landmarks) < 100
+    found = copies.limit(1).union(others.limit(1)).select("lang", predict_language(model, F.col("text"))["lang"].alias("found")).collect()
+    assert all(r["lang"] == r["found"] for r in found)

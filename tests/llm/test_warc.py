@@ -8,6 +8,7 @@ from pathlib import Path
 from urllib.parse import unquote
 
 import zstandard
+from pyspark.sql import functions as F
 
 from meteoflow.llm import warc
 
@@ -39,6 +40,15 @@ def test_round_trip_with_revisits(spark, tmp_path, monkeypatch):
     assert plain.count(b"WARC/1.1\r\n") == len(pages)  # ordinary tools read a bundle as one stream
 
 
+def test_archives_are_read_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FRAME_BYTES", 1000)
+    pages = spark.range(400).selectExpr("id AS page_id", "'u' AS url", "repeat(cast(id AS string), 300) AS html")
+    index = warc.write_bundles(pages, str(tmp_path / "many"))
+    frames = index.select("file", "frame").distinct().count()
+    tasks = warc.read_bundles(index, str(tmp_path / "many")).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert frames > 100 and tasks > frames // (2 * warc.TASK_FRAMES)
+
+
 def test_urls_of_any_length(spark, tmp_path):
     pages = [(1, "http://a.example/" + "ü" * 50_000, "one"), (2, "http://a.example/?q=" + "x" * 200_000, "two"), (3, "http://a.example/", "three")]
     folder = str(tmp_path / "long")
