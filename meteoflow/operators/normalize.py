@@ -29,17 +29,60 @@ def successful(replies: DataFrame, feed: str | None = None) -> DataFrame:
     return replies.filter(ok)
 
 
-def _weather(v: Column, root: str) -> list[Column]:
+def _weather(v: Column, root: str) -> dict[str, Column]:
     first = J.join_path(root, "weather[0]")
-    return [J.get_string(v, f"{first}.main").alias("weather_main"),
-            J.get_string(v, f"{first}.description").alias("weather_description"),
-            J.get_int(v, f"{first}.id").alias("weather_id")]
+    return {"weather_main": J.get_string(v, f"{first}.main"),
+            "weather_description": J.get_string(v, f"{first}.description"),
+            "weather_id": J.get_int(v, f"{first}.id")}
 
 
 def _iso_epoch(v: Column, path: str) -> Column:
     return iso_local(epoch_to_instant(J.get_long(v, path)))
 
 
+def _current_fields(v: Column, configured_name: bool) -> dict[str, Column]:
+    """The fields of a current-conditions body, but for the dew point, which it lacks."""
+    return {
+        "district": F.col("name") if configured_name else J.get_string(v, "$.name"),
+        "timestamp": iso_local(F.col("fetched_at")),
+        "sunrise": _iso_epoch(v, "$.sys.sunrise"),
+        "sunset": _iso_epoch(v, "$.sys.sunset"),
+        "temp": J.get_double(v, "$.main.temp"),
+        "feels_like": J.get_double(v, "$.main.feels_like"),
+        "pressure": J.get_double(v, "$.main.pressure"),
+        "humidity": J.get_int(v, "$.main.humidity"),
+        "clouds": J.get_int(v, "$.clouds.all"),
+        "visibility": J.get_int(v, "$.visibility"),
+        "wind_speed": J.get_double(v, "$.wind.speed"),
+        "wind_deg": J.get_int(v, "$.wind.deg"),
+        **_weather(v, "$"),
+    }
+
+
+def _historical_fields(v: Column, root: str) -> dict[str, Column]:
+    """The fields of a past-conditions body, found under `root`."""
+
+    def at(key: str) -> str:
+        return J.join_path(root, key)
+
+    return {
+        "district": F.col("name"),
+        "timestamp": _iso_epoch(v, at("dt")),
+        "sunrise": _iso_epoch(v, at("sunrise")),
+        "sunset": _iso_epoch(v, at("sunset")),
+        "temp": J.get_double(v, at("temp")),
+        "feels_like": J.get_double(v, at("feels_like")),
+        "pressure": J.get_double(v, at("pressure")),
+        "humidity": J.get_int(v, at("humidity")),
+        "clouds": J.get_int(v, at("clouds")),
+        "visibility": J.get_int(v, at("visibility")),
+        "wind_speed": J.get_double(v, at("wind_speed")),
+        "wind_deg": J.get_int(v, at("wind_deg")),
+        **_weather(v, root),
+        "dew_point": J.get_double(v, at("dew_point")),
+    }
+
+
 def normalize_current(replies: DataFrame, configured_name: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Successful current replies as the 16 fields, stamped with fetch time.
 
@@ -47,25 +90,10 @@ def normalize_current(replies: DataFrame, configured_name: bool = False, keep: t
     request, which the backfill looks for; the dew point is computed from the
     payload's temperature and humidity. ``keep`` names reply columns to carry along.
     """
-    v = F.col("v")
     parsed = successful(replies, "current").select(*dict.fromkeys(("reply_id", "name", "fetched_at", *keep)), J.parse(F.col("body")).alias("v"))
-    fields = parsed.select(
-        "reply_id", *keep,
-        F.col("name").alias("district") if configured_name else J.get_string(v, "$.name").alias("district"),
-        iso_local(F.col("fetched_at")).alias("timestamp"),
-        _iso_epoch(v, "$.sys.sunrise").alias("sunrise"),
-        _iso_epoch(v, "$.sys.sunset").alias("sunset"),
-        J.get_double(v, "$.main.temp").alias("temp"),
-        J.get_double(v, "$.main.feels_like").alias("feels_like"),
-        J.get_double(v, "$.main.pressure").alias("pressure"),
-        J.get_int(v, "$.main.humidity").alias("humidity"),
-        J.get_int(v, "$.clouds.all").alias("clouds"),
-        J.get_int(v, "$.visibility").alias("visibility"),
-        J.get_double(v, "$.wind.speed").alias("wind_speed"),
-        J.get_int(v, "$.wind.deg").alias("wind_deg"),
-        *_weather(v, "$"),
-    )
-    return fields.withColumn("dew_point", dew_point(F.col("temp"), F.col("humidity")))
+    fields = _current_fields(F.col("v"), configured_name)
+    return (parsed.select("reply_id", *keep, *[value.alias(c) for c, value in fields.items()])
+            .withColumn("dew_point", dew_point(F.col("temp"), F.col("humidity"))))
 
 
 def normalize_historical(replies: DataFrame, root: str = "$", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -75,29 +103,8 @@ def normalize_historical(replies: DataFrame, root: str = "$", keep: tuple[str, .
     ``root`` (the body itself by default); the district is the configured name.
     ``keep`` names reply columns to carry along.
     """
-    v = F.col("v")
     parsed = successful(replies, "historical").select(*dict.fromkeys(("reply_id", "name", *keep)), J.parse(F.col("body")).alias("v"))
-
-    def at(key: str) -> str:
-        return J.join_path(root, key)
-
-    return parsed.select(
-        "reply_id", *keep,
-        F.col("name").alias("district"),
-        _iso_epoch(v, at("dt")).alias("timestamp"),
-        _iso_epoch(v, at("sunrise")).alias("sunrise"),
-        _iso_epoch(v, at("sunset")).alias("sunset"),
-        J.get_double(v, at("temp")).alias("temp"),
-        J.get_double(v, at("feels_like")).alias("feels_like"),
-        J.get_double(v, at("pressure")).alias("pressure"),
-        J.get_int(v, at("humidity")).alias("humidity"),
-        J.get_int(v, at("clouds")).alias("clouds"),
-        J.get_int(v, at("visibility")).alias("visibility"),
-        J.get_double(v, at("wind_speed")).alias("wind_speed"),
-        J.get_int(v, at("wind_deg")).alias("wind_deg"),
-        *_weather(v, root),
-        J.get_double(v, at("dew_point")).alias("dew_point"),
-    )
+    return parsed.select("reply_id", *keep, *[value.alias(c) for c, value in _historical_fields(F.col("v"), root).items()])
 
 
 def all_present() -> Column:
@@ -139,9 +146,9 @@ def conform(normalized: DataFrame, strict: bool = False) -> DataFrame:
     return normalized.select(keep_where(keep, *extra, *cols))
 
 
-def first_null_reason() -> Column:
-    """'null:<field>' for the first of the 16 fields, in wire order, that is null."""
-    return F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in OBSERVATION_COLUMNS])
+def first_null_reason(fields: dict[str, Column] | None = None) -> Column:
+    """'null:<field>' for the first of the 16 fields, in wire order, that is null; by default the columns of their names."""
+    return F.coalesce(*[F.when((fields[c] if fields else F.col(c)).isNull(), F.lit(f"null:{c}")) for c in OBSERVATION_COLUMNS])
 
 
 def conforming_readings(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -156,16 +163,15 @@ def rejects(replies: DataFrame, root: str = "$", configured_name: bool = False)
     'status' for a reply other than 200 or a request without an answer (null), 'json' when the body is not a JSON object,
     otherwise the first null field after normalization.
     """
-    failed = (replies.filter(~F.col("status").eqNullSafe(200))
-              .select("reply_id", "feed", F.lit("status").alias("reason")))
-    ok = successful(replies).select("reply_id", "feed", J.is_object(J.parse(F.col("body"))).alias("is_object"))
-    not_json = ok.filter(~F.col("is_object")).select("reply_id", "feed", F.lit("json").alias("reason"))
-    objects = successful(replies).select(keep_where(J.is_object(J.parse(F.col("body"))), *map(F.col, replies.columns)))
-    incomplete = (normalize_current(objects, configured_name).withColumn("feed", F.lit("current"))
-                  .unionByName(normalize_historical(objects, root).withColumn("feed", F.lit("historical")))
-                  .select(keep_where(~_complete(), F.col("reply_id"), F.col("feed"),
-                                     first_null_reason().alias("reason"))))
-    return failed.unionByName(not_json).unionByName(incomplete)
+    v, answered = F.col("v"), F.col("status").eqNullSafe(200)
+    current = _current_fields(v, configured_name)
+    current["dew_point"] = dew_point(current["temp"], current["humidity"])
+    reason = (F.when(~answered, F.lit("status")).when(~J.is_object(v), F.lit("json"))
+              .when(F.col("feed") == "current", first_null_reason(current))
+              .when(F.col("feed") == "historical", first_null_reason(_historical_fields(v, root))))
+    parsed = replies.select("reply_id", "feed", "name", "fetched_at", "status", F.when(answered, J.parse(F.col("body"))).alias("v"))
+    found = parsed.select("reply_id", "feed", reason.alias("reason"))
+    return found.select(keep_where(F.col("reason").isNotNull(), F.col("reply_id"), F.col("feed"), F.col("reason")))
 
 
 def union_feeds(current: DataFrame, historical: DataFrame) -> DataFrame:
