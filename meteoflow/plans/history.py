@@ -14,7 +14,7 @@ from meteoflow.operators.series import SLOT_SECONDS
 from meteoflow.plans.feeds import encode_conforming
 from meteoflow.sources.tables import read_parquet_or_empty
 from meteoflow.sources.topic import FileTopic, KafkaTopic
-from meteoflow.workspace import stored
+from meteoflow.workspace import dealt_out, stored
 
 DEFAULT_SINCE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 REQUEST = ["name", "slot"]
@@ -25,17 +25,20 @@ def missing_history(places: DataFrame, stored_rows: DataFrame, replies: DataFram
     """Every slot from `since` to before `as_of` in which a configured name has no stored row, as a request for past conditions.
 
     Returns name, slot, attempts (answers so far) and outcome: `filled` if an answer gives a reading, `failed` if none
-    does, `unanswered` without any. Marked rows of all tables are grouped once, so nothing is joined.
+    does, `unanswered` without any. Marked rows of all tables are grouped once, so nothing is joined. The slots of
+    all names are more rows than any table holds, so names are dealt out before they get their slots.
     """
     first, last = -(-int(since.timestamp()) // slot_seconds), -(-int(as_of.timestamp()) // slot_seconds) - 1
     slots = F.explode(F.sequence(F.lit(first), F.lit(last))) if first <= last else F.explode(F.array().cast("array<int>"))
-    wanted = (places.select("name").filter(F.col("name").isNotNull()).distinct().select("name", slots.alias("s"))
+    rows = places.count() * max(last - first + 1, 0)
+    wanted = (dealt_out(places.select("name").filter(F.col("name").isNotNull()), rows, "name").distinct().select("name", slots.alias("s"))
               .select("name", slot_start(F.col("s"), slot_seconds).alias("slot"), F.lit("wanted").alias("mark")))
     held = stored_rows.filter(F.col("timestamp").isNotNull()).select(
         F.col("district").alias("name"), slot_start(slot_index(F.col("timestamp"), slot_seconds), slot_seconds).alias("slot"), F.lit("held").alias("mark"))
     answers = replies.filter(F.col("feed") == "historical").select(*REQUEST, F.lit("answer").alias("mark"))
     good = normalize.conform(normalize.normalize_historical(replies, keep=("name", "slot"))).select(*REQUEST, F.lit("good").alias("mark"))
-    found = wanted.unionByName(held).unionByName(answers).unionByName(good).groupBy(*REQUEST).agg(
+    marked = dealt_out(wanted.unionByName(held).unionByName(answers).unionByName(good), rows + stored_rows.count(), *REQUEST)
+    found = marked.groupBy(*REQUEST).agg(
         *[F.count_if(F.col("mark") == m).alias(m) for m in ("wanted", "held", "answer", "good")])
     outcome = F.when(F.col("good") > 0, "filled").when(F.col("answer") > 0, "failed").otherwise("unanswered")
     return found.filter("wanted > 0 and held = 0").select(*REQUEST, F.col("answer").alias("attempts"), outcome.alias("outcome"))

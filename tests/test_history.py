@@ -7,6 +7,9 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from meteoflow import workspace
 from meteoflow.operators import normalize
 from meteoflow.operators.messages import decoded_rows
 from meteoflow.operators.observations import stored_rows
@@ -50,6 +53,15 @@ def test_filled_slots_are_published_once(spark, roots, tmp_path):
     assert filled and decoded_rows(read_topic(spark, topic.path)).count() == len(filled)
 
 
+def test_no_task_holds_the_slots_of_all_names(spark, roots, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_ROWS", 1000)
+    w = Warehouse(spark, roots["sf0.001"])
+    places = spark.range(100).select(F.concat(F.lit("place "), "id").alias("name"))
+    requests = history.missing_history(places, stored_rows(w.archive(), w.readings()).limit(0), w.replies().limit(0))
+    held = [r["count"] for r in requests.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 100 * 719 and max(held) < 2000
+
+
 def test_changes_applied_to_the_old_table_give_the_new_one(spark, tmp_path):
     old = [("a", 1), ("a", 1), ("b", None), ("b", None), (None, None), ("c", 3)]
     new = [("a", 1), ("b", None), ("b", None), ("b", None), ("d", 4), ("c", 3)]
