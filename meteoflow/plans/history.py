@@ -14,7 +14,7 @@ from meteoflow.operators.series import SLOT_SECONDS
 from meteoflow.plans.feeds import encode_conforming
 from meteoflow.sources.tables import read_parquet_or_empty
 from meteoflow.sources.topic import FileTopic, KafkaTopic
-from meteoflow.workspace import dealt_out, stored
+from meteoflow.workspace import dealt_out, distinct_rows, exact_columns, stored
 
 DEFAULT_SINCE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 REQUEST = ["name", "slot"]
@@ -69,7 +69,8 @@ def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     Nulls are equal. Both tables have the same columns.
     """
     marked = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
-    return marked.groupBy(*before.columns).agg(F.sum("change").alias("change")).filter("change <> 0")
+    return (dealt_out(marked, before.count() + after.count(), *exact_columns(before)).groupBy(*before.columns)
+            .agg(F.sum("change").alias("change")).filter("change <> 0"))
 
 
 def deliver_changes(changes: DataFrame, target: str, merge: str) -> DataFrame:
@@ -83,4 +84,5 @@ def deliver_changes(changes: DataFrame, target: str, merge: str) -> DataFrame:
 
 def read_changes(spark: SparkSession, target: str) -> DataFrame:
     """All delivered changes with the `merge` they belong to."""
-    return spark.read.parquet(target).distinct()
+    changes = spark.read.parquet(target)
+    return distinct_rows(changes, changes.count())

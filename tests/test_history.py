@@ -73,3 +73,12 @@ def test_changes_applied_to_the_old_table_give_the_new_one(spark, tmp_path):
     assert history.read_changes(spark, str(tmp_path / "target")).count() == 4
     assert history.table_changes(after, after).count() == 0
     assert history.table_changes(before.limit(0), after.limit(0)).count() == 0
+
+
+def test_changes_of_wide_tables_are_grouped_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_ROWS", 1000)
+    after = spark.range(20000).selectExpr("cast(id as string) as district", "cast(-0.0 as float) as temp")
+    before = after.where("district < '5'").withColumn("temp", F.lit(0.0).cast("float"))
+    changes = history.table_changes(before, after)
+    held = [r["count"] for r in changes.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == after.where("district >= '5'").count() and max(held) < 1500
