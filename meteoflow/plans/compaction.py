@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from meteoflow.functions.timefmt import LOCAL_OFFSET, local_date
 from meteoflow.schemas import MERGED_SCHEMA, OBSERVATION_COLUMNS, RAW_SCHEMA
 from meteoflow.sources.tables import read_parquet_or_empty, read_raw_table
+from meteoflow.workspace import distinct_rows
 
 MODES = ("merge", "replace")
 COUNT_SCHEMA = "n long"
@@ -91,7 +92,7 @@ def merge_batch(batch: DataFrame, merged_path: str, offset: str = LOCAL_OFFSET,
             if not dates:
                 return
             existing = read_merged(spark, merged_path).filter(date_filter(dates))
-            dated = existing.unionByName(dated).distinct()
+            dated = distinct_rows(existing.unionByName(dated), existing.count() + dated.count())
             if not stage_path:
                 partition_overwrite(dated, merged_path)
                 return

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from meteoflow import workspace
 from meteoflow.plans import compaction
 from meteoflow.schemas import RAW_SCHEMA
 from meteoflow.workspace import run_folder
@@ -85,3 +86,13 @@ def test_an_unfinished_copy_of_a_batch_is_not_reused(spark):
             spark.createDataFrame([(count,)], "n long").write.parquet(f"{stage}-count")
         compaction.merge_batch(spark.createDataFrame([_row("new", time)], RAW_SCHEMA), merged, stage_path=stage)
         assert compaction.read_merged(spark, merged).count() == 9
+
+
+def test_large_merge_is_made_distinct_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_ROWS", 1000)
+    raw = [_row(f"place {k % 20000}", dt.datetime(2026, 3, 1, tzinfo=UTC)) for k in range(20500)]
+    _write(spark, raw, str(tmp_path / "raw"))
+    compaction.compact(spark, str(tmp_path / "raw"), str(tmp_path / "merged"), str(tmp_path / "state"))
+    merged = spark.read.parquet(str(tmp_path / "state" / "batches" / "0"))
+    held = [r["count"] for r in merged.groupBy(F.input_file_name()).count().collect()]
+    assert sum(held) == 20000 and max(held) < 1500
