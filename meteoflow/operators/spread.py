@@ -57,22 +57,22 @@ def rain_events(observations: DataFrame, places: DataFrame, km: float = 10.0, sl
     event if they follow each other at one place, or coincide at places within `km`, directly or in steps.
     """
     rainy = F.coalesce(F.col("weather_main").isin(RAINY), F.lit(False)).cast("int")
-    wet = stored(observations.filter(F.col("timestamp").isNotNull())
-                 .join(places.select(F.col("name").alias("district")).distinct(), "district", "left_semi")
-                 .groupBy(F.col("district").alias("name"), slot_index(F.col("timestamp"), slot_seconds).alias("s"))
-                 .agg(F.sum(rainy).alias("rainy"), F.count("*").alias("n"))
-                 .filter(F.col("rainy") * 2 >= F.col("n")).select("name", "s"), "wet")
-    # The order of nodes makes the least one of an event its first slot and the first name there.
-    node = F.struct("s", "name")
-    alone = wet.select(node.alias("a"), node.alias("b"))
-    later = wet.select("name", (F.col("s") + 1).alias("s")).join(wet, ["name", "s"]).select(
-        F.struct((F.col("s") - 1).alias("s"), "name").alias("a"), node.alias("b"))
+    slots = (observations.filter(F.col("timestamp").isNotNull())
+             .join(places.select(F.col("name").alias("district")).distinct(), "district", "left_semi")
+             .groupBy(F.col("district").alias("name"), slot_index(F.col("timestamp"), slot_seconds).alias("s"))
+             .agg(F.sum(rainy).alias("rainy"), F.count("*").alias("n"))
+             .filter(F.col("rainy") * 2 >= F.col("n")).select("name", "s", F.monotonically_increasing_id().alias("id")))
+    # Slots that follow each other at one place are a run, told by the number of one of them. Only runs are linked.
+    slots = stored(slots, "slots").withColumn("start", F.col("s") - F.row_number().over(Window.partitionBy("name").orderBy("s")))
+    wet = stored(slots.select("name", "s", F.min("id").over(Window.partitionBy("name", "start")).alias("run")), "wet")
     pairs = neighbouring_names(places, km).filter("name < other")
-    beside = (wet.join(pairs, "name").join(wet.withColumnRenamed("name", "other"), ["other", "s"])
-              .select(node.alias("a"), F.struct("s", F.col("other").alias("name")).alias("b")))
-    return (connected_components(alone.union(later).union(beside)).groupBy("component")
-            .agg(F.max("node.s").alias("last"), F.count_distinct("node.name").alias("places"), F.count("*").alias("wet"))
-            .select(slot_start(F.col("component.s"), slot_seconds).alias("first_slot"), F.col("component.name").alias("name"),
+    beside = stored(wet.join(pairs, "name").select("other", "s", F.col("run").alias("a"))
+                    .join(wet.select(F.col("name").alias("other"), "s", F.col("run").alias("b")), ["other", "s"]).select("a", "b").distinct(), "beside")
+    events = connected_components(beside).withColumnRenamed("node", "run")
+    runs = wet.groupBy("run", "name").agg(F.min("s").alias("s"), F.max("s").alias("last"), F.count("*").alias("wet"))
+    return (runs.join(events, "run", "left").groupBy(F.coalesce("component", "run").alias("event"))
+            .agg(F.min(F.struct("s", "name")).alias("first"), F.max("last").alias("last"), F.count_distinct("name").alias("places"), F.sum("wet").alias("wet"))
+            .select(slot_start(F.col("first.s"), slot_seconds).alias("first_slot"), F.col("first.name").alias("name"),
                     slot_start(F.col("last"), slot_seconds).alias("last_slot"), "places", "wet"))
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteoflow.functions import jsonpath
+from meteoflow.operators import spread
 from meteoflow.operators.observations import observations
 from meteoflow.operators.spread import temperature_map, weather_at
 from meteoflow.plans import jobs
@@ -90,3 +91,21 @@ def test_places_without_finite_coordinates_have_no_part_in_the_map(spark, roots)
 def test_last_value_of_a_repeated_key_counts(spark):
     bodies = spark.createDataFrame([('{"name": "x", "name": "y"}',), ('{"name": "x"',)], "body string")
     assert [r[0] for r in bodies.select(jsonpath.get_string(jsonpath.parse(F.col("body")), "$.name")).collect()] == ["y", None]
+
+
+def _close_places(spark, slots):
+    """Five places within 10 km, and a rainy reading of each in every slot; the last place is 9 degrees warmer in slot 70."""
+    places = spark.range(5).selectExpr("concat('p', id) as name", "10.0 + id / 100 as lat", "106.0 as lon")
+    rows = places.crossJoin(spark.range(slots).withColumnRenamed("id", "s")).selectExpr(
+        "name as district", "timestamp_seconds(s * 10800) as timestamp", "'Rain' as weather_main", "cast(if(name = 'p4' and s = 70, 30, 21) as float) as temp")
+    return places, rows
+
+
+def test_long_rain_is_linked_by_runs_of_slots(spark, monkeypatch):
+    places, rows = _close_places(spark, 80)
+    links = []
+    found = spread.connected_components
+    monkeypatch.setattr(spread, "connected_components", lambda edges: links.append(edges.count()) or found(edges))
+    events = [(r.name, r.places, r.wet, r.last_slot - r.first_slot) for r in spread.rain_events(rows, places).collect()]
+    assert events == [("p0", 5, 400, dt.timedelta(hours=79 * 3))]
+    assert links == [10]
