@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions.timefmt import slot_index, slot_start
 from meteoflow.operators.clusters import great_circle_km, in_cells
+from meteoflow.workspace import stored
 
 SLOT_SECONDS = 3 * 3600
+#: Slots of a place that are compared with its neighbours together.
+BLOCK_SLOTS = 64
 MEASURES = ["temp", "humidity", "pressure"]
 
 
@@ -56,8 +59,21 @@ def buddy_check(observations: DataFrame, places: DataFrame, km: float = 10.0, li
     means = (observations.filter(F.col("timestamp").isNotNull()).join(places.select(F.col("name").alias("district")).distinct(), "district", "left_semi")
              .groupBy(F.col("district").alias("name"), slot_index(F.col("timestamp"), slot_seconds).alias("s"))
              .agg(F.avg(F.col("temp").cast("double")).alias("temp")))
-    around = (neighbouring_names(places, km).join(means.withColumnsRenamed({"name": "other", "temp": "near"}), "other")
-              .groupBy("name", "s").agg(F.count("*").cast("int").alias("neighbours"), F.median("near").alias("neighbour_temp"))
-              .filter(F.col("neighbours") >= least))
-    return (means.join(around, ["name", "s"]).filter(F.abs(F.col("temp") - F.col("neighbour_temp")) > limit)
+    # A place's temperatures go to all its neighbours, so they travel as one row for each block of slots.
+    block, steps = F.floor(F.col("s") / BLOCK_SLOTS).alias("block"), F.sequence(F.lit(0), F.lit(BLOCK_SLOTS - 1))
+    entry = F.struct(F.pmod("s", F.lit(BLOCK_SLOTS)).cast("int").alias("k"), "temp")
+    blocks = stored(means.groupBy("name", block).agg(F.map_from_entries(F.collect_list(entry)).alias("of"))
+                    .select("name", "block", F.transform(steps, lambda k: F.map_contains_key("of", k)).alias("known"),
+                            F.transform(steps, lambda k: F.col("of")[k]).alias("temps")), "blocks")
+    around = (neighbouring_names(places, km).join(blocks.withColumnRenamed("name", "other"), "other")
+              .groupBy("name", "block").agg(F.collect_list(F.struct("known", "temps")).alias("near")))
+
+    def compared(k):
+        return F.struct(k.alias("k"), F.col("temps")[k].alias("temp"), F.size(F.filter("near", lambda x: x["known"][k])).alias("neighbours"),
+                        F.array_sort(F.filter(F.transform("near", lambda x: x["temps"][k]), lambda t: t.isNotNull())).alias("sorted"))
+
+    middle = (F.get("sorted", F.floor((F.size("sorted") - 1) / 2).cast("int")) + F.get("sorted", F.floor(F.size("sorted") / 2).cast("int"))) / 2
+    return (blocks.join(around, ["name", "block"]).select("name", "block", F.inline(F.transform(F.filter(steps, lambda k: F.col("known")[k]), compared)))
+            .filter(F.col("neighbours") >= least).select("name", (F.col("block") * BLOCK_SLOTS + F.col("k")).alias("s"), "temp", "neighbours", middle.alias("neighbour_temp"))
+            .filter(F.abs(F.col("temp") - F.col("neighbour_temp")) > limit)
             .select("name", slot_start(F.col("s"), slot_seconds).alias("slot"), "temp", "neighbours", "neighbour_temp"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteoflow.functions import jsonpath
-from meteoflow.operators import spread
+from meteoflow.operators import series, spread
 from meteoflow.operators.observations import observations
 from meteoflow.operators.spread import temperature_map, weather_at
 from meteoflow.plans import jobs
@@ -109,3 +109,13 @@ def test_long_rain_is_linked_by_runs_of_slots(spark, monkeypatch):
     events = [(r.name, r.places, r.wet, r.last_slot - r.first_slot) for r in spread.rain_events(rows, places).collect()]
     assert events == [("p0", 5, 400, dt.timedelta(hours=79 * 3))]
     assert links == [10]
+
+
+def test_temperatures_go_to_neighbours_in_blocks(spark, monkeypatch):
+    places, rows = _close_places(spark, 80)
+    sent = []
+    kept = series.stored
+    monkeypatch.setattr(series, "stored", lambda frame, label: sent.append(frame.count()) or kept(frame, label))
+    found = [(r.name, r.temp, r.neighbours, r.neighbour_temp) for r in series.buddy_check(rows, places).collect()]
+    assert found == [("p4", 30.0, 4, 21.0)]
+    assert sent == [10]
