@@ -100,3 +100,10 @@ def test_linked_sets_share_a_key_at_every_size(sets, percent):
 def test_both_ways_of_keying_are_used():
     assert similar.allocate(100, 112, 90, 100, 100).spare >= 0
     assert similar.allocate(9, 12, 80, 100, 100).spare < 0
+
+
+def test_keys_take_five_bytes():
+    tokens = np.random.default_rng(5).integers(0, 2**63, 105).astype(np.uint64)
+    for band in (similar.allocate(100, 112, 90, 100, 100), similar.Band(100, 112, 9, -1)):
+        keys = similar.join_keys(tokens, band)
+        assert len(keys) >= 9 and not (keys % np.uint64(1 << 24)).any()
