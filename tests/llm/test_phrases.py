@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from meteoflow.llm.phrases import collocations, mine_shards
-from meteoflow.llm.marks import no_marks
+from meteoflow.llm import phrases
+from meteoflow.llm.marks import mark, no_marks
+from meteoflow.llm.phrases import collocations, mine_shards, word_counts
 from tests.compare import assert_same_rows, spark_rows
 from tests.llm.sql_check import DOCS, expected_rows, made_up_documents
 
@@ -37,3 +38,23 @@ def test_shards_state_what_they_leave_out(spark):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_mines_rare_words_first(spark, monkeypatch):
+    """Few phrases leave their shards where rare words have good ones; a language without enough of them is taken whole."""
+    monkeypatch.setattr(phrases, "SMALL_LANGUAGE", 0)
+    rows = made_up_documents(4000)
+    docs = spark.createDataFrame(rows, DOCS).repartition(5)
+    expected = [r for r in expected_rows("collocations", rows) if r[1] <= 5]
+    for rare in (1, 3, 40):
+        monkeypatch.setattr(phrases, "RARE", rare)
+        assert_same_rows(spark_rows(collocations(docs, top=5)), expected)
+
+
+def test_common_words_stay_in_their_shards(spark):
+    """Of phrases that are frequent in a shard, only those are reported that begin and end with rare words."""
+    texts = spark.createDataFrame([("en", "a b c. b b")] * 40 + [("en", "d d")] * 40, "lang string, text string").repartition(4)
+    words = word_counts(texts)
+    share = spark.sparkContext.broadcast
+    mined = mine_shards(texts, (2, 3), 30, {"en": 280}, share(mark(words, "key")), share(mark(words.where("n < 100"), "key")))
+    assert mined.select("key").where("key is not null").distinct().count() == 2  # "a b c" and "d d"
