@@ -107,3 +107,12 @@ def test_keys_take_five_bytes():
     for band in (similar.allocate(100, 112, 90, 100, 100), similar.Band(100, 112, 9, -1)):
         keys = similar.join_keys(tokens, band)
         assert len(keys) >= 9 and not (keys % np.uint64(1 << 24)).any()
+
+
+def test_keys_of_a_set_share_rows():
+    """A set with many keys takes at most one row for each way, and no key is lost."""
+    keys = np.random.default_rng(6).integers(0, 2**64, 1000, np.uint64) & similar.KEY_BYTES
+    rows = similar.packed_keys(keys, np.repeat([7, 3], 500)).to_pylist()
+    assert len(rows) <= 2 << similar.WAY_BITS
+    found = sorted((r["set_id"], (r["way"] << 32) + k % 2**32) for r in rows for k in r["keys"])
+    assert found == sorted((7 if i < 500 else 3, k >> 26) for i, k in enumerate(keys.tolist()))
