@@ -58,3 +58,14 @@ def test_common_words_stay_in_their_shards(spark):
     share = spark.sparkContext.broadcast
     mined = mine_shards(texts, (2, 3), 30, {"en": 280}, share(mark(words, "key")), share(mark(words.where("n < 100"), "key")))
     assert mined.select("key").where("key is not null").distinct().count() == 2  # "a b c" and "d d"
+
+
+def test_small_last_shard_need_not_report_all():
+    """A task's last shard gets what rounding has left over, and all shards together leave out less than the limit."""
+    tasks = [[154, 154, 10], [154, 154, 10, 0], [1], [9363]]
+    missed = []
+    for shards in tasks:
+        may_miss = phrases.shard_limits(100, {"en": 10_000})
+        missed.append([may_miss("en", words) for words in shards])
+    assert missed == [[1, 1, 1], [1, 1, 1, 0], [0], [93]]
+    assert sum(map(sum, missed)) < 100
